@@ -31,22 +31,23 @@ def keep_last_by_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence
 
 # Tie-break among copies of one sale received at the same moment: the first in
 # order of date_text, time_text (binary), store_id, customer_id (numeric), nulls first.
-RECEIPT_TIE_BREAK = [
-    F.asc_nulls_first("date_text"),
-    F.asc_nulls_first("time_text"),
-    F.asc_nulls_first("store_id"),
-    F.asc_nulls_first("customer_id"),
-]
+def receipt_tie_break() -> list[Column]:
+    return [
+        F.asc_nulls_first("date_text"),
+        F.asc_nulls_first("time_text"),
+        F.asc_nulls_first("store_id"),
+        F.asc_nulls_first("customer_id"),
+    ]
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
     """One row per sale_id: the copy with the latest received_at."""
-    return keep_last_by_key(receipts, "sale_id", [F.desc_nulls_last("received_at"), *RECEIPT_TIE_BREAK])
+    return keep_last_by_key(receipts, "sale_id", [F.desc_nulls_last("received_at"), *receipt_tie_break()])
 
 
 def earliest_receipts(receipts: DataFrame) -> DataFrame:
     """One row per sale_id: the copy with the earliest received_at."""
-    return keep_last_by_key(receipts, "sale_id", [F.asc_nulls_last("received_at"), *RECEIPT_TIE_BREAK])
+    return keep_last_by_key(receipts, "sale_id", [F.asc_nulls_last("received_at"), *receipt_tie_break()])
 
 
 def latest_products(products: DataFrame) -> DataFrame:

@@ -197,7 +197,9 @@ def store_month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame
         F.col("revenue").alias("prev_revenue"),
     )
     j = m.join(prev, ["store_id", "month"], "left")
-    growth = F.when(F.col("prev_revenue") != 0, ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double"))
+    # The exact difference, then a double division: decimal division would round to six places first.
+    diff = (F.col("revenue") - F.col("prev_revenue")).cast("double")
+    growth = F.when(F.col("prev_revenue") != 0, diff / F.col("prev_revenue").cast("double"))
     return j.select("store_id", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
 
@@ -265,7 +267,7 @@ def store_share_of_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     per_store = _with_store(_sold(t), t).groupBy("state", "store_id").agg(money_sum("amount").alias("revenue"))
     # One row per store reaches this window, so a state's partition is bounded by its store count.
     j = per_store.withColumn("state_revenue", F.sum("revenue").over(Window.partitionBy("state")).cast(MONEY))
-    share = F.when(F.col("state_revenue") != 0, (F.col("revenue") / F.col("state_revenue")).cast("double"))
+    share = F.when(F.col("state_revenue") != 0, F.col("revenue").cast("double") / F.col("state_revenue").cast("double"))
     return j.withColumn("share", share)
 
 
