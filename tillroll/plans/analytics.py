@@ -117,6 +117,12 @@ def sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     return f.select("sale_id", "store_id", "customer_id", "lines", "units", "amount")
 
 
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sales have 0, 1, 2, ... counted lines."""
+    f = _facts(SalesTables(spark, folder))
+    return f.groupBy("lines").agg(F.count(F.lit(1)).alias("sales")).orderBy("lines")
+
+
 def store_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per existing store: sales and the average lines and amount per sale."""
     t = SalesTables(spark, folder)
@@ -358,6 +364,9 @@ WHERE rank <= 5"""
 SALE_TOTALS_SQL = _BASE + """
 SELECT sale_id, store_id, customer_id, lines, CAST(units AS BIGINT) AS units, CAST(amount AS DECIMAL(38,2)) AS amount FROM f"""
 
+BASKET_SIZE_DISTRIBUTION_SQL = _BASE + """
+SELECT lines, count(*) AS sales FROM f GROUP BY 1 ORDER BY 1"""
+
 STORE_BASKET_STATS_SQL = _BASE + """
 SELECT f.store_id, count(*) AS sales, avg(f.lines) AS avg_lines, avg(CAST(f.amount AS DOUBLE)) AS avg_amount
 FROM f JOIN st ON f.store_id = st.store_id GROUP BY 1"""
