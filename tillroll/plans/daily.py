@@ -7,7 +7,7 @@ percent of all sales costs no more than any other day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (
@@ -68,10 +68,11 @@ def daily_sales_timeline_of(receipts: DataFrame) -> DataFrame:
 
 
 def daily_sales_timeline_entries(receipts: DataFrame) -> DataFrame:
-    """The timeline as flat rows ``day, position, time_text, sale_id``, globally sorted.
+    """The timeline as flat rows ``day, position, time_text, sale_id``.
 
-    A range-partitioned sort spreads even the busiest day over many tasks;
-    ``position`` numbers a day's entries from 1 in timeline order.
+    ``position`` numbers a day's entries from 1 in timeline order. A window
+    per day does the numbering; both its sort and its row buffer spill to
+    disk, so a day larger than a task's memory still completes.
     """
     date_text = trim_line("date_text")
     time_text = trim_line("time_text")
@@ -81,14 +82,17 @@ def daily_sales_timeline_entries(receipts: DataFrame) -> DataFrame:
         time_text.alias("time_text"),
         "sale_id",
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("day").orderBy("_k", "sale_id")
     return keyed.withColumn("position", F.row_number().over(w).cast("bigint")).select(
         "day", "position", "time_text", "sale_id"
     )
 
 
+def daily_sales_timeline_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily timeline as flat numbered rows, for days too large for one row."""
+    return daily_sales_timeline_entries(read_table(spark, folder, "receipts"))
+
+
 def daily_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sale rows per date as written."""
     return daily_sale_counts_of(read_table(spark, folder, "receipts"))
@@ -157,6 +161,13 @@ SELECT split_part(trim(date_text, {LINE_PAD_SQL}), '-', 1) AS day,
         ORDER BY trim(date_text, {LINE_PAD_SQL}) || '-' || trim(time_text, {LINE_PAD_SQL}), sale_id) AS sales
 FROM receipts GROUP BY 1 ORDER BY 1"""
 
+DAILY_SALES_TIMELINE_ROWS_SQL = f"""
+SELECT split_part(trim(date_text, {LINE_PAD_SQL}), '-', 1) AS day,
+    CAST(row_number() OVER (PARTITION BY split_part(trim(date_text, {LINE_PAD_SQL}), '-', 1)
+        ORDER BY trim(date_text, {LINE_PAD_SQL}) || '-' || trim(time_text, {LINE_PAD_SQL}), sale_id) AS BIGINT) AS position,
+    trim(time_text, {LINE_PAD_SQL}) AS time_text, sale_id
+FROM receipts"""
+
 NORMALIZE_SALE_DATES_SQL = f"SELECT sale_id, date_text, {mdy_date('date_text')} AS sale_date FROM receipts"
 
 SALE_MONTH_KEYS_SQL = f"""
