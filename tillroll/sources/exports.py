@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import to_bigint_strict, to_int_strict, to_money_strict
 
 # One field followed by its comma: either a quoted field (doubled quotes inside,
-# optional padding around) or any run of non-commas.
-FIELD_PATTERN = '([ \\t]*"(?:[^"]|"")*"[ \\t]*|[^,]*),'
+# optional padding around) or any run of non-commas. The quantifiers are
+# possessive: a quoted run can never step over a lone quote, so giving
+# characters back would not change the match, and without backtracking the
+# regex engine needs no stack per character of a long field.
+FIELD_PATTERN = '([ \\t]*+"(?:[^"]++|"")*+"[ \\t]*+|[^,]*+),'
 
 
 @dataclass(frozen=True)
@@ -100,8 +103,12 @@ def typed_value(text: Column, kind: str) -> Column:
     return text
 
 
-def rejection_reason(value: Column, fields: Column, layout: Layout) -> Column:
-    """Why a line breaks ``layout`` (the first rule it breaks), or null if it loads."""
+def rejection_reason(value: Column, fields: Column, layout: Layout, typed: dict[str, Column] | None = None) -> Column:
+    """Why a line breaks ``layout`` (the first rule it breaks), or null if it loads.
+
+    ``typed`` may give the already typed value of each numeric field, so that
+    no field is parsed twice.
+    """
     n = layout.width
     reason = F.when(F.btrim(drop_final_cr(value), F.lit(" \t")) == "", F.lit("blank line"))
     reason = reason.when(F.size(fields) < n, F.concat(F.lit(f"too few fields: "), F.size(fields).cast("string"), F.lit(f" of {n}")))
@@ -112,7 +119,8 @@ def rejection_reason(value: Column, fields: Column, layout: Layout) -> Column:
             continue
         text = fields[i]
         reason = reason.when(text.isNull(), F.lit(f"empty {name}"))
-        reason = reason.when(typed_value(text, kind).isNull(), F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'")))
+        value_of = typed[name] if typed is not None else typed_value(text, kind)
+        reason = reason.when(value_of.isNull(), F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'")))
     return reason
 
 
@@ -121,11 +129,13 @@ def parse_layout(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The output keeps ``line_id, file_name, line_no, value`` for the quarantine.
     """
-    with_fields = lines.withColumn("_f", split_fields(F.col("value")))
-    typed = [typed_value(F.col("_f")[i], kind).alias(name) for i, (name, kind) in enumerate(layout.fields)]
-    return with_fields.select(
-        "line_id", "file_name", "line_no", "value", rejection_reason(F.col("value"), F.col("_f"), layout).alias("reason"), *typed
+    names = [name for name, _ in layout.fields]
+    with_fields = lines.select("line_id", "file_name", "line_no", "value", split_fields(F.col("value")).alias("_f"))
+    typed = with_fields.select(
+        "*", *[typed_value(F.col("_f")[i], kind).alias(name) for i, (name, kind) in enumerate(layout.fields)]
     )
+    reason = rejection_reason(F.col("value"), F.col("_f"), layout, {n: F.col(n) for n in names})
+    return typed.select("line_id", "file_name", "line_no", "value", reason.alias("reason"), *names)
 
 
 def layout_of(file_name: Column) -> Column:
