@@ -23,7 +23,8 @@ DEFAULT_CENTURY_START = 1950
 
 
 def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, MDY_PATTERN, idx)
+    """The idx-th (1-based) '/'-separated part; a single-character split needs no regex."""
+    return F.try_element_at(F.split(text, "/"), F.lit(idx))
 
 
 def two_digit_year_pivot(year_text: Column, century_start: int = DEFAULT_CENTURY_START) -> Column:

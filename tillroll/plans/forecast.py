@@ -26,13 +26,13 @@ def monthly_history(sales: DataFrame) -> DataFrame:
     per_month = sales.groupBy("store_id", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum("amount").cast("double").alias("revenue")
     )
-    last = per_month.agg(F.max("month").alias("last_month"))
+    # The last month of the data: one value.
+    last = per_month.agg(F.max("month")).first()[0]
     spans = per_month.groupBy("store_id").agg(F.min("month").alias("first_month"))
-    # One row holding the last month of the data: a broadcast of proven size.
-    grid = spans.join(F.broadcast(last), how="inner", on=F.lit(True)).select(
+    grid = spans.select(
         "store_id",
         "first_month",
-        F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.explode(F.sequence("first_month", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     filled = grid.join(per_month, ["store_id", "month"], "left").fillna(0.0, ["revenue"])
     return filled.select(

@@ -154,11 +154,10 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     c = read_table(spark, folder, "customers")
     text = trim_pad("birthday_text")
     ok = text.rlike(MDY_PATTERN)
-    year = two_digit_year_pivot(F.regexp_extract(text, MDY_PATTERN, 3), BIRTHDAY_CENTURY_START)
-    birthday = F.when(
-        ok,
-        rolled_date(year, F.regexp_extract(text, MDY_PATTERN, 1).cast("int"), F.regexp_extract(text, MDY_PATTERN, 2).cast("int")),
-    )
+    parts = F.split(text, "/")
+    part = [F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3)]
+    year = two_digit_year_pivot(part[2], BIRTHDAY_CENTURY_START)
+    birthday = F.when(ok, rolled_date(year, part[0].cast("int"), part[1].cast("int")))
     digits = F.regexp_replace("phone", "[^0-9]", "")
     return c.select(
         "customer_id",

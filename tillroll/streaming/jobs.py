@@ -227,10 +227,18 @@ class _FirstCopySink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        first = keep_last_by_key(batch, "sale_id", [F.asc_nulls_last("received_at"), *receipt_tie_break()])
-        seen = self.current().select("sale_id")
-        new = first.join(seen, "sale_id", "left_anti").select(*SCHEMAS["receipts"].fieldNames())
-        self.log.commit(batch_id, {"rows": new})
+        batch = batch.persist()
+        try:
+            first = keep_last_by_key(batch, "sale_id", [F.asc_nulls_last("received_at"), *receipt_tie_break()])
+            # Keys of this batch already passed on: the earlier output is scanned (one
+            # column) against the batch's keys, which the trigger size bounds, so the
+            # output is never shuffled.
+            keys = batch.select("sale_id").distinct()
+            seen = self.current().select("sale_id").join(F.broadcast(keys), "sale_id", "left_semi")
+            new = first.join(seen, "sale_id", "left_anti").select(*SCHEMAS["receipts"].fieldNames())
+            self.log.commit(batch_id, {"rows": new})
+        finally:
+            batch.unpersist()
 
 
 def start_dedupe_receipts(spark: SparkSession, receipts: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
