@@ -41,10 +41,11 @@ def strip_trailing_whitespace(c: Column | str) -> Column:
 
 
 def strip_trailing_commas(c: Column | str, sep: str = ",") -> Column:
-    return F.regexp_replace(col_of(c), "(?:" + _regex_quote(sep) + ")+\\z", "")
+    return F.regexp_replace(col_of(c), "(?:" + regex_quote(sep) + ")+\\z", "")
 
 
-def _regex_quote(s: str) -> str:
+def regex_quote(s: str) -> str:
+    """``s`` as a regular expression matching it literally."""
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in s)
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import uniform_int
-from tillroll.functions.text import strip_trailing_commas, strip_trailing_whitespace, to_bigint_strict, trim_line
+from tillroll.operators import prepare
 from tillroll.sources.exports import LAYOUTS, layout_of, load_export, verdict_reason
 from tillroll.sources.tables import read_table
 
@@ -44,33 +43,26 @@ def load_customer_export(spark: SparkSession, folder: str) -> DataFrame:
     return load_export(_lines(spark, folder), "customers")[0]
 
 
+# Store id, name and state by position in a raw store line.
+STORE_FIELDS = [(0, "store_id", "bigint"), (1, "store_name", "string"), (5, "state", "string")]
+
+
 def project_export_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Store id, name and state picked by position from raw store lines, quotes kept as text."""
     lines = _lines(spark, folder).where(F.col("file_name").startswith("stores-"))
-    parts = F.split(F.col("value"), ",")
-    picked = lines.select(
-        "line_id",
-        F.size(parts).alias("_n"),
-        to_bigint_strict(trim_line(parts[0])).alias("store_id"),
-        trim_line(parts[1]).alias("store_name"),
-        trim_line(parts[5]).alias("state"),
-    )
-    return picked.where((F.col("_n") >= 6) & F.col("store_id").isNotNull()).drop("_n")
+    picked = prepare.project_fields(lines, STORE_FIELDS, keep=["line_id"])
+    return picked.where((F.col("field_count") >= 6) & F.col("store_id").isNotNull()).drop("field_count")
 
 
 def strip_trailing_delimiters(spark: SparkSession, folder: str) -> DataFrame:
     """Every export line without its trailing whitespace and then its trailing commas."""
-    lines = _lines(spark, folder)
-    return lines.select(
-        "line_id", "file_name", "line_no", strip_trailing_commas(strip_trailing_whitespace(F.col("value"))).alias("value")
-    )
+    return prepare.strip_trailing_delimiters(_lines(spark, folder))
 
 
 def append_random_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every export line with two reproducible pseudo-random integers."""
-    lines = _lines(spark, folder)
-    extra = [uniform_int(RANDOM_SEED, name, F.col("line_id"), lo, hi).alias(name) for name, (lo, hi) in RANDOM_RANGES.items()]
-    return lines.select("line_id", "value", *extra)
+    lines = _lines(spark, folder).select("line_id", "value")
+    return prepare.append_random_columns(lines, "line_id", RANDOM_SEED, RANDOM_RANGES)
 
 
 def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
