@@ -52,3 +52,21 @@ def test_rfm_inputs_match_direct_computation(spark, sf0001):
     # Higher spend never gets a lower monetary score.
     ordered = got.sort_values("monetary")
     assert ordered["m_score"].is_monotonic_increasing
+
+
+def test_backtest_of_a_perfect_trend_has_no_error(spark):
+    from tillroll.plans.forecast import backtest
+
+    # Made-up history: a store growing by exactly 10 a month for a year.
+    rows = [(7, dt.date(2017, m, 1), Decimal(100 + 10 * m)) for m in range(1, 13)]
+    sales = spark.createDataFrame(rows, "store_id long, sale_date date, amount decimal(38,2)")
+    r = backtest(monthly_history(sales), 3).first()
+    assert r.months == 3 and r.mae == pytest.approx(0.0, abs=1e-6) and r.beats_naive
+    assert r.naive_mae == pytest.approx(20.0)
+
+
+def test_backtest_runs_on_the_tables(spark, sf0001):
+    from tillroll.plans.forecast import store_revenue_forecast_backtest
+
+    rows = store_revenue_forecast_backtest(spark, sf0001).collect()
+    assert rows and all(r.months == 3 and r.mae >= 0 for r in rows)

@@ -126,7 +126,7 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def store_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per existing store: sales and the average lines and amount per sale."""
     t = SalesTables(spark, folder)
-    s = _with_store(_facts(t), t)
+    s = _with_store(sale_facts(t.line_items, t.receipts, t.products), t)
     return s.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.avg(F.col("lines").cast("double")).alias("avg_lines"),
@@ -163,7 +163,8 @@ def _customer_states(t: SalesTables) -> DataFrame:
 def top_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten biggest spenders among each state's customers."""
     t = SalesTables(spark, folder)
-    spend = _facts(t).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(money_sum("amount").alias("spend"))
+    facts = sale_facts(t.line_items, t.receipts, t.products)
+    spend = facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(money_sum("amount").alias("spend"))
     spend = spend.where(F.col("spend") != 0).join(_customer_states(t), "customer_id")
     top = top_n_per_group(spend, "state", [F.desc("spend"), F.asc("customer_id")], 10)
     return top.select("state", "rank", "customer_id", "spend")

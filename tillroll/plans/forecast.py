@@ -73,8 +73,46 @@ def linear_forecast(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast per existing store for the next three calendar months."""
+    return linear_forecast(monthly_history(_store_sales(spark, folder)))
+
+
+def backtest(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast error per store when the last ``horizon`` months are held out.
+
+    The line is fitted on the months before the held-out ones and compared
+    with what each store really took in those months (zero for a month without
+    sales). ``naive_mae`` is the error of repeating the last fitted month, a
+    baseline the trend should beat.
+    """
+    last = history.agg(F.max("month")).first()[0]
+    if last is None:
+        empty = "store_id bigint, months int, mae double, mape double, naive_mae double, beats_naive boolean"
+        return history.sparkSession.createDataFrame([], empty)
+    cutoff = F.add_months(F.lit(last), -(horizon - 1))
+    train = history.where(F.col("month") < cutoff)
+    held = history.where(F.col("month") >= cutoff).select(
+        "store_id", F.date_format("month", "yyyy-MM").alias("month"), F.col("revenue").alias("actual")
+    )
+    predicted = linear_forecast(train, horizon).select("store_id", "month", "forecast")
+    naive = train.groupBy("store_id").agg(F.max_by("revenue", "month").alias("naive"))
+    j = held.join(predicted, ["store_id", "month"]).join(naive, "store_id")
+    err = F.abs(F.col("forecast") - F.col("actual"))
+    out = j.groupBy("store_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.avg(err).alias("mae"),
+        F.avg(F.when(F.col("actual") != 0, err / F.abs(F.col("actual")))).alias("mape"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+    )
+    return out.withColumn("beats_naive", F.col("mae") <= F.col("naive_mae"))
+
+
+def _store_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = SalesTables(spark, folder)
     sales = sale_facts(t.line_items, t.receipts, t.products).where(F.col("lines") > 0)
     sales = sales.join(latest_stores(t.stores).select("store_id"), "store_id", "left_semi")
-    sales = sales.withColumn("sale_date", parse_mdy("date_text"))
-    return linear_forecast(monthly_history(sales))
+    return sales.withColumn("sale_date", parse_mdy("date_text"))
+
+
+def store_revenue_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the error of the revenue forecast on the last three months held out."""
+    return backtest(monthly_history(_store_sales(spark, folder)))
