@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_mdy
 from tillroll.operators.keys import latest_stores
 from tillroll.operators.revenue import sale_facts
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import SalesTables
 
 HORIZON = 3
@@ -23,8 +24,13 @@ HORIZON = 3
 
 def monthly_history(sales: DataFrame) -> DataFrame:
     """``store_id, month (first day), t, revenue`` with zero months filled in, t counted from 0."""
-    per_month = sales.groupBy("store_id", F.trunc("sale_date", "month").alias("month")).agg(
-        F.sum("amount").cast("double").alias("revenue")
+    ensure_checkpoint_dir(sales.sparkSession)
+    # One row per store and month: small, and read several times below, so it
+    # is computed once and kept as a reliable checkpoint.
+    per_month = (
+        sales.groupBy("store_id", F.trunc("sale_date", "month").alias("month"))
+        .agg(F.sum("amount").cast("double").alias("revenue"))
+        .checkpoint()
     )
     # The last month of the data: one value.
     last = per_month.agg(F.max("month")).first()[0]
