@@ -135,3 +135,12 @@ def leading_hour(c: Column | str) -> Column:
     return F.when(digits != "", digits.cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("time_text without an hour: '"), F.coalesce(text, F.lit("<null>")), F.lit("'")))
     )
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal holding exactly the wall-clock time of ``value``.
+
+    Built from ISO text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -19,7 +19,7 @@ from tillroll.functions.dates import (
     text_month_key,
     time_of_day_seconds,
 )
-from tillroll.functions.text import trim_line, trim_pad
+from tillroll.functions.text import trim_line
 from tillroll.operators.keys import latest_receipts
 from tillroll.plans.sql_common import LATEST_RECEIPTS, mdy_date, pad_trim, text_month
 from tillroll.sources.tables import read_table

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import parse_mdy, sale_timestamp, text_month_key, time_of_day_seconds
+from tillroll.functions.dates import ntz_literal, parse_mdy, sale_timestamp, text_month_key, time_of_day_seconds
 from tillroll.functions.text import trim_pad
 from tillroll.operators.keys import keep_last_by_key, latest_products, latest_receipts, latest_stores, receipt_tie_break
 from tillroll.operators.joins import counted_amount
@@ -120,8 +120,8 @@ class _CutoffSink:
             seen = [x for x in (before, batch_max) if x is not None]
             after = max(seen) if seen else None
             closing = F.timestamp_add("DAY", F.lit(CUTOFF_DAYS), F.col("sale_date").cast("timestamp_ntz"))
-            newly = F.lit(True) if before is None else closing > F.lit(before)
-            closed = merged.where(newly & (closing <= F.lit(after))) if after is not None else merged.where(F.lit(False))
+            newly = F.lit(True) if before is None else closing > ntz_literal(before)
+            closed = merged.where(newly & (closing <= ntz_literal(after))) if after is not None else merged.where(F.lit(False))
             self.log.commit(
                 batch_id,
                 {
@@ -196,7 +196,8 @@ class _HourlySink:
                 .select("window_start", "window_end", "sales")
             )
             until = batch.agg(F.max("received_at")).first()[0]
-            closed = merged.where(F.timestamp_add("HOUR", F.lit(ACCEPT_HOURS), F.col("window_start")) <= F.lit(until)) if until else merged.where(F.lit(False))
+            ends = F.timestamp_add("HOUR", F.lit(ACCEPT_HOURS), F.col("window_start"))
+            closed = merged.where(ends <= ntz_literal(until)) if until else merged.where(F.lit(False))
             self.log.commit(batch_id, {"closed_windows": closed})
             self.counts.commit({"data": merged, "batch": self.spark.createDataFrame([(batch_id,)], BATCH_SCHEMA)})
         finally:
