@@ -110,3 +110,20 @@ def test_export_loading_routes_lines(spark, scratch_dir):
     assert verdicts == [(1, "products", True), (2, "products", False), (3, "misc", False)]
     assert [r.product_id for r in jobs.export_loading_result(spark, state, "products").collect()] == [1]
     assert sorted(r.line_id for r in jobs.export_loading_result(spark, state, "quarantine").collect()) == [2, 3]
+
+
+def test_closed_days_and_windows_are_emitted_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    days, hours = os.path.join(scratch_dir, "days"), os.path.join(scratch_dir, "hours")
+    receipts_file(spark, src, "b1", [(1, "2/1/17", "9:00", 1, None, T(2017, 2, 1, 9, 30))])
+    receipts_file(spark, src, "b2", [(2, "2/2/17", "9:00", 1, None, T(2017, 2, 3, 12, 0))])
+    receipts_file(spark, src, "b3", [(3, "2/5/17", "9:00", 1, None, T(2017, 2, 6, 12, 0))])
+
+    reader = spark.readStream.schema(SCHEMAS["receipts"]).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+    jobs.start_daily_counts_with_cutoff(spark, reader.parquet(src), days).awaitTermination()
+    closed = [(r.sale_date, r.on_time) for r in jobs.closed_days_result(spark, days).collect()]
+    # 2/1 closes when a row received on 2/3 arrives, 2/2 when one received on 2/6 arrives; 2/5 stays open.
+    assert sorted(closed) == [(dt.date(2017, 2, 1), 1), (dt.date(2017, 2, 2), 1)]
+    jobs.start_hourly_windows(spark, reader.parquet(src), hours).awaitTermination()
+    # Only the 9:00 window of 2/1 has an accepted row; it closes once, at the second batch.
+    assert [r.window_start for r in jobs.closed_windows_result(spark, hours).collect()] == [T(2017, 2, 1, 9)]

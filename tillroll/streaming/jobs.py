@@ -195,11 +195,19 @@ class _HourlySink:
                 .withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")))
                 .select("window_start", "window_end", "sales")
             )
-            until = batch.agg(F.max("received_at")).first()[0]
+            before = self.counts.read("clock").first()[0] if self.counts.version() is not None else None
+            batch_max = batch.agg(F.max("received_at")).first()[0]
+            seen = [x for x in (before, batch_max) if x is not None]
+            until = max(seen) if seen else None
+            # Windows that closed with this batch: accepted rows are final once the
+            # stream has passed three hours after the window's start.
             ends = F.timestamp_add("HOUR", F.lit(ACCEPT_HOURS), F.col("window_start"))
-            closed = merged.where(ends <= ntz_literal(until)) if until else merged.where(F.lit(False))
+            newly = F.lit(True) if before is None else ends > ntz_literal(before)
+            closed = merged.where(newly & (ends <= ntz_literal(until))) if until is not None else merged.where(F.lit(False))
             self.log.commit(batch_id, {"closed_windows": closed})
-            self.counts.commit({"data": merged, "batch": self.spark.createDataFrame([(batch_id,)], BATCH_SCHEMA)})
+            clock = self.spark.createDataFrame([(until,)], "received_until timestamp_ntz")
+            batches = self.spark.createDataFrame([(batch_id,)], BATCH_SCHEMA)
+            self.counts.commit({"data": merged, "clock": clock, "batch": batches})
         finally:
             batch.unpersist()
 
@@ -212,6 +220,17 @@ def hourly_windows_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return _HourlySink(spark, state_dir).current()
 
 
+def closed_windows_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Windows in the order they closed, each emitted once with its final count."""
+    return BatchLog(spark, f"{state_dir}/log").read("closed_windows", WINDOWS)
+
+
+def closed_days_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Days in the order they closed, each emitted once with its final on-time count."""
+    schema = T.StructType([T.StructField("sale_date", T.DateType()), T.StructField("on_time", T.LongType())])
+    return BatchLog(spark, f"{state_dir}/log").read("closed_days", schema)
+
+
 # --- deduplication ----------------------------------------------------------------------------
 
 
