@@ -59,3 +59,13 @@ def test_upserts_are_idempotent(spark, sf0001):
     c1 = sorted(map(tuple, incremental.upsert_customers(spark, sf0001).collect()), key=repr)
     c2 = sorted(map(tuple, incremental.upsert_customers(spark, sf0001).collect()), key=repr)
     assert c1 == c2
+
+
+def test_upserts_match_reference_sql(spark, sf0001):
+    from compare import duck, same_rows
+
+    con = duck(sf0001)
+    ok, why = same_rows(incremental.upsert_products(spark, sf0001).collect(), con.execute(incremental.UPSERT_PRODUCTS_SQL).fetchall())
+    assert ok, why
+    ok, why = same_rows(incremental.upsert_customers(spark, sf0001).collect(), con.execute(incremental.UPSERT_CUSTOMERS_SQL).fetchall())
+    assert ok, why

@@ -122,20 +122,22 @@ def _rejected_sql(layout: str) -> str:
     return "(" + " OR ".join(checks) + ")"
 
 
-def _load_sql(layout: str) -> str:
+def load_sql(layout: str, carry: tuple[str, ...] = ()) -> str:
+    """DuckDB SQL for the accepted, typed rows of one layout; ``carry`` adds export_lines columns."""
     spec = LAYOUTS[layout]
     cols = ", ".join(f"{_typed_sql(f'f[{i + 1}]', kind)} AS {name}" for i, (name, kind) in enumerate(spec.fields))
+    extra = "".join(f"{c}, " for c in carry)
     return (
-        f"SELECT line_id, {cols} FROM (SELECT *, {_FIELDS} AS f FROM export_lines "
+        f"SELECT line_id, {extra}{cols} FROM (SELECT *, {_FIELDS} AS f FROM export_lines "
         f"WHERE starts_with(file_name, '{layout}-')) WHERE NOT {_rejected_sql(layout)}"
     )
 
 
-LOAD_RECEIPT_EXPORT_SQL = _load_sql("receipts")
-LOAD_LINE_ITEM_EXPORT_SQL = _load_sql("line_items")
-LOAD_PRODUCT_EXPORT_SQL = _load_sql("products")
-LOAD_STORE_EXPORT_SQL = _load_sql("stores")
-LOAD_CUSTOMER_EXPORT_SQL = _load_sql("customers")
+LOAD_RECEIPT_EXPORT_SQL = load_sql("receipts")
+LOAD_LINE_ITEM_EXPORT_SQL = load_sql("line_items")
+LOAD_PRODUCT_EXPORT_SQL = load_sql("products")
+LOAD_STORE_EXPORT_SQL = load_sql("stores")
+LOAD_CUSTOMER_EXPORT_SQL = load_sql("customers")
 
 _TRIM3 = "' ' || chr(9) || chr(13)"
 
