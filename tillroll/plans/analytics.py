@@ -321,7 +321,7 @@ def cross_state_shopping(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- SQL restatement -------------------------------------------------------------------------
 
 _BASE = f"""
 WITH r AS ({LATEST_RECEIPTS}),

@@ -82,7 +82,7 @@ def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     ).select("file_name", "layout", "lines", "accepted", "rejected", "repeated_lines")
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- SQL restatement -------------------------------------------------------------------------
 
 _PAD = "' ' || chr(9)"
 _LINE = "regexp_replace(value, '\\r$', '')"

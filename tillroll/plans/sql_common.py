@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that test the plans.
+"""SQL fragments shared by the SQL restatements that test the plans.
 
-The reference queries are plain DuckDB SQL over views named like the tables
+The SQL restatements are plain DuckDB SQL over views named like the tables
 (``receipts``, ``line_items``, ``products``, ``stores``, ``customers``,
 ``export_lines``). They restate each result the slow, obvious way – line-level
 joins, no pre-aggregation – so that a test comparing them with the Spark plan
