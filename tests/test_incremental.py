@@ -61,7 +61,7 @@ def test_upserts_are_idempotent(spark, sf0001):
     assert c1 == c2
 
 
-def test_upserts_match_reference_sql(spark, sf0001):
+def test_upserts_match_sql_restatements(spark, sf0001):
     from compare import duck, same_rows
 
     con = duck(sf0001)
