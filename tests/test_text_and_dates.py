@@ -76,3 +76,11 @@ def test_leading_hour(spark):
     assert one(spark, "09:05:00", leading_hour) == 9
     with pytest.raises(Exception, match="without an hour"):
         one(spark, "noon", leading_hour)
+
+
+def test_inner_whitespace_runs_become_one_space(spark):
+    from tillroll.functions.text import squeeze_inner_spaces
+
+    assert one(spark, " \tAnna \t  Maria\tLee ", squeeze_inner_spaces) == "Anna Maria Lee"
+    # Only spaces and tabs are trimmed at the ends; an inner line break is an inner run.
+    assert one(spark, "Anna\n\nLee\r", squeeze_inner_spaces) == "Anna Lee\r"

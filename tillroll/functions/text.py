@@ -36,6 +36,11 @@ def squeeze_spaces(c: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(col_of(c), "\\s+", " "), "^ | $", "")
 
 
+def squeeze_inner_spaces(c: Column | str) -> Column:
+    """Trim spaces and tabs at both ends and make every inner whitespace run one space."""
+    return F.regexp_replace(trim_pad(c), "(?<=\\S)\\s+(?=\\S)", " ")
+
+
 def strip_trailing_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), TRAILING_WHITESPACE, "")
 

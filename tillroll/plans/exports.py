@@ -166,3 +166,7 @@ SELECT file_name, {_LAYOUT} AS layout, count(*) AS lines, count(*) FILTER (WHERE
     count(*) FILTER (WHERE rejected) AS rejected, count(*) - count(DISTINCT value) AS repeated_lines
 FROM (SELECT *, {_REJECTED_ANY} AS rejected FROM (SELECT *, {_FIELDS} AS f FROM export_lines))
 GROUP BY file_name"""
+
+STREAMING_EXPORT_LOADING_SQL = f"""
+SELECT line_id, {_LAYOUT} AS layout, NOT ({_REJECTED_ANY}) AS accepted
+FROM (SELECT *, {_FIELDS} AS f FROM export_lines)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MDY_PATTERN, rolled_date, two_digit_year_pivot
-from tillroll.functions.text import squeeze_spaces, trim_pad
+from tillroll.functions.text import squeeze_inner_spaces, trim_pad
 from tillroll.operators.joins import attach_sales, check_references, join_dimension, line_amount, orphan_error
 from tillroll.operators.keys import latest_receipts
 from tillroll.operators.revenue import lenient_line_items
@@ -161,7 +161,7 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     digits = F.regexp_replace("phone", "[^0-9]", "")
     return c.select(
         "customer_id",
-        squeeze_spaces("name").alias("name"),
+        squeeze_inner_spaces("name").alias("name"),
         birthday.alias("birthday"),
         "city",
         "zip",
