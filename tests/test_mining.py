@@ -54,6 +54,7 @@ def test_itemsets_are_downward_closed(spark, sf001):
 
 
 def test_itemsets_on_made_up_baskets(spark):
+    # Made-up baskets: three sales share products 1-3, one holds product 9 alone.
     rows = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2), (4, 9)]
     df = spark.createDataFrame(rows, "sale_id long, product_id long")
     got = {tuple(r["items"]): r["sales"] for r in frequent_itemsets(df, 2).collect()}
@@ -86,6 +87,7 @@ def test_components_match_union_find(spark, sf001):
 
 
 def test_components_of_made_up_chains(spark):
+    # A made-up graph: a chain of four, and two separate pairs.
     edges = spark.createDataFrame([(5, 6), (6, 7), (7, 8), (1, 3), (10, 2)], "src long, dst long")
     got = {r.node: (r.component, r.size) for r in connected_components(edges).collect()}
     assert got == {5: (5, 4), 6: (5, 4), 7: (5, 4), 8: (5, 4), 1: (1, 2), 3: (1, 2), 2: (2, 2), 10: (2, 2)}

@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from tillroll.sources.sinks import write_report
 
-    spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tillroll-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = JOBS[args.job]
     result = job.run(spark, args.tables)
     if args.report:

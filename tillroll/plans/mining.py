@@ -15,6 +15,7 @@ from tillroll.operators.baskets import (
     support_threshold,
 )
 from tillroll.operators.graphs import connected_components
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import SalesTables
 
 PAIR_SHARE = 0.001
@@ -23,8 +24,10 @@ MIN_CONFIDENCE = 0.1
 
 
 def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The baskets, kept as a reliable checkpoint (they are read several times), and their number."""
+    ensure_checkpoint_dir(spark)
     t = SalesTables(spark, folder)
-    b = baskets_of(t.line_items, t.receipts, t.products).persist()
+    b = baskets_of(t.line_items, t.receipts, t.products).checkpoint()
     return b, basket_count(b)
 
 
