@@ -127,3 +127,20 @@ def test_closed_days_and_windows_are_emitted_once(spark, scratch_dir):
     jobs.start_hourly_windows(spark, reader.parquet(src), hours).awaitTermination()
     # Only the 9:00 window of 2/1 has an accepted row; it closes once, at the second batch.
     assert [r.window_start for r in jobs.closed_windows_result(spark, hours).collect()] == [T(2017, 2, 1, 9)]
+
+
+def test_runner_starts_jobs_by_name(spark, scratch_dir):
+    from tillroll.streaming import runner
+
+    src = os.path.join(scratch_dir, "incoming")
+    # Made-up sales rows arriving in a folder.
+    receipts_file(spark, src, "a", [(1, "2/1/17", "9:00", 1, None, T(2017, 2, 1, 9)), (2, "2/1/17", "9:30", 1, 3, T(2017, 2, 1, 10))])
+    query, state = runner.start(spark, "daily_sale_counts", src, os.path.join(scratch_dir, "state"))
+    query.awaitTermination()
+    assert [tuple(r) for r in runner.STREAM_JOBS["daily_sale_counts"].result(spark, state).collect()] == [(dt.date(2017, 2, 1), 2)]
+    try:
+        runner.start(spark, "store_revenue", src, os.path.join(scratch_dir, "s2"))
+    except ValueError as exc:
+        assert "fixed tables" in str(exc)
+    else:
+        raise AssertionError("a job joining fixed tables needs their folder")

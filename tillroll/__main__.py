@@ -3,6 +3,8 @@
     python -m tillroll list
     python -m tillroll run monthly_leaderboard --tables /data/sales --report out/leaderboard
     python -m tillroll run store_revenue_matched --tables /data/sales --parquet out/revenue
+    python -m tillroll stream daily_sale_counts --source /data/incoming/receipts --once
+    python -m tillroll stream store_revenue --source /data/incoming/line_items --tables /data/sales --every "1 minute"
 
 ``--report`` writes the job's text report (jobs that have one); ``--parquet``
 writes the result as a Parquet table; without either, the first rows are shown.
@@ -14,6 +16,8 @@ import argparse
 import sys
 
 from tillroll.catalog import JOBS
+from tillroll.streaming.runner import STREAM_JOBS
+from tillroll.streaming.runner import start as start_stream
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,11 +30,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--report", help="write the job's text report to this new folder")
     run.add_argument("--parquet", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when nothing is written")
+    stream = sub.add_parser("stream", help="run one streaming job over a folder of arriving Parquet files")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True, help="folder that receives the streamed table's files")
+    stream.add_argument("--tables", help="folder of the fixed tables, for jobs that join them")
+    stream.add_argument("--state", help="state folder (default: below spark.checkpoint.dir)")
+    when = stream.add_mutually_exclusive_group()
+    when.add_argument("--once", action="store_true", help="process what has arrived, then stop (default)")
+    when.add_argument("--every", help="keep running with this processing-time trigger, e.g. '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="at most this many new files per micro-batch")
+    stream.add_argument("--show", type=int, default=20, help="rows of the result to show when done")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         for name in sorted(JOBS):
             print(f"{name:40s} {JOBS[name].summary}")
+        for name in sorted(STREAM_JOBS):
+            print(f"{name:40s} streaming, from {STREAM_JOBS[name].table} files")
         return 0
 
     from pyspark.sql import SparkSession
@@ -38,6 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     from tillroll.sources.sinks import write_report
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    if args.command == "stream":
+        trigger = {"processingTime": args.every} if args.every else None
+        query, state = start_stream(spark, args.job, args.source, args.state, args.tables, trigger, args.files_per_batch)
+        query.awaitTermination()
+        STREAM_JOBS[args.job].result(spark, state).show(args.show, truncate=False)
+        return 0
     job = JOBS[args.job]
     result = job.run(spark, args.tables)
     if args.report:
