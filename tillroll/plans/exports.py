@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import prepare
-from tillroll.sources.exports import LAYOUTS, layout_of, load_export, verdict_reason
+from tillroll.sources.exports import LAYOUTS, layout_of, load_export, split_fields, verdict_reason
 from tillroll.sources.tables import read_table
 
 RANDOM_SEED = 42
@@ -72,7 +72,8 @@ def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     per (file, text) and each distinct text is judged once.
     """
     per_text = _lines(spark, folder).groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    judged = per_text.withColumn("ok", verdict_reason(F.col("value"), layout_of(F.col("file_name"))).isNull())
+    with_fields = per_text.withColumn("_f", split_fields(F.col("value")))
+    judged = with_fields.withColumn("ok", verdict_reason(F.col("value"), layout_of(F.col("file_name")), F.col("_f")).isNull())
     return judged.groupBy("file_name").agg(
         layout_of(F.col("file_name")).alias("layout"),
         F.sum("n").cast("bigint").alias("lines"),

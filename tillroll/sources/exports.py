@@ -163,9 +163,14 @@ def load_export(lines: DataFrame, layout: str) -> tuple[DataFrame, DataFrame]:
     return accepted_rows(parsed, spec), quarantined_rows(parsed)
 
 
-def verdict_reason(value: Column, layout_name: Column) -> Column:
-    """The rejection reason of a line under the layout its file names; null when it loads."""
-    fields = split_fields(value)
+def verdict_reason(value: Column, layout_name: Column, fields: Column | None = None) -> Column:
+    """The rejection reason of a line under the layout its file names; null when it loads.
+
+    Pass the line's ``fields`` as a column computed beforehand: inside one
+    branch of the layout choice Spark would otherwise split the line again for
+    every reference to a field.
+    """
+    fields = split_fields(value) if fields is None else fields
     reason = F.lit(None).cast("string")
     expr = None
     for name, spec in LAYOUTS.items():
