@@ -27,7 +27,7 @@ def lazy_jobs():
                 yield pytest.param(fn, id=name)
 
 
-@pytest.mark.parametrize("job", lazy_jobs())
+@pytest.mark.parametrize("job", list(lazy_jobs()))
 def test_no_python_in_plans(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     assert not any(node in text for node in PYTHON_NODES)
