@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_month, parse_mdy
+from tillroll.functions.dates import calendar_month, parse_mdy, parse_mdy_relative
 from tillroll.functions.text import trim_pad
 from tillroll.operators.keys import latest_products, latest_receipts, latest_stores
 from tillroll.operators.rankings import top_n, top_n_per_group
@@ -293,8 +293,6 @@ def completed_years(born: Column, on: Column) -> Column:
 
 def sales_by_customer_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue by the buyer's age band on the day of the sale."""
-    from tillroll.functions.dates import parse_mdy_relative
-
     t = SalesTables(spark, folder)
     birthdays = (
         t.customers.groupBy("customer_id")

@@ -171,12 +171,10 @@ def verdict_reason(value: Column, layout_name: Column, fields: Column | None = N
     every reference to a field.
     """
     fields = split_fields(value) if fields is None else fields
-    reason = F.lit(None).cast("string")
-    expr = None
+    expr = F.when(F.lit(False), F.lit(None).cast("string"))
     for name, spec in LAYOUTS.items():
-        r = rejection_reason(value, fields, spec)
-        expr = F.when(layout_name == name, r) if expr is None else expr.when(layout_name == name, r)
-    return expr.otherwise(F.lit("unknown layout")) if expr is not None else reason
+        expr = expr.when(layout_name == name, rejection_reason(value, fields, spec))
+    return expr.otherwise(F.lit("unknown layout"))
 
 
 def write_loaded(accepted: DataFrame, quarantine: DataFrame, table_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> None:
