@@ -10,7 +10,7 @@ import pytest
 
 from tillroll.sources.delimited import read_products, read_stores
 from tillroll.sources.exports import load_export
-from tillroll.sources.sinks import render_report, write_keyed_text, write_report
+from tillroll.sources.sinks import render_report, write_keyed_text, write_lines_per_file, write_report
 
 # Made-up catalogue lines covering quoting, padding, CRLF ends and broken lines.
 PRODUCT_LINES = [
@@ -103,3 +103,17 @@ def test_report_layouts(spark, tmp_path):
     assert read_parts(out) == ["(17-2,List((71.00,(Zenith,Texas)), (71.00,(Acme,Texas))))"]
     lenient = spark.createDataFrame([("Texas", 2, Decimal("51.00")), ("Texas", 10, Decimal("175.00"))], "state string, store_id bigint, revenue decimal(38,2)")
     assert [r.value for r in render_report(lenient, "revenue_lenient").collect()] == ["Texas, 10,175.00", "Texas, 2,51.00"]
+
+
+def test_lines_written_per_file_in_order(spark, tmp_path):
+    rows = [(3, "b-1.csv", 2, "b2"), (1, "a-1.csv", 1, "a1"), (4, "b-1.csv", 1, "b1"), (2, "a-1.csv", 2, "a2")]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
+    out = str(tmp_path / "per_file")
+    write_lines_per_file(df, out)
+    assert read_parts(os.path.join(out, "file_name=a-1.csv")) == ["a1", "a2"]
+    assert read_parts(os.path.join(out, "file_name=b-1.csv")) == ["b1", "b2"]
+
+
+def test_appended_random_columns_layout(spark):
+    df = spark.createDataFrame([(2, "x,y", 5, 700), (1, "a", 99, 1)], "line_id bigint, value string, random_1 bigint, random_2 bigint")
+    assert [r.value for r in render_report(df, "appended").collect()] == ["a, 99, 1", "x,y, 5, 700"]

@@ -69,3 +69,11 @@ def test_upserts_match_sql_restatements(spark, sf0001):
     assert ok, why
     ok, why = same_rows(incremental.upsert_customers(spark, sf0001).collect(), con.execute(incremental.UPSERT_CUSTOMERS_SQL).fetchall())
     assert ok, why
+
+
+def test_upsert_into_a_named_table(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "products_table")
+    first = incremental.upsert_products(spark, sf0001, path).count()
+    assert StoredTable(spark, path).version() == 2
+    assert incremental.upsert_products(spark, sf0001, path).count() == first
+    assert StoredTable(spark, path).version() == 3

@@ -16,6 +16,15 @@ import argparse
 import sys
 
 from tillroll.catalog import JOBS
+
+# The export layout each loading job reads.
+QUARANTINE_LAYOUTS = {
+    "load_receipt_export": "receipts",
+    "load_line_item_export": "line_items",
+    "load_product_export": "products",
+    "load_store_export": "stores",
+    "load_customer_export": "customers",
+}
 from tillroll.streaming.runner import STREAM_JOBS
 from tillroll.streaming.runner import start as start_stream
 
@@ -29,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--report", help="write the job's text report to this new folder")
     run.add_argument("--parquet", help="write the result as Parquet to this new folder")
+    run.add_argument("--quarantine", help="for load_* jobs: write the rejected lines, with reasons, to this new folder")
+    run.add_argument("--per-file", help="for strip_trailing_delimiters: write the cleaned lines per file to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when nothing is written")
     stream = sub.add_parser("stream", help="run one streaming job over a folder of arriving Parquet files")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
@@ -51,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from tillroll.sources.sinks import write_report
+    from tillroll.sources.exports import load_export
+    from tillroll.sources.sinks import write_lines_per_file, write_report
+    from tillroll.sources.tables import read_table
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "stream":
@@ -69,7 +82,18 @@ def main(argv: list[str] | None = None) -> int:
         write_report(result, args.report, job.report)
     if args.parquet:
         result.write.mode("errorifexists").parquet(args.parquet)
-    if not args.report and not args.parquet:
+    if args.quarantine:
+        layout = QUARANTINE_LAYOUTS.get(args.job)
+        if layout is None:
+            print(f"{args.job} has no quarantine", file=sys.stderr)
+            return 2
+        load_export(read_table(spark, args.tables, "export_lines"), layout)[1].write.mode("errorifexists").parquet(args.quarantine)
+    if args.per_file:
+        if args.job != "strip_trailing_delimiters":
+            print("--per-file writes the cleaned export lines only", file=sys.stderr)
+            return 2
+        write_lines_per_file(result, args.per_file)
+    if not (args.report or args.parquet or args.quarantine or args.per_file):
         result.show(args.show, truncate=False)
     return 0
 

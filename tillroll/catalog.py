@@ -42,6 +42,7 @@ _REPORTS = {
     "store_revenue_matched": "revenue",
     "store_revenue_lenient": "revenue_lenient",
     "monthly_leaderboard": "leaderboard",
+    "append_random_columns": "appended",
 }
 
 _MODULES = (analytics, catalogue, customers, daily, estimates, exports, forecast, incremental, integrity, mining, revenue)

@@ -73,6 +73,10 @@ LAYOUTS: dict[str, ReportLayout] = {
         lambda: F.concat(_text(F.col("state")), F.lit(", "), _text(F.col("store_id")), F.lit(","), _text(F.col("revenue"))),
     ),
     "leaderboard": ReportLayout(lambda: ["year_month"], _leaderboard_line),
+    "appended": ReportLayout(
+        lambda: ["line_id"],
+        lambda: F.concat_ws(", ", _text(F.col("value")), _text(F.col("random_1")), _text(F.col("random_2"))),
+    ),
 }
 
 
@@ -85,3 +89,14 @@ def render_report(df: DataFrame, layout: str) -> DataFrame:
 def write_report(df: DataFrame, path: str, layout: str) -> None:
     """Sort ``df`` for ``layout``, render its lines and write them as text part files."""
     render_report(df, layout).write.mode("errorifexists").text(path)
+
+
+def write_lines_per_file(df: DataFrame, path: str, file_col: str = "file_name", order_col: str = "line_no", value: str = "value") -> None:
+    """One folder per source file (``<path>/<file_col>=<name>/``) holding its lines in order.
+
+    The rows are range-partitioned on (file, line), so a large file is spread
+    over several tasks; its part files read in name order give its lines in
+    order.
+    """
+    ordered = df.repartitionByRange(file_col, order_col).sortWithinPartitions(file_col, order_col)
+    ordered.select(file_col, F.col(value).alias("value")).write.mode("errorifexists").partitionBy(file_col).text(path)
