@@ -38,10 +38,15 @@ def daily_sale_counts_of(receipts: DataFrame) -> DataFrame:
 
 
 def calendar_sale_counts_of(receipts: DataFrame) -> DataFrame:
-    """Rows per leniently parsed calendar date; fails on a date that does not parse."""
+    """Rows per leniently parsed calendar date; fails on a date that does not parse.
+
+    Rows are first counted per distinct date text (combined inside the map
+    tasks), so each spelling is parsed once rather than once per row.
+    """
+    per_text = receipts.groupBy("date_text").agg(F.count(F.lit(1)).alias("n"))
     return (
-        receipts.groupBy(parse_mdy("date_text").alias("sale_date"))
-        .agg(F.count(F.lit(1)).alias("sale_count"))
+        per_text.groupBy(parse_mdy("date_text").alias("sale_date"))
+        .agg(F.sum("n").cast("bigint").alias("sale_count"))
         .orderBy("sale_date")
     )
 
