@@ -25,14 +25,24 @@ AGE_BANDS = [(18, "<18"), (25, "18-24"), (35, "25-34"), (45, "35-44"), (55, "45-
 OLDEST_BAND = "65+"
 
 
-def _facts(t: SalesTables) -> DataFrame:
-    facts = sale_facts(t.line_items, t.receipts, t.products)
-    return facts.withColumn("sale_date", parse_mdy("date_text"))
+def _per_day_text(facts: DataFrame, *keys: str) -> DataFrame:
+    """Sales summed per ``keys`` and date text, then given their parsed ``sale_date``.
+
+    Summing before parsing evaluates the lenient date once per distinct
+    spelling (and key) instead of once per sale; an unparseable text still
+    fails the job.
+    """
+    per = facts.groupBy(*keys, "date_text").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("amount").alias("amount"),
+        F.sum("units").alias("units"),
+    )
+    return per.withColumn("sale_date", parse_mdy("date_text"))
 
 
-def _sold(t: SalesTables) -> DataFrame:
-    """Sales with at least one counted line."""
-    return _facts(t).where(F.col("lines") > 0)
+def _sold_facts(t: SalesTables) -> DataFrame:
+    """Sales with at least one counted line, without their parsed date."""
+    return sale_facts(t.line_items, t.receipts, t.products).where(F.col("lines") > 0)
 
 
 def _with_store(facts: DataFrame, t: SalesTables) -> DataFrame:
@@ -47,10 +57,10 @@ def _lines(t: SalesTables) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and sales per calendar day."""
-    s = _sold(SalesTables(spark, folder))
+    s = _per_day_text(_sold_facts(SalesTables(spark, folder)))
     return (
         s.groupBy("sale_date")
-        .agg(money_sum("amount").alias("revenue"), F.sum("units").cast("bigint").alias("units"), F.count(F.lit(1)).alias("sales"))
+        .agg(money_sum("amount").alias("revenue"), F.sum("units").cast("bigint").alias("units"), F.sum("sales").cast("bigint").alias("sales"))
         .orderBy("sale_date")
     )
 
@@ -58,9 +68,9 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sales per calendar month and store state."""
     t = SalesTables(spark, folder)
-    s = _with_store(_sold(t), t)
+    s = _per_day_text(_with_store(_sold_facts(t), t), "state")
     return s.groupBy(calendar_month(F.col("sale_date")).alias("month"), "state").agg(
-        money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales")
+        money_sum("amount").alias("revenue"), F.sum("sales").cast("bigint").alias("sales")
     )
 
 
@@ -119,7 +129,8 @@ def sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many sales have 0, 1, 2, ... counted lines."""
-    f = _facts(SalesTables(spark, folder))
+    t = SalesTables(spark, folder)
+    f = sale_facts(t.line_items, t.receipts, t.products)
     return f.groupBy("lines").agg(F.count(F.lit(1)).alias("sales")).orderBy("lines")
 
 
@@ -141,9 +152,9 @@ def _known_customers(t: SalesTables) -> DataFrame:
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per known customer with a sale: sales, spend and first and last purchase dates."""
     t = SalesTables(spark, folder)
-    f = _facts(t).join(_known_customers(t), "customer_id", "left_semi")
-    return f.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("sales"),
+    f = sale_facts(t.line_items, t.receipts, t.products).join(_known_customers(t), "customer_id", "left_semi")
+    return _per_day_text(f, "customer_id").groupBy("customer_id").agg(
+        F.sum("sales").cast("bigint").alias("sales"),
         money_sum("amount").alias("spend"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
@@ -177,14 +188,14 @@ def iso_weekday(d: Column) -> Column:
 
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue per ISO day of the week."""
-    s = _sold(SalesTables(spark, folder))
+    s = _per_day_text(_sold_facts(SalesTables(spark, folder)))
     return s.groupBy(iso_weekday(F.col("sale_date")).alias("weekday")).agg(
-        F.count(F.lit(1)).alias("sales"), money_sum("amount").alias("revenue")
+        F.sum("sales").cast("bigint").alias("sales"), money_sum("amount").alias("revenue")
     )
 
 
 def _store_months(t: SalesTables) -> DataFrame:
-    s = _with_store(_sold(t), t)
+    s = _per_day_text(_with_store(_sold_facts(t), t), "store_id")
     return s.groupBy("store_id", calendar_month(F.col("sale_date")).alias("month")).agg(money_sum("amount").alias("revenue"))
 
 
@@ -213,7 +224,7 @@ def store_month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame
 def store_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store, per state and overall, as one rollup."""
     t = SalesTables(spark, folder)
-    per_store = _with_store(_sold(t), t).groupBy("state", "store_id").agg(F.sum("amount").alias("amount"))
+    per_store = _with_store(_sold_facts(t), t).groupBy("state", "store_id").agg(F.sum("amount").alias("amount"))
     r = per_store.rollup("state", "store_id").agg(money_sum("amount").alias("revenue"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "store").when(F.col("_g") == 1, "state").otherwise("all")
     return r.select(level.alias("level"), "state", "store_id", "revenue")
@@ -222,7 +233,7 @@ def store_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def state_year_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue for every combination of store state and sale year, with subtotals and total."""
     t = SalesTables(spark, folder)
-    s = _with_store(_sold(t), t)
+    s = _per_day_text(_with_store(_sold_facts(t), t), "state")
     per_cell = s.groupBy("state", F.year("sale_date").alias("year")).agg(F.sum("amount").alias("amount"))
     c = per_cell.cube("state", "year").agg(
         money_sum("amount").alias("revenue"), F.grouping("state").alias("_gs"), F.grouping("year").alias("_gy")
@@ -271,7 +282,7 @@ def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def store_share_of_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's revenue, its state's revenue and the store's share of it."""
     t = SalesTables(spark, folder)
-    per_store = _with_store(_sold(t), t).groupBy("state", "store_id").agg(money_sum("amount").alias("revenue"))
+    per_store = _with_store(_sold_facts(t), t).groupBy("state", "store_id").agg(money_sum("amount").alias("revenue"))
     # One row per store reaches this window, so a state's partition is bounded by its store count.
     j = per_store.withColumn("state_revenue", F.sum("revenue").over(Window.partitionBy("state")).cast(MONEY))
     share = F.when(F.col("state_revenue") != 0, F.col("revenue").cast("double") / F.col("state_revenue").cast("double"))
@@ -300,10 +311,11 @@ def sales_by_customer_age_band(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("_v") == 1)
         .select("customer_id", "birthday_text")
     )
-    s = _sold(t).join(birthdays, "customer_id", "left")
+    # Age depends only on the customer and the sale day: sum per (customer, date text) first.
+    s = _per_day_text(_sold_facts(t), "customer_id").join(birthdays, "customer_id", "left")
     born = parse_mdy_relative("birthday_text", F.year("sale_date"), 1900)
     band = age_band(completed_years(born, F.col("sale_date")))
-    return s.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("sales"), money_sum("amount").alias("revenue"))
+    return s.groupBy(band.alias("band")).agg(F.sum("sales").cast("bigint").alias("sales"), money_sum("amount").alias("revenue"))
 
 
 def cross_state_shopping(spark: SparkSession, folder: str) -> DataFrame:
