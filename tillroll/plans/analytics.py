@@ -5,7 +5,9 @@ of a sale, the last catalogue row of a product, the last row of a store – and
 counts a line when its sale and product exist. Most of them work from
 ``sale_facts``: one row per sale with its lines already summed, so the line
 items are aggregated once per sale inside the map tasks and every later join
-or grouping handles one row per sale instead of one per line.
+or grouping handles one row per sale instead of one per line. Queries keyed
+by a calendar date sum sales per date text first and parse each distinct
+spelling once (``_per_day_text``).
 """
 
 from __future__ import annotations
