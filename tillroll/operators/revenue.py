@@ -9,10 +9,10 @@ The plans share one shape, chosen for a fact table far larger than the rest:
 3. the per-sale sums join the sales rows on ``sale_id``; the aggregation
    already hash-partitioned its output on that key, so only the sales side is
    shuffled;
-4. the result is summed per (date text, store_id), the group key (a month)
-   is computed on those few rows, and they are summed per (group, store_id)
-   before the stores join, so the stores join sees one row per store and
-   group instead of one per sale.
+4. the result is summed per (group, store_id) before the stores join, so the
+   stores join sees one row per store and group instead of one per sale; a
+   parsed calendar month is computed after a first sum per (date text,
+   store_id), once per distinct spelling.
 
 Because a sum distributes over the join, every repeated key still multiplies
 exactly as a line-level join would: each product row, sale row and store row
@@ -69,6 +69,7 @@ def revenue_by(
     group: dict[str, Column],
     store_cols: Sequence[str] = ("state", "store_id"),
     on_missing: str = "drop",
+    key_per_text: bool = False,
 ) -> DataFrame:
     """Revenue per the sale-side ``group`` columns and the store-side ``store_cols``.
 
@@ -78,19 +79,21 @@ def revenue_by(
     applies to all three references: the line's sale, the sale's store and the
     line's product.
 
-    Amounts are summed per (date text, store) before the group keys are
-    computed, so a key such as a parsed calendar month is evaluated once per
-    distinct spelling and store instead of once per sale.
+    With ``key_per_text`` amounts are first summed per (date text, store), so
+    an expensive key such as a parsed calendar month is evaluated once per
+    distinct spelling and store instead of once per sale, at the price of one
+    more (small) shuffle; a cheap key is better computed per sale.
     """
     per_sale = sale_amounts(items, products, on_missing)
     keys = list(group)
-    sales = receipts.select("sale_id", "store_id", *(["date_text"] if keys else []))
-    with_sale = join_dimension(per_sale, sales, "sale_id", on_missing, "line_items.sale_id", "receipts")
-    if keys:
+    if keys and key_per_text:
+        sales = receipts.select("sale_id", "store_id", "date_text")
+        with_sale = join_dimension(per_sale, sales, "sale_id", on_missing, "line_items.sale_id", "receipts")
         per_text = with_sale.groupBy("date_text", "store_id").agg(F.sum("amount").alias("amount"))
         keyed = per_text.select(*[e.alias(n) for n, e in group.items()], "store_id", "amount")
     else:
-        keyed = with_sale
+        sales = receipts.select("sale_id", "store_id", *[e.alias(n) for n, e in group.items()])
+        keyed = join_dimension(per_sale, sales, "sale_id", on_missing, "line_items.sale_id", "receipts")
     by_store = keyed.groupBy(*keys, "store_id").agg(F.sum("amount").alias("amount"))
     dim = stores.select(
         "store_id", trim_pad("store_name").alias("store_name"), trim_pad("state").alias("state")
