@@ -91,3 +91,29 @@ def test_itemsets_match_brute_force_on_generated_baskets(spark, baskets, min_cou
         for k in range(1, len(basket) + 1):
             expected.update(itertools.combinations(sorted(basket), k))
     assert got == {s: c for s, c in expected.items() if c >= min_count}
+
+
+def csv_encode(fields: list[str]) -> str:
+    out = []
+    for f in fields:
+        if any(ch in f for ch in ',"') or f != f.strip(" \t"):
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return ",".join(out)
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\tZé1')), max_size=8)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=6), min_size=1, max_size=40))
+def test_export_fields_round_trip(spark, rows):
+    from tillroll.sources.exports import split_fields
+
+    lines = [csv_encode(r) for r in rows]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("value")).alias("f")).collect()}
+    for i, fields in enumerate(rows):
+        expected = [f.strip(" \t") or None for f in fields]
+        assert got[i] == expected, (lines[i], got[i], expected)
