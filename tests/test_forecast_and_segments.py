@@ -69,3 +69,14 @@ def test_backtest_runs_on_the_tables(spark, sf0001):
 
     rows = store_revenue_forecast_backtest(spark, sf0001).collect()
     assert rows and all(r.months == 3 and r.mae >= 0 for r in rows)
+
+
+def test_segment_summary_adds_up(spark, sf0001):
+    from tillroll.plans.customers import customer_segment_summary
+
+    per_customer = customer_segments(spark, sf0001).toPandas()
+    summary = customer_segment_summary(spark, sf0001).toPandas().set_index("segment")
+    assert summary["customers"].sum() == len(per_customer)
+    assert float(summary["spend"].sum()) == pytest.approx(float(per_customer["monetary"].sum()))
+    counts = per_customer.groupby("segment").size()
+    assert all(summary.loc[seg, "customers"] == n for seg, n in counts.items())

@@ -7,7 +7,7 @@ distinct keys (a partial aggregation inside each map task) before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import squeeze_spaces, trim_pad
@@ -109,6 +109,26 @@ def stores_without_sales(spark: SparkSession, folder: str) -> DataFrame:
     return s.join(used, "store_id", "left_anti").select("store_id", "store_name", "state")
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue row of a product as a price revision, with the export lines it held for.
+
+    ``valid_to_line`` is the line before the product's next row (null for the
+    last one); ``change`` is the difference to the previous row's price (null
+    for the first). The window is per product, so it holds one product's
+    revisions at a time.
+    """
+    p = read_table(spark, folder, "products")
+    w = Window.partitionBy("product_id").orderBy("line_no")
+    return p.select(
+        "product_id",
+        F.row_number().over(w).cast("bigint").alias("revision"),
+        "price",
+        F.col("line_no").alias("valid_from_line"),
+        (F.lead("line_no").over(w) - 1).alias("valid_to_line"),
+        (F.col("price") - F.lag("price").over(w)).cast("decimal(13,2)").alias("change"),
+    )
+
+
 TOP_PRICED_PRODUCTS_SQL = f"""
 SELECT product_id, description, price FROM (
     SELECT product_id, {pad_trim('description')} AS description, price,
@@ -144,3 +164,9 @@ WHERE product_id NOT IN (SELECT product_id FROM line_items WHERE product_id IS N
 STORES_WITHOUT_SALES_SQL = f"""
 SELECT store_id, store_name, state FROM ({LATEST_STORES})
 WHERE store_id NOT IN (SELECT store_id FROM receipts WHERE store_id IS NOT NULL)"""
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT product_id, CAST(row_number() OVER w AS BIGINT) AS revision, price, line_no AS valid_from_line,
+    lead(line_no) OVER w - 1 AS valid_to_line, CAST(price - lag(price) OVER w AS DECIMAL(13,2)) AS change
+FROM products WINDOW w AS (PARTITION BY product_id ORDER BY line_no)"""
