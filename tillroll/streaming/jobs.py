@@ -181,8 +181,11 @@ class _HourlySink:
             return
         batch = batch.persist()
         try:
-            t = sale_timestamp(parse_mdy("date_text"), time_of_day_seconds("time_text"))
-            rows = batch.withColumn("window_start", F.date_trunc("hour", t).cast("timestamp_ntz"))
+            # The clock hour holding the sale time, built from the date and whole
+            # hours so that no time zone is involved.
+            secs = time_of_day_seconds("time_text")
+            hour_start = sale_timestamp(parse_mdy("date_text"), F.floor(secs / 3600) * 3600)
+            rows = batch.withColumn("window_start", hour_start)
             limit = F.timestamp_add("HOUR", F.lit(ACCEPT_HOURS), F.col("window_start"))
             counted = rows.where(F.col("received_at") < limit)
             added = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("sales"))
