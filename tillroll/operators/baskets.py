@@ -106,3 +106,53 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int | None =
     for part in results[1:]:
         out = out.unionByName(part)
     return out.select("items", F.size("items").alias("size"), F.col("sales").cast("bigint").alias("sales"))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``on`` with null matching null; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = None
+    for c in on:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
+def grouped_pair_rules(baskets: DataFrame, group: str, share: float, min_confidence: float, floor: int = 2) -> DataFrame:
+    """Association rules between two products computed separately within each ``group`` value.
+
+    ``baskets`` holds distinct (sale_id, product_id, group) rows, one group per
+    sale; a null group value is a group of its own. Each group has its own
+    basket count N and support threshold max(floor, share x N); pairs are
+    formed only from items frequent within the group. Output: group,
+    antecedent, consequent, sales, support, confidence, lift.
+    """
+    sizes = baskets.groupBy(group).agg(F.countDistinct("sale_id").alias("n_baskets"))
+    need = F.greatest(F.lit(floor), F.ceil(F.lit(share) * F.col("n_baskets") - F.lit(1e-9))).cast("bigint")
+    sizes = sizes.withColumn("need", need)
+    counts = baskets.groupBy(group, "product_id").agg(F.count(F.lit(1)).alias("n"))
+    frequent = _join_null_safe(counts, sizes, [group]).where(F.col("n") >= F.col("need")).select(group, "product_id")
+    fb = _join_null_safe(baskets, frequent, [group, "product_id"], "left_semi")
+    a = fb.select(group, "sale_id", F.col("product_id").alias("product_a"))
+    b = fb.select("sale_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "sale_id").where(F.col("product_a") < F.col("product_b"))
+    counted = pairs.groupBy(group, "product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
+    counted = _join_null_safe(counted, sizes, [group]).where(F.col("sales") >= F.col("need"))
+    both = counted.select(group, "n_baskets", F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "sales").unionByName(
+        counted.select(group, "n_baskets", F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "sales")
+    )
+    na = counts.select(group, F.col("product_id").alias("antecedent"), F.col("n").alias("n_a"))
+    nb = counts.select(group, F.col("product_id").alias("consequent"), F.col("n").alias("n_b"))
+    j = _join_null_safe(_join_null_safe(both, na, [group, "antecedent"]), nb, [group, "consequent"])
+    n = F.col("n_baskets").cast("double")
+    confidence = F.col("sales").cast("double") / F.col("n_a").cast("double")
+    rules = j.select(
+        group,
+        "antecedent",
+        "consequent",
+        "sales",
+        (F.col("sales").cast("double") / n).alias("support"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("n_b").cast("double") / n)).alias("lift"),
+    )
+    return rules.where(F.col("confidence") >= min_confidence)

@@ -10,12 +10,15 @@ from tillroll.operators.baskets import (
     baskets_of,
     frequent_itemsets,
     frequent_pairs,
+    grouped_pair_rules,
     item_counts,
     pair_rules,
     support_threshold,
 )
 from tillroll.operators.graphs import connected_components
+from tillroll.operators.keys import latest_receipts, latest_stores
 from tillroll.session import ensure_checkpoint_dir
+from tillroll.plans.sql_common import LATEST_RECEIPTS, LATEST_STORES
 from tillroll.sources.tables import SalesTables
 
 PAIR_SHARE = 0.001
@@ -51,6 +54,21 @@ def basket_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_itemsets(b, support_threshold(n, ITEMSET_SHARE))
 
 
+def basket_lift_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules between two products within each store state, with that state's own threshold.
+
+    A basket belongs to the state of its sale's store (latest copies of sales
+    and stores; a sale of an unknown store takes no part, a null state is a
+    group of its own).
+    """
+    t = SalesTables(spark, folder)
+    sales = latest_receipts(t.receipts).select("sale_id", "store_id")
+    states = latest_stores(t.stores).select("store_id", "state")
+    located = sales.join(states, "store_id").select("sale_id", "state")
+    b = baskets_of(t.line_items, t.receipts, t.products).join(located, "sale_id")
+    return grouped_pair_rules(b, "state", PAIR_SHARE, MIN_CONFIDENCE)
+
+
 def product_bundle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the graph linking products bought together often."""
     b, n = _baskets(spark, folder)
@@ -80,3 +98,22 @@ SELECT r.a AS antecedent, r.b AS consequent, r.sales / r.n AS support, r.sales /
     (r.sales / ia.c) / (ib.c / r.n) AS lift
 FROM r JOIN ic ia ON r.a = ia.product_id JOIN ic ib ON r.b = ib.product_id
 WHERE r.sales / ia.c >= 0.1"""
+
+BASKET_LIFT_BY_STATE_SQL = f"""
+WITH r AS ({LATEST_RECEIPTS}), st AS ({LATEST_STORES}),
+b AS (
+    SELECT DISTINCT li.sale_id, li.product_id, st.state FROM line_items li
+    JOIN r ON li.sale_id = r.sale_id JOIN st ON r.store_id = st.store_id
+    WHERE li.product_id IN (SELECT product_id FROM products)),
+n AS (SELECT state, count(DISTINCT sale_id) AS n FROM b GROUP BY state),
+ic AS (SELECT state, product_id, count(*) AS c FROM b GROUP BY ALL),
+pc AS (
+    SELECT x.state, x.product_id AS a, y.product_id AS b, count(*) AS sales
+    FROM b x JOIN b y ON x.sale_id = y.sale_id AND x.product_id < y.product_id GROUP BY ALL),
+fp AS (SELECT pc.*, n.n FROM pc JOIN n ON pc.state IS NOT DISTINCT FROM n.state WHERE pc.sales >= greatest(2, ceil(0.001 * n.n))),
+rr AS (SELECT state, a, b, sales, n FROM fp UNION ALL SELECT state, b, a, sales, n FROM fp)
+SELECT rr.state, rr.a AS antecedent, rr.b AS consequent, rr.sales, rr.sales / rr.n AS support, rr.sales / ia.c AS confidence,
+    (rr.sales / ia.c) / (ib.c / rr.n) AS lift
+FROM rr JOIN ic ia ON rr.state IS NOT DISTINCT FROM ia.state AND rr.a = ia.product_id
+JOIN ic ib ON rr.state IS NOT DISTINCT FROM ib.state AND rr.b = ib.product_id
+WHERE rr.sales / ia.c >= 0.1"""
