@@ -80,3 +80,29 @@ def test_segment_summary_adds_up(spark, sf0001):
     assert float(summary["spend"].sum()) == pytest.approx(float(per_customer["monetary"].sum()))
     counts = per_customer.groupby("segment").size()
     assert all(summary.loc[seg, "customers"] == n for seg, n in counts.items())
+
+
+def test_monthly_rfm_matches_a_direct_computation(spark, sf0001):
+    import pandas as pd
+
+    from tillroll.plans.analytics import _BASE
+    from tillroll.plans.customers import customer_segments_by_month
+
+    sales = duck(sf0001).execute(
+        _BASE + " SELECT customer_id, sale_date, amount FROM f WHERE customer_id IN (SELECT customer_id FROM customers)"
+    ).df()
+    sales["sale_date"] = pd.to_datetime(sales["sale_date"])
+    got = customer_segments_by_month(spark, sf0001).toPandas()
+    last = sales["sale_date"].max().to_period("M")
+    expected = []
+    for cid, rows in sales.groupby("customer_id"):
+        first = rows["sale_date"].min().to_period("M")
+        for month in pd.period_range(first, last, freq="M"):
+            upto = rows[rows["sale_date"] <= month.end_time]
+            recency = (month.end_time.normalize() - upto["sale_date"].max()).days
+            expected.append((str(month), cid, recency, len(upto), round(float(upto["amount"].sum()), 2)))
+    got_rows = sorted(
+        (r.month, r.customer_id, r.recency_days, r.frequency, round(float(r.monetary), 2)) for r in got.itertuples()
+    )
+    assert got_rows == sorted(expected)
+    assert got["r_score"].between(1, 5).all() and got["segment"].notna().all()
