@@ -117,3 +117,12 @@ def test_lines_written_per_file_in_order(spark, tmp_path):
 def test_appended_random_columns_layout(spark):
     df = spark.createDataFrame([(2, "x,y", 5, 700), (1, "a", 99, 1)], "line_id bigint, value string, random_1 bigint, random_2 bigint")
     assert [r.value for r in render_report(df, "appended").collect()] == ["a, 99, 1", "x,y, 5, 700"]
+
+
+def test_loaded_rows_and_quarantine_are_written(spark, lines, tmp_path):
+    from tillroll.sources.exports import write_loaded
+
+    ok, bad = load_export(lines, "products")
+    write_loaded(ok, bad, str(tmp_path / "products"), str(tmp_path / "rejected"))
+    assert spark.read.parquet(str(tmp_path / "products")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == 5

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import ntz_literal, parse_mdy, sale_timestamp, text_month_key, time_of_day_seconds
 from tillroll.functions.text import trim_pad
-from tillroll.operators.keys import keep_last_by_key, latest_products, latest_receipts, latest_stores, receipt_tie_break
+from tillroll.operators.keys import earliest_receipts, latest_products, latest_receipts, latest_stores
 from tillroll.operators.joins import counted_amount
 from tillroll.operators.rankings import ranked_list, top_n_per_group
 from tillroll.session import ensure_checkpoint_dir
@@ -252,7 +252,7 @@ class _FirstCopySink:
             return
         batch = batch.persist()
         try:
-            first = keep_last_by_key(batch, "sale_id", [F.asc_nulls_last("received_at"), *receipt_tie_break()])
+            first = earliest_receipts(batch)
             # Keys of this batch already passed on: the earlier output is scanned (one
             # column) against the batch's keys, which the trigger size bounds, so the
             # output is never shuffled.
