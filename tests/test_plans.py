@@ -62,3 +62,11 @@ def test_revenue_sums_per_sale_before_shuffling_lines(spark, sf0001):
 
 def test_sale_dates_parse_without_python(spark, sf0001):
     assert "Generate" not in plan_text(daily.calendar_sale_counts(spark, sf0001))
+
+
+def test_strict_jobs_keep_their_orphan_checks(spark, sf0001):
+    strict = plan_text(revenue.monthly_top_stores(spark, sf0001))
+    # One check per reference: the line's product, the line's sale, the sale's store.
+    assert strict.count("raise_error") >= 3
+    assert "orphan reference" in strict
+    assert "raise_error" not in plan_text(revenue.monthly_top_stores_matched(spark, sf0001))
