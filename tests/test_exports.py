@@ -126,3 +126,22 @@ def test_loaded_rows_and_quarantine_are_written(spark, lines, tmp_path):
     write_loaded(ok, bad, str(tmp_path / "products"), str(tmp_path / "rejected"))
     assert spark.read.parquet(str(tmp_path / "products")).count() == 4
     assert spark.read.parquet(str(tmp_path / "rejected")).count() == 5
+
+
+def test_count_product_and_revenue_layouts(spark):
+    import datetime as dt
+
+    daily = spark.createDataFrame([("2/1/17", 3), ("02/01/17", 1)], "date_text string, sale_count bigint")
+    assert [r.value for r in render_report(daily, "daily_count").collect()] == ["02/01/17\t1", "2/1/17\t3"]
+    cal = spark.createDataFrame([(dt.date(2017, 2, 1), 4), (dt.date(2016, 12, 31), 1)], "sale_date date, sale_count bigint")
+    assert [r.value for r in render_report(cal, "calendar_count").collect()] == [
+        "Date: 2016-12-31, Total Sales: 1",
+        "Date: 2017-02-01, Total Sales: 4",
+    ]
+    products = spark.createDataFrame(
+        [(1, "Hammer", Decimal("10.00")), (5, "Compressor", Decimal("100.00"))], "product_id bigint, description string, price decimal(12,2)"
+    )
+    assert [r.value for r in render_report(products, "products").collect()] == ["5,Compressor,100.00", "1,Hammer,10.00"]
+    assert [r.value for r in render_report(products, "products_spaced").collect()][0] == "5, Compressor, 100.00"
+    rev = spark.createDataFrame([("Texas", 10, Decimal("171.00")), ("Texas", 2, Decimal("51.00"))], "state string, store_id bigint, revenue decimal(38,2)")
+    assert [r.value for r in render_report(rev, "revenue").collect()] == ["Texas, 2, 51.00", "Texas, 10, 171.00"]
