@@ -1,11 +1,11 @@
 """Connected components of an undirected graph given as an edge table.
 
-Label propagation with DataFrames: every node starts labelled with its own
-id and repeatedly takes the smallest label among itself and its neighbours;
-when no label changes, nodes sharing a label form a component labelled by its
-smallest id. Each round is a join and an aggregation on the node key, and is
-checkpointed so the lineage stays one round long. The number of rounds is at
-most the graph's diameter plus one.
+Two steps alternate until no edge changes. The first links every larger
+neighbour of a node to the node's smallest neighbour, the second does so for the
+smaller neighbours. Paths halve, so even a long chain needs few rounds, and in
+the end every node hangs on the smallest id of its component. Each step is an
+aggregation and a join on the node key, and is checkpointed so the lineage stays
+one step long; a join with a checkpointed table can split a node of many edges.
 """
 
 from __future__ import annotations
@@ -16,22 +16,30 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
-    """``node, component, size`` for every node on at least one edge."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = best.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = best
-        if done:
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node on at least one edge; the component is its smallest node."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low")).where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    given = given.distinct().checkpoint()
+    links, before = given.where("high > low"), None
+    while True:
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        smallest = both.groupBy("high").agg(F.min("low").alias("first")).select(F.col("high").alias("node"), F.least("high", "first").alias("first")).checkpoint()
+        larger = links.join(smallest, F.col("low") == F.col("node")).select("high", F.col("first").alias("low")).distinct().checkpoint()
+        smallest = larger.groupBy("high").agg(F.min("low").alias("first")).withColumnRenamed("high", "node").checkpoint()
+        smaller = larger.join(smallest, F.col("high") == F.col("node")).where(F.col("low") > F.col("first")).select(F.col("low").alias("high"), F.col("first").alias("low"))
+        links = smaller.unionByName(smallest.select(F.col("node").alias("high"), F.col("first").alias("low"))).distinct().checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("bigint").alias("size"))
+        before = state
+    roots = given.select(F.col("low").alias("node")).unionByName(given.select(F.col("high").alias("node"))).distinct()
+    hanging = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return roots.join(hanging, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component, size`` for every node on at least one edge."""
+    labels = component_labels(edges, src, dst).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
