@@ -8,8 +8,8 @@ the fragments are summed:
    with a partner at threshold t shares at least a part t of its n-grams, so most
    documents are done here. Fragments hold hashes and counts, never texts.
 2. The others, one for each distinct set, fall into families: two sets over the
-   threshold share one of their first n-grams in an order that puts common ones
-   last. Families are the connected components of such sharing.
+   threshold share several of their rarest n-grams. Such overlaps are counted per
+   fragment and summed per pair; families are the connected components.
 3. Within a family, overlaps of all pairs are counted per fragment as a matrix
    product and summed. A large family is cut into blocks and each pair of blocks
    is a task of its own; only one row per member leaves it, not one per pair.
@@ -38,9 +38,7 @@ SETS = "doc_id bigint, n int, class bigint, grams binary"
 PIECES = "chunk bigint, fragment int, heads binary, codes binary, owners binary"
 #: N-grams that a task gathers before it passes them on, and that a fragment holds.
 CHUNK, FRAGMENT = 1 << 20, 1 << 21
-#: Bits of the table of common n-grams that all tasks get, whatever the input: 1 MB.
-COMMON_BITS = 1 << 23
-#: An n-gram is common from so many sets on.
+#: Sets that share an n-gram are paired up to this number, and tied to one of them beyond.
 COMMON = 32
 #: Members of a family that one task compares with as many others, and n-grams it compares at once.
 MEMBERS, COLUMNS = 768, 2048
@@ -120,22 +118,30 @@ def _cut(bits: int):
     return run
 
 
-def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Per chunk, how many n-grams of each set are in another set too, in this fragment; and the common n-grams."""
+def _frequencies(group: pd.DataFrame) -> tuple[list[int], np.ndarray]:
+    """N-grams per chunk of a fragment, and for each n-gram how many sets have it."""
     sizes = [int.from_bytes(c[:4], "little") for c in group.codes]
-    codes = np.concatenate([np.cumsum(_widened(c[8:], n, np.uint32), dtype=np.uint32) for c, n in zip(group.codes, sizes, strict=True)])
+    codes = np.concatenate([_codes(c) for c in group.codes])
     order = np.argsort(codes, kind="stable")
     ordered = codes[order]
-    edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(codes) else np.zeros(1, np.int64)
-    runs = np.diff(edges)
-    shared = np.zeros(len(codes), bool)
-    shared[order] = np.repeat(runs > 1, runs)
-    common = ordered[edges[:-1][runs >= COMMON]]
+    runs = np.diff(np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))) if len(codes) else np.zeros(0, np.int64)
+    counts = np.zeros(len(codes), np.int64)
+    counts[order] = np.repeat(runs, runs)
+    return sizes, counts
+
+
+def _codes(blob: bytes) -> np.ndarray:
+    return np.cumsum(_widened(blob[8:], int.from_bytes(blob[:4], "little"), np.uint32), dtype=np.uint32)
+
+
+def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
+    """Per chunk, how many n-grams of each set are in another set too, in this fragment."""
+    sizes, counts = _frequencies(group)
     out, at = [], 0
     for row, n in zip(group.itertuples(), sizes, strict=True):
         members = int.from_bytes(row.codes[4:8], "little")
-        counts = np.bincount(_widened(row.owners, n, np.uint32)[shared[at : at + n]], minlength=members).astype(np.int32)
-        out.append((row.chunk, row.fragment, row.heads, _squeezed(counts), common.tobytes() if not out else None))
+        shared = np.bincount(_widened(row.owners, n, np.uint32)[counts[at : at + n] > 1], minlength=members).astype(np.int32)
+        out.append((row.chunk, row.fragment, row.heads, _squeezed(shared), None))
         at += n
     return pd.DataFrame(out, columns=["chunk", "fragment", "heads", "codes", "owners"])
 
@@ -145,43 +151,58 @@ def _sum_fragments(group: pd.DataFrame) -> pd.DataFrame:
     return heads.assign(shared=sum(_widened(c, len(heads), np.int32) for c in group.codes))
 
 
-def shared_counts(sets: DataFrame, bits: int) -> DataFrame:
-    """One row per chunk and fragment of the sets, with partial counts (columns of ``PIECES``)."""
-    return sets.mapInArrow(_cut(bits), PIECES).groupBy("fragment").applyInPandas(_count_shared, PIECES)
+def _add_frequencies(group: pd.DataFrame) -> pd.DataFrame:
+    """The pieces of a fragment with the frequency of each n-gram, up to 65,535."""
+    sizes, counts = _frequencies(group)
+    parts = np.split(np.minimum(counts, 65535).astype(np.uint16), np.cumsum(sizes)[:-1])
+    return group.assign(counts=[_squeezed(x) for x in parts])
 
 
-def _place(codes: np.ndarray, fragment: np.ndarray | int) -> np.ndarray:
-    """Bit of the table of common n-grams."""
-    return (mixed(codes.astype(np.uint64) << np.uint64(20) | np.asarray(fragment).astype(np.uint64)) % np.uint64(COMMON_BITS)).astype(np.int64)
+def _first_grams(percent: int):
+    """The n-grams of each set that a partner shares in part: enough of them, the rarest first.
 
+    Of two sets over the threshold, the first ``n - percent% of n + e`` n-grams of
+    each have ``e`` in common; ``e`` is an eighth of the smaller set.
+    """
 
-def _fold_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marks = np.zeros(COMMON_BITS, bool)
-    for batch in batches:
-        for fragment, codes in zip(batch["fragment"].to_pylist(), batch["owners"].to_pylist(), strict=True):
-            marks[_place(np.frombuffer(codes, np.uint32), fragment)] = True
-    if marks.any():
-        yield pa.record_batch([pa.array([_squeezed(np.packbits(marks))])], ["marks"])
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        heads = pa.deserialize_pandas(next(h for h in group.heads if h is not None))
+        sizes = [int.from_bytes(c[:4], "little") for c in group.codes]
+        grams = np.concatenate([_codes(c).astype(np.int64) | int(f) << 32 for c, f in zip(group.codes, group.fragment, strict=True)])
+        owners = np.concatenate([_widened(o, n, np.uint32) for o, n in zip(group.owners, sizes, strict=True)])
+        counts = np.concatenate([_widened(c, n, np.uint16) for c, n in zip(group.counts, sizes, strict=True)])
+        order = np.lexsort((grams, counts, owners))
+        n = heads.n.to_numpy(np.int64)
+        place = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
+        shared = np.bincount(owners[counts > 1], minlength=len(n))
+        enough = n // 8 + 1
+        length = np.where(shared * 100 >= n * percent, n - -(-percent * n // 100) + enough, 0)
+        chosen = order[place < np.repeat(length, n)]
+        return pd.DataFrame({"class": heads["class"].to_numpy()[owners[chosen]], "enough": enough[owners[chosen]], "gram": grams[chosen]})
 
+    return run
 
-def _first_grams(marks: np.ndarray, bits: int, percent: int):
-    """The n-grams of a set of which a partner must have one: enough of them, the uncommon ones first."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.unpackbits(marks).astype(bool)
-        for batch in batches:
-            keys, first = [], []
-            for key, n, blob in zip(*[batch[c].to_pylist() for c in ("class", "n", "grams")], strict=True):
-                grams = np.frombuffer(blob, np.uint64)
-                fragment = grams >> np.uint64(64 - bits) if bits else np.zeros(n, np.uint64)
-                late = common[_place((grams >> np.uint64(32 - bits)).astype(np.uint32), fragment)]
-                own = grams[np.argsort(late, kind="stable")][: n - -(-percent * n // 100) + 1]
-                keys.append(np.full(len(own), key, np.int64))
-                first.append(own.view(np.int64))
-            if keys:
-                yield pa.record_batch([np.concatenate(keys), np.concatenate(first)], ["class", "gram"])
+def _partial_overlaps(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets that meet in this fragment, with the n-grams they share here.
 
-    return run
+    The many sets that share a common n-gram are tied to the first of them instead.
+    """
+    group = group.sort_values(["gram", "class"], ignore_index=True)
+    gram, key, enough = group.gram.to_numpy(), group["class"].to_numpy(), group.enough.to_numpy()
+    edges = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1], [True]]))
+    runs = np.diff(edges)
+    size, first = np.repeat(runs, runs), np.repeat(edges[:-1], runs)
+    common = np.flatnonzero((size > COMMON) & (first != np.arange(len(gram))))
+    low, high, need = [key[first[common]]], [key[common]], [np.zeros(len(common), np.int64)]
+    rare = np.flatnonzero((size > 1) & (size <= COMMON))
+    for step in range(1, COMMON):
+        rare = rare[rare + step < first[rare] + size[rare]]
+        low.append(key[rare])
+        high.append(key[rare + step])
+        need.append(np.minimum(enough[rare], enough[rare + step]))
+    pairs = pd.DataFrame({"low": np.concatenate(low), "high": np.concatenate(high), "need": np.concatenate(need)})
+    return pairs.groupby(["low", "high"], as_index=False).agg(need=("need", "min"), overlap=("need", "size"))
 
 
 def _compare(percent: int):
@@ -229,7 +250,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 4, percent: int = 85
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // 6 // FRAGMENT).bit_length())
-    pieces = shared_counts(texts.mapInArrow(gram_sets(width), SETS), bits)
+    pieces = texts.mapInArrow(gram_sets(width), SETS).mapInArrow(_cut(bits), PIECES).groupBy("fragment").applyInPandas(_count_shared, PIECES)
     rows = pieces.groupBy("chunk").applyInPandas(_sum_fragments, "doc_id bigint, n int, class bigint, shared int").checkpoint()
 
     partnered = rows.where((F.col("n") > 0) & (F.col("shared") * 100 >= F.col("n") * percent))
@@ -240,19 +261,14 @@ def near_duplicate_components(docs: DataFrame, width: int = 4, percent: int = 85
 
     # Copies are one set now, so the same test leaves only sets with a different partner.
     bits = max(0, ((sets.agg(F.sum("n")).first()[0] or 0) // FRAGMENT).bit_length())
-    pieces = shared_counts(sets.drop("copies"), bits).checkpoint()
-    counted = pieces.groupBy("chunk").applyInPandas(_sum_fragments, "doc_id bigint, n int, class bigint, shared int")
-    left = counted.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("class").alias("key"))
-    sets = sets.join(left, F.col("class") == F.col("key"), "left_semi").checkpoint()
-    marks = np.zeros(COMMON_BITS // 8, np.uint8)
-    for found in pieces.where("length(owners) > 0").select("fragment", "owners").coalesce(8).mapInArrow(_fold_common, "marks binary").toLocalIterator():
-        marks |= _widened(bytes(found.marks), len(marks), np.uint8)
-
-    firsts = sets.select("class", "n", "grams").mapInArrow(_first_grams(marks, bits, percent), "class bigint, gram bigint").checkpoint()
-    hubs = firsts.groupBy("gram").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1").select(F.col("gram").alias("met"), "hub").checkpoint()
-    families = component_labels(firsts.join(hubs, F.col("gram") == F.col("met")).select("class", "hub").distinct(), "class", "hub").checkpoint()
+    rated = sets.drop("copies").mapInArrow(_cut(bits), PIECES).groupBy("fragment").applyInPandas(_add_frequencies, f"{PIECES}, counts binary")
+    firsts = rated.groupBy("chunk").applyInPandas(_first_grams(percent), "class bigint, enough bigint, gram bigint")
+    part = F.pmod(F.xxhash64("gram"), F.lit(8 << bits))
+    partial = firsts.groupBy(part).applyInPandas(_partial_overlaps, "low bigint, high bigint, need bigint, overlap bigint")
+    met = partial.groupBy("low", "high").agg(F.min("need").alias("need"), F.sum("overlap").alias("overlap")).where("overlap >= need")
+    families = component_labels(met, "low", "high").checkpoint()
     cuts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(MEMBERS)).cast("int").alias("parts")).withColumnRenamed("component", "family").checkpoint()
-    placed = families.join(cuts, F.col("component") == F.col("family")).where("component != node or parts > 0").select("node", "family", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("side"))
+    placed = families.join(cuts, F.col("component") == F.col("family")).select("node", "family", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("side"))
     members = sets.join(placed, F.col("class") == F.col("node")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     compared = members.select("family", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side", "class", "n", "grams", "copies")
     linked = compared.groupBy("family", "a", "b").applyInPandas(_compare(percent), "class bigint, label bigint, links bigint").checkpoint()

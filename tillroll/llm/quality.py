@@ -60,7 +60,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"quality": batch["quality"][rows], "ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary())})
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8192, width: int = 8, epochs: int = 4, rate: float = 4.0, seed: int = 7) -> tuple[np.ndarray, float]:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4096, width: int = 8, epochs: int = 4, rate: float = 4.0, seed: int = 7) -> tuple[np.ndarray, float]:
     """Each bucket's part in the score, and the bias, learned from ``doc_id, quality``.
 
     Of an id labelled more than once the lower quality counts; null labels and ids are left out.
@@ -68,7 +68,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8192, width: int = 8
     known = labels.select("doc_id", F.col("quality").cast("int")).dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     counted = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(_counted, "quality int, ids binary, shares binary")
-    rows = [(r.quality, np.frombuffer(r.ids, np.uint16), np.frombuffer(r.shares, np.float32)) for r in counted.toLocalIterator()]
+    columns = counted.toArrow().columns
+    rows = [(q.as_py(), np.frombuffer(i.as_buffer(), np.uint16), np.frombuffer(w.as_buffer(), np.float32)) for q, i, w in zip(*columns, strict=True)]
     rows.sort(key=lambda r: (len(r[1]), r[1].tobytes()))
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / width, 1 / width, (BUCKETS, width)).astype(np.float32)
