@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import packed, table
-from tillroll.llm.words import LOWER, Rolling, blocks, mixed, words_of
+from tillroll.llm.words import LOWER, Rolling, blocks, mixed, squeezed, widened, words_of
 from tillroll.operators.graphs import component_labels
 from tillroll.session import ensure_checkpoint_dir
 
@@ -71,17 +71,6 @@ def gram_sets(width: int):
     return run
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """Sorted or small integers, compressed by byte plane."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), "zstd", asbytes=True)
-
-
-def _widened(packed_values: bytes, n: int, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(packed_values, n * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
-
-
 def _cut(bits: int):
     """Cut chunks of sets into fragments of the order: per fragment, the next 32 bits of each hash and the set it is from."""
 
@@ -97,7 +86,7 @@ def _cut(bits: int):
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             heads = pa.serialize_pandas(pd.DataFrame(ids, columns=["doc_id", "n", "class"]).astype({"doc_id": "Int64"})).to_pybytes() if k == 0 else None
             steps = np.diff(codes[a:b], prepend=np.uint32(0))
-            rows.append((chunk, k, heads, int(b - a).to_bytes(4, "little") + len(grams).to_bytes(4, "little") + _squeezed(steps), _squeezed(owners[a:b])))
+            rows.append((chunk, k, heads, int(b - a).to_bytes(4, "little") + len(grams).to_bytes(4, "little") + squeezed(steps), squeezed(owners[a:b])))
         names = ["chunk", "fragment", "heads", "codes", "owners"]
         kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
@@ -131,7 +120,7 @@ def _frequencies(group: pd.DataFrame) -> tuple[list[int], np.ndarray]:
 
 
 def _codes(blob: bytes) -> np.ndarray:
-    return np.cumsum(_widened(blob[8:], int.from_bytes(blob[:4], "little"), np.uint32), dtype=np.uint32)
+    return np.cumsum(widened(blob[8:], int.from_bytes(blob[:4], "little"), np.uint32), dtype=np.uint32)
 
 
 def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
@@ -140,22 +129,22 @@ def _count_shared(group: pd.DataFrame) -> pd.DataFrame:
     out, at = [], 0
     for row, n in zip(group.itertuples(), sizes, strict=True):
         members = int.from_bytes(row.codes[4:8], "little")
-        shared = np.bincount(_widened(row.owners, n, np.uint32)[counts[at : at + n] > 1], minlength=members).astype(np.int32)
-        out.append((row.chunk, row.fragment, row.heads, _squeezed(shared), None))
+        shared = np.bincount(widened(row.owners, n, np.uint32)[counts[at : at + n] > 1], minlength=members).astype(np.int32)
+        out.append((row.chunk, row.fragment, row.heads, squeezed(shared), None))
         at += n
     return pd.DataFrame(out, columns=["chunk", "fragment", "heads", "codes", "owners"])
 
 
 def _sum_fragments(group: pd.DataFrame) -> pd.DataFrame:
     heads = pa.deserialize_pandas(next(h for h in group.heads if h is not None))
-    return heads.assign(shared=sum(_widened(c, len(heads), np.int32) for c in group.codes))
+    return heads.assign(shared=sum(widened(c, len(heads), np.int32) for c in group.codes))
 
 
 def _add_frequencies(group: pd.DataFrame) -> pd.DataFrame:
     """The pieces of a fragment with the frequency of each n-gram, up to 65,535."""
     sizes, counts = _frequencies(group)
     parts = np.split(np.minimum(counts, 65535).astype(np.uint16), np.cumsum(sizes)[:-1])
-    return group.assign(counts=[_squeezed(x) for x in parts])
+    return group.assign(counts=[squeezed(x) for x in parts])
 
 
 def _first_grams(percent: int):
@@ -169,8 +158,8 @@ def _first_grams(percent: int):
         heads = pa.deserialize_pandas(next(h for h in group.heads if h is not None))
         sizes = [int.from_bytes(c[:4], "little") for c in group.codes]
         grams = np.concatenate([_codes(c).astype(np.int64) | int(f) << 32 for c, f in zip(group.codes, group.fragment, strict=True)])
-        owners = np.concatenate([_widened(o, n, np.uint32) for o, n in zip(group.owners, sizes, strict=True)])
-        counts = np.concatenate([_widened(c, n, np.uint16) for c, n in zip(group.counts, sizes, strict=True)])
+        owners = np.concatenate([widened(o, n, np.uint32) for o, n in zip(group.owners, sizes, strict=True)])
+        counts = np.concatenate([widened(c, n, np.uint16) for c, n in zip(group.counts, sizes, strict=True)])
         order = np.lexsort((grams, counts, owners))
         n = heads.n.to_numpy(np.int64)
         place = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)

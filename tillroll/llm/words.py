@@ -82,3 +82,14 @@ def words_of(data: np.ndarray, begins: np.ndarray, space: np.ndarray = SPACE) ->
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     return starts, ends, np.searchsorted(starts, begins)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Sorted or small integers, compressed by byte plane."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), "zstd", asbytes=True)
+
+
+def widened(packed_values: bytes, n: int, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed_values, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
