@@ -3,8 +3,10 @@
 Emails, IP addresses, payment cards and phone numbers are found by pattern. Words
 can disclose them too: a name that stands in nearly every text with one address.
 How much a word tells about an entity is their pointwise mutual information over
-the corpus, as a part of the information in the entity itself; a word that reaches
-``disclosure`` in at least ``support`` different texts is marked beside the entity.
+the corpus, as a part of the information in the entity itself. That part reaches
+``disclosure`` when the word is used in at most ``together * (documents / texts) **
+(1 - disclosure)`` documents, where ``texts`` hold the entity and ``together`` hold
+both. Such a word, met in at least ``support`` different texts, is marked beside the entity.
 
 Only DataFrame functions are used. Spans are worked out once per distinct text. A
 null text is empty. Copies of a text add to how often a word is used but not to how
@@ -71,12 +73,15 @@ def telling_terms(docs: DataFrame, texts: DataFrame, spans: DataFrame, disclosur
     near = spans.select("key", "kind", "value").distinct().join(entities, ["kind", "value"]).select("key", F.xxhash64("kind", "value").alias("entity"), "texts").checkpoint()
     concerned = texts.join(near.select("key").distinct(), "key").checkpoint()
     pairs = concerned.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).where("length(term) > 2").join(near, "key")
-    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.first("texts").alias("texts")).where(F.col("together") >= support).checkpoint()
+    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.first("texts").alias("texts")).where(F.col("together") >= support)
+    # The most documents that may use a telling word. Words that exceed it among the suspects alone need no count over all.
+    most = F.col("together") * F.pow(F.lit(float(everything)) / F.col("texts"), F.lit(1 - disclosure))
+    here = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("here"))
+    met = met.withColumn("most", most).join(here, "term").where("here <= most").checkpoint()
     wanted = met.select(F.col("term").alias("wanted")).distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     used = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(wanted, F.col("term") == F.col("wanted")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    mutual = F.log2(F.lit(float(everything)) * F.col("together") / (F.col("uses") * F.col("texts")))
-    telling = met.join(used, "term").where(mutual >= disclosure * F.log2(F.lit(float(everything)) / F.col("texts"))).select("entity", "term")
+    telling = met.join(used, "term").where("uses <= most").select("entity", "term")
     marked = near.join(telling, "entity").select("key", "term").distinct()
     words = concerned.select("key", F.posexplode(_terms(F.col("text"))).alias("at", "term"))
     end = F.sum(F.length("term") + 1).over(Window.partitionBy("key").orderBy("at")) - 1
