@@ -53,12 +53,14 @@ def _unpack(data: bytes) -> dict[str, np.ndarray]:
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of documents: ids, lengths, sorted distinct words with their learned uses, and tokens as places in them."""
+    """Chunks of documents: ids, lengths, distinct words with their learned uses, and tokens as places in them."""
     chunk, held = TaskContext.get().partitionId() << 32, []
 
     def done() -> pa.RecordBatch:
         ids, empty, learn, lengths, tokens = (np.concatenate(x) for x in zip(*held, strict=True))
-        words, places = np.unique(np.concatenate([[START], tokens]), return_inverse=True)
+        words, places, counts = np.unique(np.concatenate([[START], tokens]), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
+        words, places = words[order], np.argsort(order)[places]
         learned = np.bincount(places[1:][np.repeat(learn, lengths)], minlength=len(words)).astype(np.uint32)
         # The start is a context only; it is as frequent as there are learned texts.
         learned[places[0]] = learn.sum()
@@ -91,8 +93,10 @@ def _ask_words(parts: int):
         for batch in batches:
             for chunk, blob in zip(batch["chunk"].to_pylist(), batch["words"].to_pylist(), strict=True):
                 own = _unpack(blob)
-                edges = np.searchsorted(own["words"], np.array([(k << 64) // parts for k in range(1, parts)], np.uint64))
-                pieces = [_pack(words=w, learned=c) for w, c in zip(np.split(own["words"], edges), np.split(own["learned"], edges), strict=True)]
+                order = np.argsort(own["words"])
+                words, learned = own["words"][order], own["learned"][order]
+                edges = np.searchsorted(words, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64))
+                pieces = [_pack(words=np.diff(w, prepend=np.uint64(0)), learned=c) for w, c in zip(np.split(words, edges), np.split(learned, edges), strict=True)]
                 yield pa.record_batch([pa.array([chunk] * parts), pa.array(range(parts)), pa.array(pieces)], ["chunk", "part", "words"])
 
     return run
@@ -101,7 +105,7 @@ def _ask_words(parts: int):
 def _count_words(group: pd.DataFrame) -> pd.DataFrame:
     """Answer each chunk with the learned uses of its words; the first row also has the part's totals."""
     asked = [_unpack(x) for x in group.words]
-    words, places = np.unique(np.concatenate([x["words"] for x in asked]), return_inverse=True)
+    words, places = np.unique(np.concatenate([np.cumsum(x["words"], dtype=np.uint64) for x in asked]), return_inverse=True)
     uses = np.bincount(places, np.concatenate([x["learned"] for x in asked]), len(words)).astype(np.uint64)
     real = uses[words != START]
     answers = np.split(uses[places], np.cumsum([len(x["words"]) for x in asked])[:-1])
@@ -111,20 +115,21 @@ def _count_words(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pairs(parts: int, total: float, split: int):
-    """A chunk's plain scores (part -1), and its distinct pairs by part of the context table."""
+    """A chunk's plain scores (its head), and its distinct pairs by part of the context table."""
 
     def run(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row, answers = chunk.iloc[0], answers.sort_values("part")
         docs, words, place = _unpack(row.docs), _unpack(row.words)["words"], _unpack(row.tokens)["tokens"].astype(np.int64)
-        uses = np.concatenate([_unpack(x)["uses"] for x in answers.uses])
+        uses = np.zeros(len(words), np.uint64)
+        uses[np.argsort(words)] = np.concatenate([_unpack(x)["uses"] for x in answers.uses])
         lengths = docs["lengths"].astype(np.int64)
         owner, first = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
         base = np.bincount(owner, np.log10((uses[place] + 1) / total), len(lengths))
         known = np.bincount(owner, uses[place] > 0, len(lengths)).astype(np.int64)
-        out = [(row.chunk, -1, _pack(**docs, base=base, known=known))]
+        out = [(row.chunk, int(row.chunk) % parts, True, _pack(**docs, base=base, known=known))]
 
         before = np.concatenate([[0], place[:-1]])
-        before[first] = np.searchsorted(words, START)
+        before[first] = np.flatnonzero(words == START)[0]
         met, times = np.unique((before * len(words) + place) * len(lengths) + owner, return_counts=True)
         pair, owner = np.divmod(met, len(lengths))
         edges = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]])) if len(pair) else np.zeros(0, np.int64)
@@ -139,11 +144,11 @@ def _pairs(parts: int, total: float, split: int):
         for k, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             own, their = order[x:y], places[after[x] : after[y]]
             if len(own):
-                out.append((row.chunk, k, _pack(
-                    contexts=np.diff(words[a[own]], prepend=np.uint64(0)), words=words[b[own]] & np.uint64((1 << 40) - 1), context_uses=uses[a[own]], word_uses=uses[b[own]],
+                out.append((row.chunk, k, False, _pack(
+                    contexts=np.diff(words[a[own]], prepend=np.uint64(0)), words=words[b[own]] & np.uint64((1 << 40) - 1), context_uses=np.diff(uses[a[own]], prepend=np.uint64(0)), word_uses=uses[b[own]],
                     learned=learned[own].astype(np.uint32), documents=documents[own].astype(np.uint32), owners=owner[their].astype(np.uint32), times=times[their].astype(np.uint32), size=np.array([len(lengths)]),
                 )))
-        return pd.DataFrame(out, columns=["chunk", "part", "data"])
+        return pd.DataFrame(out, columns=["chunk", "part", "head", "data"])
 
     return run
 
@@ -161,14 +166,25 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
     return factors
 
 
+def _fixed(sums: np.ndarray) -> bytes:
+    """Sums to seven decimals, which take half the room."""
+    return _pack(sums=np.round(sums * 1e7).astype(np.int64))
+
+
 def _score_pairs(total: float, split: int):
     """Sums per document of a chunk; for contexts spread over parts, what is needed to add the rest."""
 
+    columns = ["chunk", "context", "sums", "seen", "below", "head"]
+
     def run(group: pd.DataFrame) -> pd.DataFrame:
+        heads, group = group[group["head"]], group[~group["head"]]
+        out = [(chunk, None, None, None, None, data) for chunk, data in zip(heads.chunk, heads.data, strict=True)]
+        if group.empty:
+            return pd.DataFrame(out, columns=columns).astype({"chunk": "Int64", "context": "Int64"})
         sent = [_unpack(x) for x in group.data]
         join = lambda name: np.concatenate([x[name] for x in sent])
         context = np.concatenate([np.cumsum(x["contexts"], dtype=np.uint64) for x in sent])
-        word, context_uses, lower = join("words"), join("context_uses").astype(float), (join("word_uses") + 1) / total
+        word, context_uses, lower = join("words"), np.concatenate([np.cumsum(x["context_uses"], dtype=np.uint64) for x in sent]).astype(float), (join("word_uses") + 1) / total
         order = np.lexsort((word, context))
         new_context = np.concatenate([[True], context[order][1:] != context[order][:-1]])
         new_pair = new_context | np.concatenate([[True], word[order][1:] != word[order][:-1]])
@@ -185,24 +201,25 @@ def _score_pairs(total: float, split: int):
         score, open_pair, context_of = np.zeros(len(order)), np.zeros(len(order), bool), np.zeros(len(order), np.int64)
         score[order], open_pair[order], context_of[order] = np.log10(chance)[pair], ((count == 0) & spread[of])[pair], of[pair]
         names = context[order][at][starts].view(np.int64)
-        out, begin = [(None, int(names[k]), None, seen[k], below[k]) for k in np.flatnonzero(spread)], 0
+        out += [(None, int(names[k]), None, seen[k], below[k], None) for k in np.flatnonzero(spread)]
+        begin = 0
         for chunk, x in zip(group.chunk, sent, strict=True):
             own = slice(begin, begin + len(x["words"]))
             begin, size = own.stop, int(x["size"][0])
             documents, times = x["documents"].astype(np.int64), x["times"].astype(float)
-            out.append((chunk, None, _pack(sums=np.bincount(x["owners"], times * np.repeat(score[own], documents), size)), None, None))
+            out.append((chunk, None, _fixed(np.bincount(x["owners"], times * np.repeat(score[own], documents), size)), None, None, None))
             waiting, their = np.repeat(open_pair[own], documents), np.repeat(context_of[own], documents)
             for k in np.unique(their[waiting]):
                 mine = waiting & (their == k)
-                out.append((chunk, int(names[k]), _pack(sums=np.bincount(x["owners"][mine], times[mine], size)), None, None))
-        return pd.DataFrame(out, columns=["chunk", "context", "sums", "seen", "below"]).astype({"chunk": "Int64", "context": "Int64"})
+                out.append((chunk, int(names[k]), _fixed(np.bincount(x["owners"][mine], times[mine], size)), None, None, None))
+        return pd.DataFrame(out, columns=columns).astype({"chunk": "Int64", "context": "Int64"})
 
     return run
 
 
 def _finish(group: pd.DataFrame) -> pd.DataFrame:
     docs = _unpack(group.data[group.data.notna()].iloc[0])
-    score = sum(_unpack(s)["sums"] * f for s, f in zip(group.sums, group.factor, strict=True) if s is not None)
+    score = sum(_unpack(s)["sums"] / 1e7 * f for s, f in zip(group.sums, group.factor, strict=True) if s is not None)
     ids = pd.Series(docs["ids"], dtype="Int64").mask(docs["empty"].astype(bool))
     return pd.DataFrame({"doc_id": ids, "held_out": ~docs["learn"].astype(bool), "n_tokens": docs["lengths"].astype(np.int64), "n_known": docs["known"], "base_score": docs["base"], "score": score})
 
@@ -222,11 +239,11 @@ def score_texts(docs: DataFrame, learn: str = "learn", split: int = SPLIT) -> Da
     answers = asked.groupBy("part").applyInPandas(_count_words, "chunk bigint, part bigint, uses binary, tokens bigint, distinct bigint").checkpoint()
     tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
     total = float(tokens + distinct + 1)
-    sent = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_pairs(parts, total, split), "chunk bigint, part bigint, data binary").checkpoint()
-    scored = sent.where("part >= 0").groupBy("part").applyInPandas(_score_pairs(total, split), "chunk bigint, context bigint, sums binary, seen double, below double").checkpoint()
+    sent = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_pairs(parts, total, split), "chunk bigint, part bigint, head boolean, data binary")
+    scored = sent.groupBy("part").applyInPandas(_score_pairs(total, split), "chunk bigint, context bigint, sums binary, seen double, below double, head binary").checkpoint()
     alpha = scored.where("chunk is null").groupBy(F.col("context").alias("of")).agg(F.log10((1 - F.sum("seen")) / (1 - F.sum("below"))).alias("alpha"))
-    sums = scored.where("chunk is not null").join(alpha, F.col("context") == F.col("of"), "left").select("chunk", F.lit(None).cast("binary").alias("data"), "sums", F.coalesce("alpha", F.lit(1.0)).alias("factor"))
-    heads = sent.where("part < 0").select("chunk", "data", F.lit(None).cast("binary").alias("sums"), F.lit(0.0).alias("factor"))
+    sums = scored.where("sums is not null").join(alpha, F.col("context") == F.col("of"), "left").select("chunk", F.lit(None).cast("binary").alias("data"), "sums", F.coalesce("alpha", F.lit(1.0)).alias("factor"))
+    heads = scored.where("head is not null").select("chunk", F.col("head").alias("data"), F.lit(None).cast("binary").alias("sums"), F.lit(0.0).alias("factor"))
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     found = heads.unionByName(sums).groupBy("chunk").applyInPandas(_finish, schema)
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
