@@ -34,6 +34,8 @@ from tillroll.session import ensure_checkpoint_dir
 START, END = np.uint64(1), np.uint64(2)
 #: Tokens of a chunk, text bytes per part of the tables, and uses of a word from which its pairs are spread.
 CHUNK, PART_BYTES, SPLIT = 1 << 21, 1 << 24, 1 << 20
+#: Bits by which contexts are told apart, and words after one context.
+CONTEXT, WORD = np.uint64((1 << 48) - 1), np.uint64((1 << 40) - 1)
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 
@@ -144,8 +146,10 @@ def _pairs(parts: int, total: float, split: int):
         for k, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             own, their = order[x:y], places[after[x] : after[y]]
             if len(own):
+                lexicon, word = np.unique(b[own], return_inverse=True)
                 out.append((row.chunk, k, False, _pack(
-                    contexts=np.diff(words[a[own]], prepend=np.uint64(0)), words=words[b[own]] & np.uint64((1 << 40) - 1), context_uses=np.diff(uses[a[own]], prepend=np.uint64(0)), word_uses=uses[b[own]],
+                    contexts=np.diff(words[a[own]], prepend=np.uint64(0)) & CONTEXT, context_uses=np.diff(uses[a[own]], prepend=np.uint64(0)),
+                    lexicon=words[lexicon] & WORD, lexicon_uses=uses[lexicon], words=word.astype(np.uint32),
                     learned=learned[own].astype(np.uint32), documents=documents[own].astype(np.uint32), owners=owner[their].astype(np.uint32), times=times[their].astype(np.uint32), size=np.array([len(lengths)]),
                 )))
         return pd.DataFrame(out, columns=["chunk", "part", "head", "data"])
@@ -183,8 +187,9 @@ def _score_pairs(total: float, split: int):
             return pd.DataFrame(out, columns=columns).astype({"chunk": "Int64", "context": "Int64"})
         sent = [_unpack(x) for x in group.data]
         join = lambda name: np.concatenate([x[name] for x in sent])
-        context = np.concatenate([np.cumsum(x["contexts"], dtype=np.uint64) for x in sent])
-        word, context_uses, lower = join("words"), np.concatenate([np.cumsum(x["context_uses"], dtype=np.uint64) for x in sent]).astype(float), (join("word_uses") + 1) / total
+        context = np.concatenate([np.cumsum(x["contexts"], dtype=np.uint64) & CONTEXT for x in sent])
+        word, word_uses = (np.concatenate([x[name][x["words"]] for x in sent]) for name in ("lexicon", "lexicon_uses"))
+        context_uses, lower = np.concatenate([np.cumsum(x["context_uses"], dtype=np.uint64) for x in sent]).astype(float), (word_uses + 1) / total
         order = np.lexsort((word, context))
         new_context = np.concatenate([[True], context[order][1:] != context[order][:-1]])
         new_pair = new_context | np.concatenate([[True], word[order][1:] != word[order][:-1]])
