@@ -74,8 +74,9 @@ def _meet(state: Column, b: Column) -> Column:
     loss = F.least(a["mass"], b["size"] - b["mass"])
     a_gains = _chance(b, "pair") * (gain + loss) < loss
     a_done = F.when(a_gains, a["size"] <= words).otherwise(words <= b["size"])
-    taken = (a_gains == a_done).cast("bigint")
-    over = F.greatest(F.lit(0.0), words - taken * F.when(a_done, a["size"]).otherwise(b["size"]))
+    size = F.when(a_done, a["size"]).otherwise(b["size"])
+    taken = ((a_gains == a_done) & (size > 0)).cast("bigint")
+    over = F.greatest(F.lit(0.0), words - taken * size)
     going_on = F.when(a_done, _with_mass(b, over)).otherwise(_with_mass(a, over))
     done = F.when(a_done, _settled(a, taken)).otherwise(_settled(b, taken))
     return F.struct(going_on.alias("open"), F.concat(state["done"], F.array(done)).alias("done"))
@@ -111,7 +112,7 @@ def document_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
         level = reduced.select("source", "source_size", "target", "items", F.col("state.open").alias("item"))
         most_items, step = -(-most_items // block), step + 1
     last = F.col("item")
-    up = (last["mass"] * 2 >= last["size"]).cast("bigint")
+    up = ((last["size"] > 0) & (last["mass"] * 2 >= last["size"])).cast("bigint")
     every = level.select("source", "source_size", "target", _settled(last, up).alias("done"))
     for part in settled:
         every = every.unionByName(part)
