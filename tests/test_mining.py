@@ -91,3 +91,10 @@ def test_components_of_made_up_chains(spark):
     edges = spark.createDataFrame([(5, 6), (6, 7), (7, 8), (1, 3), (10, 2)], "src long, dst long")
     got = {r.node: (r.component, r.size) for r in connected_components(edges).collect()}
     assert got == {5: (5, 4), 6: (5, 4), 7: (5, 4), 8: (5, 4), 1: (1, 2), 3: (1, 2), 2: (2, 2), 10: (2, 2)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(2000).selectExpr("(id * 7919) % 2003 AS src", "((id + 1) * 7919) % 2003 AS dst")
+    rows = connected_components(chain).collect()
+    assert len(rows) == 2001
+    assert {(r.component, r["size"]) for r in rows} == {(min(r.node for r in rows), 2001)}

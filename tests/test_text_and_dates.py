@@ -84,3 +84,11 @@ def test_inner_whitespace_runs_become_one_space(spark):
     assert one(spark, " \tAnna \t  Maria\tLee ", squeeze_inner_spaces) == "Anna Maria Lee"
     # Only spaces and tabs are trimmed at the ends; an inner line break is an inner run.
     assert one(spark, "Anna\n\nLee\r", squeeze_inner_spaces) == "Anna Lee\r"
+
+
+def test_prices_are_rounded_once(spark):
+    from tillroll.functions.text import to_money_strict
+
+    texts = ["1.00499999999999", "1.005", "-2.5", "1e3", "12,5", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] and str(r[0]) for r in df.select(to_money_strict("t")).collect()] == ["1.00", "1.01", "-2.50", None, None, None]

@@ -78,6 +78,5 @@ def to_money_strict(c: Column | str, precision: int = 12, scale: int = 2) -> Col
     thousands separators and other text make the value null.
     """
     c = col_of(c)
-    wide = c.try_cast("decimal(38,10)")
-    rounded = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    rounded = c.try_cast(f"decimal({precision},{scale})")
     return F.when(c.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$"), rounded)

@@ -21,9 +21,11 @@ from tillroll.session import ensure_checkpoint_dir
 
 def baskets_of(items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (sale_id, product_id) of lines whose sale and product exist."""
+    # The keys keep their repeats: a semi join needs no distinct ones, and without that
+    # aggregation Spark can split a product that is on many lines.
     lines = items.select("sale_id", "product_id")
-    lines = lines.join(products.select("product_id").distinct(), "product_id", "left_semi")
-    lines = lines.join(receipts.select("sale_id").distinct(), "sale_id", "left_semi")
+    lines = lines.join(products.select("product_id"), "product_id", "left_semi")
+    lines = lines.join(receipts.select("sale_id"), "sale_id", "left_semi")
     return lines.distinct()
 
 

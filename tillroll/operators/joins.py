@@ -137,16 +137,15 @@ def check_references(
 
     ``action='error'`` returns ``df`` unchanged but fails on the first orphan;
     ``action='report'`` returns only the orphan rows (a null key is an orphan).
-    The dimension side is reduced to its distinct keys first, so the check never
-    multiplies rows.
+    Repeated dimension keys never multiply rows.
     """
     dim_key = dim_key or key
-    keys = dim.select(F.col(dim_key).alias(key)).distinct()
+    keys = dim.select(F.col(dim_key).alias(key))
     if action == "report":
         return df.join(keys, key, "left_anti")
     if action != "error":
         raise ValueError("action must be 'error' or 'report'")
     relation = relation or key
     marker = _marker(relation)
-    joined = df.join(keys.withColumn(marker, F.lit(True)), key, "left")
+    joined = df.join(keys.distinct().withColumn(marker, F.lit(True)), key, "left")
     return require_match(joined, marker, relation, target, key)

@@ -2,7 +2,7 @@
 
 Spark's sketch aggregates keep a fixed-size summary per group in every map
 task and merge the summaries after the shuffle, so the memory of a group does
-not grow with its rows: ``approx_count_distinct`` is HyperLogLog++ and
+not grow with its rows: distinct counts are theta sketches and
 ``percentile_approx`` a Greenwald-Khanna style quantile summary.
 """
 
@@ -16,22 +16,15 @@ from pyspark.sql import functions as F
 from tillroll.operators.rankings import top_n
 
 
-def distinct_estimate(df: DataFrame, group: str | Sequence[str], col: str, rsd: float = 0.01, exact_up_to: int = 100) -> DataFrame:
-    """Distinct non-null ``col`` values per group: a HyperLogLog estimate, exact for small groups.
+def distinct_estimate(df: DataFrame, group: str | Sequence[str], col: str, log_entries: int = 14) -> DataFrame:
+    """Distinct non-null ``col`` values per group, in one pass: ``group..., estimate`` (BIGINT).
 
-    Groups whose estimate is within twice ``exact_up_to`` are counted exactly
-    in a second pass restricted to those groups (one row per group and value
-    after partial aggregation); with a relative standard error of ``rsd`` an
-    exact count of at most ``exact_up_to`` is practically never estimated
-    above twice that. Result: ``group..., estimate`` (BIGINT).
+    A theta sketch keeps up to ``2 ** log_entries`` hashes per group. It is exact as
+    long as all of them fit; beyond, the relative standard error is below 1%.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= 2 * exact_up_to).select(*keys)
-    pairs = df.join(small, keys, "left_semi").groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
-    exact = pairs.groupBy(*keys).agg(F.count(col).alias("_exact"))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("estimate"))
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("estimate"))
 
 
 def quantiles(df: DataFrame, group: str | Sequence[str], col: Column, probs: Sequence[float], names: Sequence[str], accuracy: int = 10_000) -> DataFrame:

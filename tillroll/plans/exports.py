@@ -103,7 +103,7 @@ def _typed_sql(expr: str, kind: str) -> str:
     if kind == "money":
         return (
             f"(CASE WHEN regexp_matches({expr}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') "
-            f"THEN TRY_CAST(round(TRY_CAST({expr} AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END)"
+            f"THEN TRY_CAST({expr} AS DECIMAL(12,2)) END)"
         )
     return expr
 
