@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -43,3 +44,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+class StepTables:
+    """Tables that an iterative job writes between its steps, in a new folder of its own.
+
+    A written table cuts the lineage like a checkpoint and has one advantage in a
+    loop: Spark plans the next step with its real size. A checkpoint keeps the size
+    estimated for the plan behind it, and estimates that joins multiply round after
+    round soon become numbers too long to compute with.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/tillroll/steps/{uuid.uuid4().hex}"
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df``, written as Parquet and read again."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.written.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self) -> None:
+        """Delete all tables written here but the last; nothing may read them any more."""
+        jvm = self.spark.sparkContext._jvm
+        for path in self.written[:-1]:
+            old = jvm.org.apache.hadoop.fs.Path(path)
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        self.written = self.written[-1:]
