@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import StepTables, ensure_checkpoint_dir
 
 
 def baskets_of(items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int | None =
     ``min_count``; a k-set can only be frequent if its prefix is, so nothing
     is missed. The search stops at the first empty level.
     """
-    spark = baskets.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(baskets.sparkSession)
+    steps = StepTables(baskets.sparkSession)
     level = (
         item_counts(baskets)
         .where(F.col("n") >= min_count)
@@ -100,9 +100,11 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int | None =
     while (max_size is None or k < max_size) and not level.isEmpty():
         k += 1
         grown = held.join(fb, "sale_id").where(F.col("product_id") > F.element_at("items", -1))
-        grown = grown.select("sale_id", F.concat("items", F.array("product_id")).alias("items"))
+        # Read twice, for the counts and for the sets to grow next: kept, not joined again.
+        grown = steps.write(grown.select("sale_id", F.concat("items", F.array("product_id")).alias("items")))
         level = grown.groupBy("items").agg(F.count(F.lit(1)).alias("sales")).where(F.col("sales") >= min_count).checkpoint()
-        held = grown.join(level.select("items"), "items", "left_semi").checkpoint()
+        steps.keep_last()
+        held = grown.join(level.select("items"), "items", "left_semi")
         results.append(level)
     out = results[0]
     for part in results[1:]:

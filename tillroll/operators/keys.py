@@ -2,9 +2,10 @@
 
 Exports revise rows by appending them again later, and the sales feed delivers
 some sales twice. These operators pick one row per key with ``row_number`` over
-a window partitioned by the key. Spark shuffles once on the key, and a later
-join or aggregation on the same key reuses that partitioning instead of
-shuffling again.
+a window partitioned by the key. For sales, Spark shuffles once on the key, and a
+later join or aggregation on the same key reuses that partitioning instead of
+shuffling again. Products and stores give that up, so that a join can split a
+key that is on very many rows (``last_dimension_row``).
 """
 
 from __future__ import annotations
@@ -50,13 +51,25 @@ def earliest_receipts(receipts: DataFrame) -> DataFrame:
     return keep_last_by_key(receipts, "sale_id", [F.asc_nulls_last("received_at"), *receipt_tie_break()])
 
 
+def last_dimension_row(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+    """``keep_last_by_key`` for a table that far larger ones are joined with.
+
+    Sales crowd on a few products and stores. Adaptive execution splits such a key
+    only where the join shuffles both sides itself, not where one side arrives
+    partitioned by the key. So the rows are grouped by the key together with its
+    hash: the same groups, but a partitioning that the join does not take over.
+    """
+    spread = df.withColumn("_spread", F.xxhash64(key))
+    return keep_last_by_key(spread, [key, "_spread"], order_by).drop("_spread")
+
+
 def latest_products(products: DataFrame) -> DataFrame:
     """One row per product_id, the highest line_no, description trimmed of spaces and tabs."""
-    last = keep_last_by_key(products, "product_id", [F.desc("line_no"), F.asc("price")])
+    last = last_dimension_row(products, "product_id", [F.desc("line_no"), F.asc("price")])
     return last.withColumn("description", trim_pad("description"))
 
 
 def latest_stores(stores: DataFrame) -> DataFrame:
     """One row per store_id, the highest line_no, store_name and state trimmed of spaces and tabs."""
-    last = keep_last_by_key(stores, "store_id", [F.desc("line_no"), F.asc_nulls_first("store_name")])
+    last = last_dimension_row(stores, "store_id", [F.desc("line_no"), F.asc_nulls_first("store_name")])
     return last.withColumns({"store_name": trim_pad("store_name"), "state": trim_pad("state")})

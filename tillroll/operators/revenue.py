@@ -143,16 +143,6 @@ def lenient_store_revenue(items: DataFrame, receipts: DataFrame, stores: DataFra
     return with_state.groupBy("state", "store_id").agg(money_sum("amount").alias("revenue"))
 
 
-def counted_lines(items: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Line rows whose sale and product exist, with ``price`` and ``amount``.
-
-    ``sales`` and ``products`` should already hold one row per key.
-    """
-    priced = items.join(products.select("product_id", "price"), "product_id", "inner")
-    kept = priced.join(sales.select("sale_id"), "sale_id", "left_semi")
-    return kept.withColumn("amount", counted_amount(F.col("quantity"), F.col("price")))
-
-
 def sale_facts(items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct sale_id (its latest copy) with its counted lines summed.
 

@@ -19,7 +19,7 @@ from tillroll.functions.dates import calendar_month, parse_mdy, parse_mdy_relati
 from tillroll.functions.text import trim_pad
 from tillroll.operators.keys import latest_products, latest_receipts, latest_stores
 from tillroll.operators.rankings import top_n, top_n_per_group
-from tillroll.operators.revenue import MONEY, counted_lines, money_sum, sale_facts
+from tillroll.operators.revenue import MONEY, money_sum, sale_facts
 from tillroll.plans.sql_common import LATEST_PRODUCTS, LATEST_RECEIPTS, LATEST_STORES, mdy_date, pad_trim
 from tillroll.sources.tables import SalesTables
 
@@ -52,9 +52,10 @@ def _with_store(facts: DataFrame, t: SalesTables) -> DataFrame:
     return facts.join(latest_stores(t.stores).select("store_id", "state"), "store_id", "inner")
 
 
-def _lines(t: SalesTables) -> DataFrame:
-    """Counted line rows with price and amount."""
-    return counted_lines(t.line_items, t.receipts, latest_products(t.products))
+def _lines_of_known_sales(t: SalesTables) -> DataFrame:
+    """Line rows whose sale exists, not yet checked against the catalogue."""
+    lines = t.line_items.select("sale_id", "product_id", "quantity")
+    return lines.join(t.receipts.select("sale_id"), "sale_id", "left_semi")
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,35 +78,30 @@ def monthly_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_revenue_of(t: SalesTables) -> DataFrame:
-    """Per product: units, revenue, distinct sales and counted lines.
+    """Per product with a catalogue row: description, units, revenue, distinct sales and counted lines.
 
-    Lines are first summed per (product, sale), so distinct sales are a plain
-    count in the second aggregation instead of a distinct aggregate.
+    A product has one price, so its lines are counted first and priced together:
+    the catalogue meets one row per product, however many lines the product is on.
+    Lines are summed per sale before that, so distinct sales are a plain count.
     """
-    per_sale = _lines(t).groupBy("product_id", "sale_id").agg(
-        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
-    )
-    return per_sale.groupBy("product_id").agg(
+    per_sale = _lines_of_known_sales(t).groupBy("sale_id", "product_id").agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+    per_product = per_sale.groupBy("product_id").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        money_sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("sales"),
         F.sum("lines").cast("bigint").alias("lines"),
     )
+    revenue = F.coalesce(F.col("units") * F.col("price"), F.lit(0)).cast(MONEY)
+    return per_product.join(latest_products(t.products), "product_id").withColumn("revenue", revenue)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue, sales and lines per product, with its description."""
-    t = SalesTables(spark, folder)
-    desc = latest_products(t.products).select("product_id", "description")
-    return product_revenue_of(t).join(desc, "product_id").select(
-        "product_id", "description", "units", "revenue", "sales", "lines"
-    )
+    return product_revenue_of(SalesTables(spark, folder)).select("product_id", "description", "units", "revenue", "sales", "lines")
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products that earned the most, ranked."""
-    t = SalesTables(spark, folder)
-    per_product = _lines(t).groupBy("product_id").agg(money_sum("amount").alias("revenue"))
+    per_product = product_revenue_of(SalesTables(spark, folder)).select("product_id", "revenue")
     top = top_n(per_product, [F.desc("revenue"), F.asc("product_id")], 10, "rank")
     return top.select("rank", "product_id", "revenue")
 
@@ -114,11 +110,11 @@ def monthly_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame
     """The five best-selling products by units in each calendar month."""
     t = SalesTables(spark, folder)
     months = latest_receipts(t.receipts).select("sale_id", calendar_month(parse_mdy("date_text")).alias("month"))
-    per_sale = _lines(t).groupBy("sale_id", "product_id").agg(F.sum("quantity").alias("units"))
-    per_month = per_sale.join(months, "sale_id").groupBy("month", "product_id").agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units")
+    per_month = t.line_items.select("sale_id", "product_id", "quantity").join(months, "sale_id").groupBy("month", "product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")
     )
-    top = top_n_per_group(per_month, "month", [F.desc("units"), F.asc("product_id")], 5)
+    known = per_month.join(t.products.select("product_id"), "product_id", "left_semi")
+    top = top_n_per_group(known, "month", [F.desc("units"), F.asc("product_id")], 5)
     return top.select("month", "rank", "product_id", "units")
 
 
@@ -147,16 +143,12 @@ def store_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _known_customers(t: SalesTables) -> DataFrame:
-    return t.customers.select("customer_id").distinct()
-
-
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per known customer with a sale: sales, spend and first and last purchase dates."""
     t = SalesTables(spark, folder)
-    f = sale_facts(t.line_items, t.receipts, t.products).join(_known_customers(t), "customer_id", "left_semi")
-    return _per_day_text(f, "customer_id").groupBy("customer_id").agg(
-        F.sum("sales").cast("bigint").alias("sales"),
+    dated = sale_facts(t.line_items, t.receipts, t.products).withColumn("sale_date", parse_mdy("date_text"))
+    return dated.join(t.customers.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sales"),
         money_sum("amount").alias("spend"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
@@ -308,16 +300,16 @@ def sales_by_customer_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue by the buyer's age band on the day of the sale."""
     t = SalesTables(spark, folder)
     birthdays = (
-        t.customers.groupBy("customer_id")
+        # Grouped with its hash, as in last_dimension_row: the join can then split the anonymous sales.
+        t.customers.groupBy("customer_id", F.xxhash64("customer_id"))
         .agg(F.count_distinct(F.struct("birthday_text")).alias("_v"), F.first("birthday_text").alias("birthday_text"))
         .where(F.col("_v") == 1)
         .select("customer_id", "birthday_text")
     )
-    # Age depends only on the customer and the sale day: sum per (customer, date text) first.
-    s = _per_day_text(_sold_facts(t), "customer_id").join(birthdays, "customer_id", "left")
+    s = _sold_facts(t).withColumn("sale_date", parse_mdy("date_text")).join(birthdays, "customer_id", "left")
     born = parse_mdy_relative("birthday_text", F.year("sale_date"), 1900)
     band = age_band(completed_years(born, F.col("sale_date")))
-    return s.groupBy(band.alias("band")).agg(F.sum("sales").cast("bigint").alias("sales"), money_sum("amount").alias("revenue"))
+    return s.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("sales"), money_sum("amount").alias("revenue"))
 
 
 def cross_state_shopping(spark: SparkSession, folder: str) -> DataFrame:

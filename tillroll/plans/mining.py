@@ -65,7 +65,8 @@ def basket_lift_by_state(spark: SparkSession, folder: str) -> DataFrame:
     sales = latest_receipts(t.receipts).select("sale_id", "store_id")
     states = latest_stores(t.stores).select("store_id", "state")
     located = sales.join(states, "store_id").select("sale_id", "state")
-    b = baskets_of(t.line_items, t.receipts, t.products).join(located, "sale_id")
+    ensure_checkpoint_dir(spark)
+    b = baskets_of(t.line_items, t.receipts, t.products).join(located, "sale_id").checkpoint()
     return grouped_pair_rules(b, "state", PAIR_SHARE, MIN_CONFIDENCE)
 
 
