@@ -2,6 +2,7 @@
 
     python -m tillroll list
     python -m tillroll run monthly_leaderboard --tables /data/sales --report out/leaderboard
+    python -m tillroll run monthly_leaderboard --exports /data/csv --report out/leaderboard
     python -m tillroll run store_revenue_matched --tables /data/sales --parquet out/revenue
     python -m tillroll stream daily_sale_counts --source /data/incoming/receipts --once
     python -m tillroll stream store_revenue --source /data/incoming/line_items --tables /data/sales --every "1 minute"
@@ -35,7 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet files")
+    source.add_argument("--exports", help="folder holding headerless <table>.csv exports instead")
     run.add_argument("--report", help="write the job's text report to this new folder")
     run.add_argument("--parquet", help="write the result as Parquet to this new folder")
     run.add_argument("--quarantine", help="for load_* jobs: write the rejected lines, with reasons, to this new folder")
@@ -62,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from tillroll.sources.delimited import ExportFiles
     from tillroll.sources.exports import load_export
     from tillroll.sources.sinks import write_lines_per_file, write_report
     from tillroll.sources.tables import read_table
@@ -74,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         STREAM_JOBS[args.job].result(spark, state).show(args.show, truncate=False)
         return 0
     job = JOBS[args.job]
-    result = job.run(spark, args.tables)
+    source = args.tables or ExportFiles(args.exports)
+    result = job.run(spark, source)
     if args.report:
         if job.report is None:
             print(f"{args.job} has no text report", file=sys.stderr)
@@ -87,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
         if layout is None:
             print(f"{args.job} has no quarantine", file=sys.stderr)
             return 2
-        load_export(read_table(spark, args.tables, "export_lines"), layout)[1].write.mode("errorifexists").parquet(args.quarantine)
+        load_export(read_table(spark, source, "export_lines"), layout)[1].write.mode("errorifexists").parquet(args.quarantine)
     if args.per_file:
         if args.job != "strip_trailing_delimiters":
             print("--per-file writes the cleaned export lines only", file=sys.stderr)

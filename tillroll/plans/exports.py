@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import prepare
-from tillroll.sources.exports import LAYOUTS, layout_of, load_export, split_fields, verdict_reason
+from tillroll.sources.exports import LAYOUTS, layout_of, load_export, loads
 from tillroll.sources.tables import read_table
 
 RANDOM_SEED = 42
@@ -72,15 +72,20 @@ def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     per (file, text) and each distinct text is judged once.
     """
     per_text = _lines(spark, folder).groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    with_fields = per_text.withColumn("_f", split_fields(F.col("value")))
-    judged = with_fields.withColumn("ok", verdict_reason(F.col("value"), layout_of(F.col("file_name")), F.col("_f")).isNull())
-    return judged.groupBy("file_name").agg(
-        layout_of(F.col("file_name")).alias("layout"),
+    judged = per_text.withColumn("accepted", F.when(loads(F.col("value"), layout_of(F.col("file_name"))), F.col("n")).otherwise(0))
+    per_file = judged.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("lines"),
-        F.sum(F.when(F.col("ok"), F.col("n")).otherwise(0)).cast("bigint").alias("accepted"),
-        F.sum(F.when(F.col("ok"), 0).otherwise(F.col("n"))).cast("bigint").alias("rejected"),
-        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
-    ).select("file_name", "layout", "lines", "accepted", "rejected", "repeated_lines")
+        F.sum("accepted").cast("bigint").alias("accepted"),
+        F.count(F.lit(1)).alias("_texts"),
+    )
+    return per_file.select(
+        "file_name",
+        layout_of(F.col("file_name")).alias("layout"),
+        "lines",
+        "accepted",
+        (F.col("lines") - F.col("accepted")).alias("rejected"),
+        (F.col("lines") - F.col("_texts")).alias("repeated_lines"),
+    )
 
 
 # --- SQL restatement -------------------------------------------------------------------------

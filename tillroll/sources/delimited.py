@@ -10,28 +10,44 @@ such lines instead (use ``load_export`` to keep them in a quarantine).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.exports import LAYOUTS, parse_layout
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines with ``file_name`` and a per-file ``line_no`` as the export-line table has them.
-
-    ``line_no`` numbers lines in reading order within each file's splits;
-    ``line_id`` is unique across the read.
+    """Raw lines with ``line_id``, ``file_name``, ``line_no`` and ``value``.
+
+    ``line_no`` counts from 1 through the file; several files are numbered on in
+    the order of their paths, so the highest number is always the last line.
+    Spark reads a file in blocks at once. A first pass counts the lines of each
+    block, and a line's number is its place in its block after those of the blocks
+    before. Only those counts, one row for each block, are ordered in one task, and
+    Spark drops that pass where nothing uses ``line_no``.
     """
     raw = spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_path"), "[^/]*$", 0).alias("file_name"),
-        F.col("value"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("line_id"),
+        "value",
+    )
+    blocks = raw.groupBy("_file", "_block").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(blocks, ["_file", "_block"], "left").select(
+        "line_id",
+        F.regexp_extract("_file", "[^/]*$", 0).alias("file_name"),
+        (F.col("line_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
+        "value",
     )
-    return raw.select("line_id", "file_name", F.lit(None).cast("int").alias("line_no"), "value")
 
 
-def read_layout(spark: SparkSession, path: str, layout: str, on_error: str = "fail") -> DataFrame:
-    """Typed rows of one layout from delimited files."""
+def read_layout(spark: SparkSession, path: str, layout: str, on_error: str = "fail", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of one layout from delimited files; ``keep`` adds columns of ``read_lines``."""
     spec = LAYOUTS[layout]
     parsed = parse_layout(read_lines(spark, path), spec)
     if on_error == "fail":
@@ -43,7 +59,7 @@ def read_layout(spark: SparkSession, path: str, layout: str, on_error: str = "fa
         checked = parsed.where(F.col("reason").isNull())
     else:
         raise ValueError("on_error must be 'fail' or 'drop'")
-    return checked.select(*[n for n, _ in spec.fields])
+    return checked.select(*[n for n, _ in spec.fields], *keep)
 
 
 def read_sales(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -69,3 +85,25 @@ def read_stores(spark: SparkSession, path: str, on_error: str = "fail") -> DataF
 def read_customers(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Customers: customer_id, name, birthday_text, address, city, zip, state, phone."""
     return read_layout(spark, path, "customers", on_error)
+
+
+@dataclass(frozen=True)
+class ExportFiles:
+    """A folder of headerless exports, ``<table>.csv`` each, that jobs take in place of a table folder.
+
+    The line number stands in for what the exports do not say. Of a repeated product
+    or store the last line counts. Sales carry no time of receipt, so theirs is set to
+    one microsecond a line, and the last line counts there too; jobs that report how
+    late a sale came in need the real times and so the tables.
+    """
+
+    folder: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        path = f"{self.folder.rstrip('/')}/{table}.csv"
+        if table == "export_lines":
+            return read_lines(spark, f"{self.folder.rstrip('/')}/*.csv")
+        if table == "receipts":
+            since = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, line_no * 0.000001BD)")
+            return read_layout(spark, path, table, keep=["line_no"]).withColumn("received_at", since).drop("line_no")
+        return read_layout(spark, path, table, keep=["line_no"] if table in ("products", "stores") else [])

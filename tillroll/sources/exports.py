@@ -9,6 +9,7 @@ scan's tasks, so loading scales with the number of lines and never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -117,25 +118,35 @@ def rejection_reason(value: Column, fields: Column, layout: Layout, typed: dict[
     for i, (name, kind) in enumerate(layout.fields):
         if kind == "string":
             continue
-        text = fields[i]
+        text = F.get(fields, F.lit(i))
         reason = reason.when(text.isNull(), F.lit(f"empty {name}"))
         value_of = typed[name] if typed is not None else typed_value(text, kind)
         reason = reason.when(value_of.isNull(), F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'")))
     return reason
 
 
+def with_fields(value: Column, result_of: Callable[[Column], Column]) -> Column:
+    """``result_of(fields)`` for a line's fields, splitting the line once.
+
+    Spark copies an expression to every place that refers to it, also into filters.
+    As the variable of a function over a one-element array the fields are bound once.
+    """
+    return F.transform(F.array(split_fields(value)), result_of)[0]
+
+
 def parse_layout(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line with ``reason`` (null when it loads) and its typed fields.
 
     The output keeps ``line_id, file_name, line_no, value`` for the quarantine.
     """
-    names = [name for name, _ in layout.fields]
-    with_fields = lines.select("line_id", "file_name", "line_no", "value", split_fields(F.col("value")).alias("_f"))
-    typed = with_fields.select(
-        "*", *[typed_value(F.col("_f")[i], kind).alias(name) for i, (name, kind) in enumerate(layout.fields)]
-    )
-    reason = rejection_reason(F.col("value"), F.col("_f"), layout, {n: F.col(n) for n in names})
-    return typed.select("line_id", "file_name", "line_no", "value", reason.alias("reason"), *names)
+
+    def parsed(fields: Column) -> Column:
+        typed = {name: typed_value(F.get(fields, F.lit(i)), kind) for i, (name, kind) in enumerate(layout.fields)}
+        reason = rejection_reason(F.col("value"), fields, layout, typed)
+        return F.struct(reason.alias("reason"), *[c.alias(name) for name, c in typed.items()])
+
+    kept = ["line_id", "file_name", "line_no", "value"]
+    return lines.select(*kept, with_fields(F.col("value"), parsed).alias("_p")).select(*kept, "_p.*")
 
 
 def layout_of(file_name: Column) -> Column:
@@ -163,18 +174,21 @@ def load_export(lines: DataFrame, layout: str) -> tuple[DataFrame, DataFrame]:
     return accepted_rows(parsed, spec), quarantined_rows(parsed)
 
 
-def verdict_reason(value: Column, layout_name: Column, fields: Column | None = None) -> Column:
-    """The rejection reason of a line under the layout its file names; null when it loads.
+def loads(value: Column, layout_name: Column) -> Column:
+    """Whether a line loads under the layout its file names; false for an unknown layout."""
 
-    Pass the line's ``fields`` as a column computed beforehand: inside one
-    branch of the layout choice Spark would otherwise split the line again for
-    every reference to a field.
-    """
-    fields = split_fields(value) if fields is None else fields
-    expr = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, spec in LAYOUTS.items():
-        expr = expr.when(layout_name == name, rejection_reason(value, fields, spec))
-    return expr.otherwise(F.lit("unknown layout"))
+    def accepted(fields: Column) -> Column:
+        known = F.when(F.lit(False), F.lit(False))
+        for name, spec in LAYOUTS.items():
+            extra = F.exists(F.slice(fields, spec.width + 1, F.greatest(F.size(fields), F.lit(1))), lambda x: x.isNotNull())
+            ok = (F.size(fields) >= spec.width) & ~extra
+            for i, (_, kind) in enumerate(spec.fields):
+                if kind != "string":
+                    ok = ok & typed_value(F.get(fields, F.lit(i)), kind).isNotNull()
+            known = known.when(layout_name == name, ok)
+        return known.otherwise(F.lit(False))
+
+    return with_fields(value, accepted)
 
 
 def write_loaded(accepted: DataFrame, quarantine: DataFrame, table_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> None:

@@ -7,6 +7,8 @@ two columns reads only those two.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,12 +91,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+class TableSource(Protocol):
+    """Anything that can stand in for a table folder, such as a folder of export files."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame: ...
+
+
+def read_table(spark: SparkSession, folder: str | TableSource, name: str) -> DataFrame:
     """One sales table from ``folder``, with its declared column types.
 
     The columns are selected and cast by name, so a file with extra columns or
     a wider physical type still yields the documented schema.
     """
+    if not isinstance(folder, str):
+        return folder.read(spark, name)
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -103,7 +113,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class SalesTables:
     """The five sales tables and the raw export lines of one folder, read lazily."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | TableSource):
         self.spark = spark
         self.folder = folder
 
