@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("receipts", "line_items", "products", "stores", "customers", "export_lines")
+TABLES = ("receipts", "line_items", "products", "stores", "customers", "export_lines", "line_prices", "store_openings", "till_exports")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

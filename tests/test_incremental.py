@@ -77,3 +77,14 @@ def test_upsert_into_a_named_table(spark, sf0001, scratch_dir):
     assert StoredTable(spark, path).version() == 2
     assert incremental.upsert_products(spark, sf0001, path).count() == first
     assert StoredTable(spark, path).version() == 3
+
+
+def test_a_writer_keeps_its_last_versions_only(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    StoredTable(spark, path).commit({"data": spark.range(1)})
+    table = StoredTable(spark, path)
+    for n in range(2, 8):
+        table.commit({"data": spark.range(n)})
+    # The first version was written by another object and stays.
+    assert sorted(os.listdir(path)) == ["v00000001", "v00000005", "v00000006", "v00000007"]
+    assert table.read().count() == 7

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import baskets_of
 from tillroll.plans import analytics, integrity
+from tillroll.plans.daily import daily_sales_timeline_entries
 from tillroll.sources.tables import SCHEMAS, SalesTables
 
 SETTINGS = {
@@ -64,3 +66,20 @@ def test_products_meet_the_catalogue_after_their_lines_are_summed(spark, hot_pro
     assert rows[7] == (30_120, 30_120, "45180.00")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join Inner") < plan.index("Aggregate [product_id") < plan.index("Join LeftSemi")
+
+
+def test_a_dominant_day_is_numbered_by_several_tasks(spark):
+    # Made-up sales: nearly all on one day, a few a minute.
+    sales = spark.range(20_000).selectExpr(
+        "id AS sale_id", "if(id % 100 = 0, '01/03/2020', '01/02/2020') AS date_text", "date_format(timestamp_seconds((id * 7) % 86400), 'HH:mm:ss') AS time_text"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = daily_sales_timeline_entries(sales).withColumn("task", F.spark_partition_id())
+        day = rows.where("day = '01/02/2020'").orderBy("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.position for r in day] == list(range(1, 19_801))
+    assert [(r.time_text, r.sale_id) for r in day] == sorted((r.time_text, r.sale_id) for r in day)
+    # Joins on the day and the stretch keep the stretches apart.
+    assert len({r.task for r in day}) > 1

@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     when = stream.add_mutually_exclusive_group()
     when.add_argument("--once", action="store_true", help="process what has arrived, then stop (default)")
     when.add_argument("--every", help="keep running with this processing-time trigger, e.g. '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, help="at most this many new files per micro-batch")
+    stream.add_argument("--files-per-batch", type=int, help="at most this many new files per micro-batch (default: 1000)")
     stream.add_argument("--show", type=int, default=20, help="rows of the result to show when done")
     args = parser.parse_args(argv)
 

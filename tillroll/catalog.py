@@ -19,6 +19,7 @@ from tillroll.plans import (
     integrity,
     mining,
     revenue,
+    stores,
 )
 
 
@@ -45,7 +46,7 @@ _REPORTS = {
     "append_random_columns": "appended",
 }
 
-_MODULES = (analytics, catalogue, customers, daily, estimates, exports, forecast, incremental, integrity, mining, revenue)
+_MODULES = (analytics, catalogue, customers, daily, estimates, exports, forecast, incremental, integrity, mining, revenue, stores)
 
 
 def _jobs() -> dict[str, Job]:

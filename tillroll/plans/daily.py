@@ -72,12 +72,17 @@ def daily_sales_timeline_of(receipts: DataFrame) -> DataFrame:
     return grouped.select("day", entries.alias("sales")).orderBy("day")
 
 
+# Length of "mm/dd/yyyy-hh:mm", the part of an entry's sort text that names its minute.
+STRETCH_CHARS = 16
+
+
 def daily_sales_timeline_entries(receipts: DataFrame) -> DataFrame:
     """The timeline as flat rows ``day, position, time_text, sale_id``.
 
-    ``position`` numbers a day's entries from 1 in timeline order. A window
-    per day does the numbering; both its sort and its row buffer spill to
-    disk, so a day larger than a task's memory still completes.
+    ``position`` numbers a day's entries from 1 in timeline order. A day may hold a
+    large share of all sales, so no task numbers a whole one: entries are numbered
+    within a stretch of the day, those whose sort text starts alike (about a minute),
+    and the entries of the day's earlier stretches are counted and added.
     """
     date_text = trim_line("date_text")
     time_text = trim_line("time_text")
@@ -87,10 +92,15 @@ def daily_sales_timeline_entries(receipts: DataFrame) -> DataFrame:
         time_text.alias("time_text"),
         "sale_id",
     )
-    w = Window.partitionBy("day").orderBy("_k", "sale_id")
-    return keyed.withColumn("position", F.row_number().over(w).cast("bigint")).select(
-        "day", "position", "time_text", "sale_id"
-    )
+    keyed = keyed.withColumn("_stretch", F.substring("_k", 1, STRETCH_CHARS))
+    counts = keyed.groupBy(F.col("day").alias("_day"), F.col("_stretch").alias("_from")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_day").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_day", "_from", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("day", "_stretch").orderBy("_k", "sale_id")
+    numbered = keyed.withColumn("_place", F.row_number().over(within))
+    same = F.col("day").eqNullSafe(F.col("_day")) & F.col("_stretch").eqNullSafe(F.col("_from"))
+    position = (F.col("_before") + F.col("_place")).cast("bigint")
+    return numbered.join(starts, same).select("day", position.alias("position"), "time_text", "sale_id")
 
 
 def daily_sales_timeline_rows(spark: SparkSession, folder: str) -> DataFrame:

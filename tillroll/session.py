@@ -34,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job's state, distinct per job name and input location."""
-    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\0".join(map(str, inputs)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tillroll/{job}/{digest}"
 
 

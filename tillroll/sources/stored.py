@@ -8,6 +8,9 @@ Readers take the highest committed version; a version without its marker is
 an interrupted write and is ignored, and the next attempt writes a version
 number above it, so state and log always move together and no folder is
 ever written twice.
+
+A job that commits again and again frees the versions it has replaced: the object
+that wrote them deletes all but its last few. Versions of other runs stay.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
+# Versions that a writer leaves for readers who are still at an earlier one.
+KEPT_VERSIONS = 3
 VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -28,6 +33,7 @@ class StoredTable:
         self._jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._own: list[int] = []
 
     def _versions(self, committed: bool = True) -> list[int]:
         if not self._fs.exists(self._jpath):
@@ -62,6 +68,9 @@ class StoredTable:
             df.write.mode("errorifexists").parquet(f"{target}/{name}")
         out = self._fs.create(self._Path(target + "/" + MARKER), True)
         out.close()
+        self._own.append(v)
+        while len(self._own) > KEPT_VERSIONS:
+            self._fs.delete(self._Path(self._dir(self._own.pop(0))), True)
         return v
 
 

@@ -77,6 +77,10 @@ EXPORT_LINES = T.StructType(
     ]
 )
 
+LINE_PRICES = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("unit_price", T.DecimalType(12, 2))])
+
+STORE_OPENINGS = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("opened_on", T.DateType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "receipts": RECEIPTS,
     "line_items": LINE_ITEMS,
@@ -84,6 +88,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "stores": STORES,
     "customers": CUSTOMERS,
     "export_lines": EXPORT_LINES,
+    "till_exports": EXPORT_LINES,
+    "line_prices": LINE_PRICES,
+    "store_openings": STORE_OPENINGS,
 }
 
 

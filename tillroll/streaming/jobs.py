@@ -253,11 +253,9 @@ class _FirstCopySink:
         batch = batch.persist()
         try:
             first = earliest_receipts(batch)
-            # Keys of this batch already passed on: the earlier output is scanned (one
-            # column) against the batch's keys, which the trigger size bounds, so the
-            # output is never shuffled.
-            keys = batch.select("sale_id").distinct()
-            seen = self.current().select("sale_id").join(F.broadcast(keys), "sale_id", "left_semi")
+            # Keys of this batch already passed on. Spark broadcasts the batch's keys where
+            # they are few, and then never shuffles the earlier output.
+            seen = self.current().select("sale_id").join(batch.select("sale_id"), "sale_id", "left_semi")
             new = first.join(seen, "sale_id", "left_anti").select(*SCHEMAS["receipts"].fieldNames())
             self.log.commit(batch_id, {"rows": new})
         finally:

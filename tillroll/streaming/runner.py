@@ -38,11 +38,14 @@ STREAM_JOBS: dict[str, StreamJob] = {
 }
 
 
+# Files taken into one micro-batch, so that a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 1000
+
+
 def source_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's rows as a stream over Parquet files arriving in ``source`` (subfolders included)."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(source).select(*SCHEMAS[table].fieldNames())
 
 
