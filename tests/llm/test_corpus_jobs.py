@@ -169,6 +169,13 @@ def test_words_that_disclose_an_entity(spark):
     assert all([r.text[s.start : s.end] for s in r.spans if s.kind == 4] == (["Quill"] if r.doc_id < 8 else []) for r in found)
 
 
+def test_copies_of_texts_do_not_hide_a_telling_word(spark):
+    # Made-up: the texts with the name and the address have 20 copies each.
+    rows = [(k, f"note {'abcdefgh'[k % 8]}x about Quill at q@x.example.org") for k in range(160)] + [(k, f"note about nothing {k}") for k in range(160, 560)]
+    found = sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert all([r.text[s.start : s.end] for s in r.spans if s.kind == 4] == (["Quill"] if r.doc_id < 160 else []) for r in found)
+
+
 def test_main_text():
     page = "<html><nav>Menu</nav><article><h1>T &amp; U</h1><div class='ad'>Buy<div>now</div></div><p>a\n <b>b</b><br>c<p>d<article>comment</article></article><footer>f</footer>"
     assert html_text.text_blocks(page) == (True, ["T & U", "a b c", "d"])

@@ -4,13 +4,13 @@ Emails, IP addresses, payment cards and phone numbers are found by pattern. Word
 can disclose them too: a name that stands in nearly every text with one address.
 How much a word tells about an entity is their pointwise mutual information over
 the corpus, as a part of the information in the entity itself. That part reaches
-``disclosure`` when the word is used in at most ``together * (documents / texts) **
-(1 - disclosure)`` documents, where ``texts`` hold the entity and ``together`` hold
+``disclosure`` when the word is used in at most ``together * (all texts / texts) **
+(1 - disclosure)`` texts, where ``texts`` hold the entity and ``together`` hold
 both. Such a word, met in at least ``support`` different texts, is marked beside the entity.
 
 Only DataFrame functions are used. Spans are worked out once per distinct text. A
-null text is empty. Copies of a text add to how often a word is used but not to how
-often it meets an entity, so repetition alone does not make a word telling.
+null text is empty. All counts are over distinct texts, so copies neither make a word
+telling nor hide one.
 """
 
 from __future__ import annotations
@@ -61,6 +61,10 @@ def pattern_spans(texts: DataFrame) -> DataFrame:
     return placed.where(_valid(F.col("kind"), F.col("value"))).select("key", "kind", "start", "end", "value")
 
 
+def _text_key() -> Column:
+    return F.struct(F.xxhash64("text"), F.hash("text"), F.length("text")).cast("string")
+
+
 def _terms(text: Column) -> Column:
     """Text cut at every character that is not a letter."""
     return F.split(F.lower(text), r"[^\p{L}]", -1)
@@ -68,19 +72,20 @@ def _terms(text: Column) -> Column:
 
 def telling_terms(docs: DataFrame, texts: DataFrame, spans: DataFrame, disclosure: float = 0.95, support: int = 5) -> DataFrame:
     """``key, kind, start, end, value`` of the words that disclose an entity of their text."""
-    everything = docs.count()
+    different = docs.select(_text_key().alias("key"), "text").dropDuplicates(["key"])
+    everything = different.count()
     entities = spans.groupBy("kind", "value").agg(F.countDistinct("key").alias("texts")).where(F.col("texts") >= support)
     near = spans.select("key", "kind", "value").distinct().join(entities, ["kind", "value"]).select("key", F.xxhash64("kind", "value").alias("entity"), "texts").checkpoint()
     concerned = texts.join(near.select("key").distinct(), "key").checkpoint()
     pairs = concerned.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).where("length(term) > 2").join(near, "key")
     met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.first("texts").alias("texts")).where(F.col("together") >= support)
-    # The most documents that may use a telling word. Words that exceed it among the suspects alone need no count over all.
+    # The most texts that may use a telling word. Words that exceed it among the suspects alone need no count over all.
     most = F.col("together") * F.pow(F.lit(float(everything)) / F.col("texts"), F.lit(1 - disclosure))
     here = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("here"))
     met = met.withColumn("most", most).join(here, "term").where("here <= most").checkpoint()
     wanted = met.select(F.col("term").alias("wanted")).distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    used = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(wanted, F.col("term") == F.col("wanted")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    used = different.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(wanted, F.col("term") == F.col("wanted")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     telling = met.join(used, "term").where("uses <= most").select("entity", "term")
     marked = near.join(telling, "entity").select("key", "term").distinct()
     words = concerned.select("key", F.posexplode(_terms(F.col("text"))).alias("at", "term"))
@@ -94,7 +99,7 @@ def telling_terms(docs: DataFrame, texts: DataFrame, spans: DataFrame, disclosur
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     """The columns of ``docs`` with ``spans``: structs of ``kind, start, end``, sorted."""
     ensure_checkpoint_dir(docs.sparkSession)
-    key = F.struct(F.xxhash64("text"), F.hash("text"), F.length("text")).cast("string")
+    key = _text_key()
     suspects = docs.where(F.col("text").rlike("@|[0-9]")).select(key.alias("key"), "text").dropDuplicates(["key"]).checkpoint()
     spans = pattern_spans(suspects).checkpoint()
     every = spans.unionByName(telling_terms(docs, suspects, spans, **options))
