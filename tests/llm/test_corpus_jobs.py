@@ -176,6 +176,14 @@ def test_copies_of_texts_do_not_hide_a_telling_word(spark):
     assert all([r.text[s.start : s.end] for s in r.spans if s.kind == 4] == (["Quill"] if r.doc_id < 160 else []) for r in found)
 
 
+@pytest.mark.parametrize(("texts", "name"), [(2, "Ng"), (3, "李明"), (4, "Quill")])
+def test_names_beside_rare_entities(spark, texts, name):
+    # Made-up: a name stands beside an address in a few texts, among texts with other addresses.
+    rows = [(k, f"note {'abcd'[k]}x about {name}, at q@x.example.org") for k in range(texts)] + [(k, f"note about nothing {k}, at x{k}@x.example.org") for k in range(texts, 3000)]
+    found = sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert all([r.text[s.start : s.end] for s in r.spans if s.kind == 4] == ([name] if r.doc_id < texts else []) for r in found)
+
+
 def test_main_text():
     page = "<html><nav>Menu</nav><article><h1>T &amp; U</h1><div class='ad'>Buy<div>now</div></div><p>a\n <b>b</b><br>c<p>d<article>comment</article></article><footer>f</footer>"
     assert html_text.text_blocks(page) == (True, ["T & U", "a b c", "d"])

@@ -6,7 +6,12 @@ How much a word tells about an entity is their pointwise mutual information over
 the corpus, as a part of the information in the entity itself. That part reaches
 ``disclosure`` when the word is used in at most ``together * (all texts / texts) **
 (1 - disclosure)`` texts, where ``texts`` hold the entity and ``together`` hold
-both. Such a word, met in at least ``support`` different texts, is marked beside the entity.
+both. Such a word is marked beside the entity if chance does not explain that they meet:
+among all words of the corpus, fewer than ``chance`` would be expected to meet the entity
+as often if words were spread at random. Two texts are mostly enough. In a single text all
+its rare words are alike, and they pass only where rare words are few. One or two letters,
+such as "at", are a name only if a text with an entity writes them with a capital or in a
+script without capitals.
 
 Only DataFrame functions are used. Spans are worked out once per distinct text. A
 null text is empty. All counts are over distinct texts, so copies neither make a word
@@ -15,6 +20,8 @@ telling nor hide one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +37,6 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Words are broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 50_000
 
 
 def _luhn(digits: Column) -> Column:
@@ -70,23 +75,29 @@ def _terms(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]", -1)
 
 
-def telling_terms(docs: DataFrame, texts: DataFrame, spans: DataFrame, disclosure: float = 0.95, support: int = 5) -> DataFrame:
+def _log_chance(everything: int) -> Column:
+    """Upper bound of the log probability that a word of ``uses`` texts stands in ``together`` of an entity's ``texts`` by chance."""
+    texts, together = F.col("texts"), F.col("together")
+    ways = sum((sign * n * F.log(F.greatest(n, F.lit(1))) for sign, n in ((-1, together), (-1, texts - together))), texts * F.log(texts))
+    return ways + together * F.log(F.col("uses") / everything)
+
+
+def telling_terms(docs: DataFrame, texts: DataFrame, spans: DataFrame, disclosure: float = 0.95, chance: float = 0.01) -> DataFrame:
     """``key, kind, start, end, value`` of the words that disclose an entity of their text."""
     different = docs.select(_text_key().alias("key"), "text").dropDuplicates(["key"])
     everything = different.count()
-    entities = spans.groupBy("kind", "value").agg(F.countDistinct("key").alias("texts")).where(F.col("texts") >= support)
+    words = different.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).where("term != ''").groupBy("term").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    allowed = math.log(chance / max(words.count(), 1))
+    # With ``texts`` texts, a word that stands in all of them and nowhere else is the least likely by chance.
+    entities = spans.groupBy("kind", "value").agg(F.countDistinct("key").alias("texts")).where(F.col("texts") * F.log(F.col("texts") / everything) <= allowed)
     near = spans.select("key", "kind", "value").distinct().join(entities, ["kind", "value"]).select("key", F.xxhash64("kind", "value").alias("entity"), "texts").checkpoint()
     concerned = texts.join(near.select("key").distinct(), "key").checkpoint()
-    pairs = concerned.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).where("length(term) > 2").join(near, "key")
-    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.first("texts").alias("texts")).where(F.col("together") >= support)
-    # The most texts that may use a telling word. Words that exceed it among the suspects alone need no count over all.
+    pairs = concerned.select("key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).where("term != ''").join(near, "key")
+    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"), F.first("texts").alias("texts"))
     most = F.col("together") * F.pow(F.lit(float(everything)) / F.col("texts"), F.lit(1 - disclosure))
-    here = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("here"))
-    met = met.withColumn("most", most).join(here, "term").where("here <= most").checkpoint()
-    wanted = met.select(F.col("term").alias("wanted")).distinct().checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    used = different.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(wanted, F.col("term") == F.col("wanted")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    telling = met.join(used, "term").where("uses <= most").select("entity", "term")
+    telling = met.join(words, "term").where((F.col("uses") <= most) & (_log_chance(everything) <= allowed)).select("entity", "term")
+    short = concerned.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{L}{1,2}(?!\p{L})"), F.lit(0))).alias("name")).where(F.col("name").rlike(r"[^\p{Ll}]"))
+    telling = telling.join(short.select(F.lower("name").alias("name")).distinct(), F.col("term") == F.col("name"), "left").where("length(term) > 2 or name is not null").select("entity", "term").checkpoint()
     marked = near.join(telling, "entity").select("key", "term").distinct()
     words = concerned.select("key", F.posexplode(_terms(F.col("text"))).alias("at", "term"))
     end = F.sum(F.length("term") + 1).over(Window.partitionBy("key").orderBy("at")) - 1
