@@ -104,9 +104,28 @@ def test_decontamination(spark, docs):
 
 
 def test_repeated_passages(docs):
+    check_repeats(made_up_texts(), suffix_dedup.remove_repeats(docs))
+
+
+def test_passage_between_different_texts(spark):
+    draw = np.random.default_rng(7)
+    some = lambda n: "".join(draw.choice(list("abcdefgh "), n))
+    passage, tails = some(180), [some(60) for _ in range(5)]
+    texts = [some(90) + passage + tails[k % 5][: 10 + k] + some(90) for k in range(50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    check_repeats(texts, suffix_dedup.remove_repeats(df, together=4))
+
+
+def test_contexts_of_a_frequent_anchor_are_dealt_out(spark):
+    places = spark.range(20_000).selectExpr("id doc_id", "id text_key", "0 start", "if(id < 10000, 1, id) anchor")
+    sizes = [r["count"] for r in suffix_dedup.dealt(places, places, 64, together=100).where("anchor = 1").groupBy("group").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 1500
+
+
+def check_repeats(texts, result):
     seen = set()
-    found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
-    for k, text in enumerate(made_up_texts()):
+    found = {r.doc_id: r for r in result.collect()}
+    for k, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 99):

@@ -14,6 +14,9 @@ sorting suffixes, but not all of them:
    sorted by a multikey sort on eight bytes at a time down to ``SHALLOW`` bytes.
    Groups that still agree go into a blind trie, which compares each suffix with one
    other only. Of suffixes that agree in ``length`` bytes, the earliest stays.
+4. Frequent anchors. More than ``TOGETHER`` contexts of one anchor are dealt over several
+   groups. Each group keeps the earliest of equal strings, and a 128-bit digest of these
+   finds the earliest of all groups.
 
 Null texts are empty. Of rows with one id the smaller text hash counts as earlier;
 rows that repeat both id and text are one document.
@@ -22,11 +25,12 @@ rows that repeat both id and text are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import table
@@ -39,6 +43,8 @@ NO_ID = -(2**63)
 SHALLOW = 32
 #: Texts of this many bytes give one group of anchors.
 GROUP_BYTES = 1 << 24
+#: Contexts of one anchor that are compared in one group.
+TOGETHER = 1 << 12
 PLACES = "doc_id bigint, text_key bigint, start int, strings int, anchor bigint"
 
 
@@ -181,8 +187,16 @@ def earliest_equal(suffixes: np.ndarray) -> np.ndarray:
     return first
 
 
+def dealt(contexts: DataFrame, places: DataFrame, groups: int, together: int = TOGETHER) -> DataFrame:
+    """``contexts`` with the ``group`` that compares them, and whether their anchor is ``spread`` over several."""
+    frequent = places.groupBy(F.col("anchor").alias("of")).agg(F.ceil(F.count(F.lit(1)) / together).alias("slices")).where("slices > 1")
+    own = F.when(F.col("slices").isNotNull(), F.pmod(F.xxhash64("doc_id", "text_key", "start"), "slices")).otherwise(0)
+    known = contexts.join(F.broadcast(frequent), F.col("anchor") == F.col("of"), "left")
+    return known.withColumn("group", F.pmod(F.xxhash64("anchor", own), F.lit(groups))).withColumn("spread", F.col("slices").isNotNull()).drop("of", "slices")
+
+
 def _compare(length: int):
-    """Strings of one group of anchors that also start earlier."""
+    """Strings of one group that also start earlier in it, and digests of the others if their anchor is spread."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text_key", "start"], ignore_index=True)
@@ -196,7 +210,12 @@ def _compare(length: int):
         edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)) | np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
         edges = edges[:-1][again[edges[:-1]]], edges[1:][again[edges[:-1]]]
         rows = group.iloc[owner[edges[0]]]
-        return pd.DataFrame({"doc_id": rows.doc_id.to_numpy(), "text_key": rows.text_key.to_numpy(), "start": (rows.start.to_numpy() + step[edges[0]]).astype(np.int32), "strings": (edges[1] - edges[0]).astype(np.int32)})
+        repeats = pd.DataFrame({"doc_id": rows.doc_id.to_numpy(), "text_key": rows.text_key.to_numpy(), "start": (rows.start.to_numpy() + step[edges[0]]).astype(np.int32), "strings": (edges[1] - edges[0]).astype(np.int32), "digest": None})
+        left = np.flatnonzero(~again & group.spread.to_numpy(bool)[owner])
+        if not len(left):
+            return repeats
+        rows, digests = group.iloc[owner[left]], [blake2b(suffixes[k].tobytes(), digest_size=16).digest() for k in left]
+        return pd.concat([repeats, pd.DataFrame({"doc_id": rows.doc_id.to_numpy(), "text_key": rows.text_key.to_numpy(), "start": (rows.start.to_numpy() + step[left]).astype(np.int32), "strings": np.int32(1), "digest": digests})])
 
     return run
 
@@ -223,7 +242,7 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, together: int = TOGETHER) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` per row of ``docs``; ``kept`` are the bytes that stay."""
     ensure_checkpoint_dir(docs.sparkSession)
     # A missing id comes before all others.
@@ -236,8 +255,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     unclear = found.where("open").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("runs"))
     fetched = unclear.join(texts, here).select("doc_id", "text_key", "text", "runs")
     contexts = fetched.mapInArrow(_contexts(length), f"{PLACES}, context binary").dropDuplicates(["doc_id", "text_key", "start"])
-    compared = contexts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(4 * parts))).applyInPandas(_compare(length), "doc_id bigint, text_key bigint, start int, strings int")
-    gone = found.where("not open").select("doc_id", "text_key", "start", "strings").unionByName(compared)
+    groups = dealt(contexts, found.where("open"), 4 * parts, together).groupBy("group")
+    compared = groups.applyInPandas(_compare(length), "doc_id bigint, text_key bigint, start int, strings int, digest binary").checkpoint()
+    order = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id", "text_key", "start"))
+    later = compared.where("digest is not null").withColumn("order", order).where("order > 1").drop("order")
+    repeats = compared.where("digest is null").unionByName(later).drop("digest")
+    gone = found.where("not open").select("doc_id", "text_key", "start", "strings").unionByName(repeats)
     listed = gone.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     whole = texts.join(listed, here, "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "runs")
     return whole.mapInArrow(_cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
