@@ -33,12 +33,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.chunks import EDGE, LETTER, SPACE, Numbering, character_kinds, dealt, distinct_words, joined_bytes, lists, packed_bytes, packed_numbers, split_bytes, text_blocks, unpacked_numbers
 from tillroll.llm.tables import table
-from tillroll.session import ensure_checkpoint_dir
 
 #: The words into which texts are split before encoding.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters split at once, words of a chunk, and text bytes per part of the word table.
-SLICE, CHUNK, PART_BYTES = 1 << 20, 1 << 20, 1 << 25
+SLICE, CHUNK, PART_BYTES = 1 << 18, 1 << 20, 1 << 24
 #: What can stand in place of a pair's rank: no token has the joined bytes, the word ends, the position is used up.
 NONE, END, GONE = -1, -2, -3
 
@@ -282,13 +281,13 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     ``ranks`` is the content of a rank file (``read_ranks``) that has all single bytes.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    chunks = texts.mapInArrow(_split_texts, "chunk bigint, ids array<bigint>, sizes array<bigint>, lengths binary, words binary, tokens binary").checkpoint()
+    # Both readers of the chunks take all columns, so that Spark splits the texts once and reads one shuffle twice.
+    chunks = dealt(texts.mapInArrow(_split_texts, "chunk bigint, ids array<bigint>, sizes array<bigint>, lengths binary, words binary, tokens binary"), parts, "chunk")
     asked = "chunk bigint, part bigint, lengths binary, words binary"
-    answers = dealt(chunks.select("chunk", "lengths", "words").mapInArrow(_ask(ranks, parts), asked), parts, "part").groupBy("part").applyInArrow(_answer(ranks), asked)
-    return dealt(chunks, parts, "chunk").groupBy("chunk").cogroup(dealt(answers, parts, "chunk").groupBy("chunk")).applyInArrow(_put_together(ranks, parts), "doc_id bigint, ids array<int>")
+    answers = dealt(chunks.mapInArrow(_ask(ranks, parts), asked), parts, "part").groupBy("part").applyInArrow(_answer(ranks), asked)
+    return chunks.groupBy("chunk").cogroup(dealt(answers, parts, "chunk").groupBy("chunk")).applyInArrow(_put_together(ranks, parts), "doc_id bigint, ids array<int>")
 
 
 def _bytes_of(ranks: bytes):

@@ -35,7 +35,7 @@ from tillroll.llm.words import squeezed, widened
 from tillroll.session import ensure_checkpoint_dir
 
 #: Bytes of a range of a long text, words of a chunk, text bytes per task of the later steps, and words tokenized at once.
-RANGE, CHUNK, PART_BYTES, AT_ONCE = 1 << 16, 1 << 20, 1 << 24, 1 << 13
+RANGE, CHUNK, PART_BYTES, AT_ONCE = 1 << 16, 1 << 20, 1 << 24, 1 << 14
 BREAK = re.compile(r"(?<=\S) ")
 FRAGMENT = "doc bigint, doc_id bigint, place bigint, cut bigint, head string, middle string, tail string"
 CHUNKS = "chunk bigint, docs array<bigint>, doc_ids array<bigint>, places array<bigint>, sizes array<bigint>, tokens binary, lengths binary, groups binary, counts binary, links binary, pairs binary, uses binary"
@@ -63,12 +63,8 @@ class Tokenizers:
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of words that begin with the space before them; the second tokenizer adds this space itself."""
-        a, b = [], []
-        for k in range(0, len(words), AT_ONCE):
-            own = words[k : k + AT_ONCE]
-            a += [e.ids for e in self.a.encode_batch(own, add_special_tokens=False)]
-            b += self.b.encode([w[1:] for w in own], num_threads=1)
-        return a, [ids or [self.space] for ids in b]
+        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        return a, [ids or [self.space] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
 
 
 @cache
@@ -153,7 +149,7 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, starts[real], np.append(starts, len(data))[1:][real], counts
 
 
-def align_words(words: list[str], tokenizers: Tokenizers) -> dict[str, np.ndarray | list[bytes]]:
+def align_words(words: list[str], tokenizers: Tokenizers) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """Per word: tokens of both sides, groups and links; the groups written out; the pair of ids of every link."""
     a, b = tokenizers.encode(words)
     counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b)]
@@ -162,13 +158,16 @@ def align_words(words: list[str], tokenizers: Tokenizers) -> dict[str, np.ndarra
     ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
     if not all(np.array_equal(x[np.cumsum(n) - 1], ends) for x, n in zip((a_ends, b_ends), counts, strict=True)):
         raise ValueError("the tokenizers must keep every byte of a text")
-    shared, bounds = np.intersect1d(a_ends, b_ends), np.union1d(a_ends, b_ends)
+    side = np.zeros(ends[-1] + 1, np.uint8)
+    side[a_ends] = 1
+    side[b_ends] += 2
+    bounds, shared = np.flatnonzero(side), np.flatnonzero(side == 3)
     # Between two neighbouring bounds lies one token of each side, and no two stretches have the same two.
     pairs = a[np.searchsorted(a_ends, bounds)] << 32 | b[np.searchsorted(b_ends, bounds)]
     numbers = [np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (a_ends, b_ends, shared, bounds)]
 
     # Tokens in the order of writing, group by group, with what follows each.
-    group = np.concatenate([np.searchsorted(shared, x) * 2 + side for side, x in enumerate((a_ends, b_ends))])
+    group = np.concatenate([np.searchsorted(shared, x) * 2 + k for k, x in enumerate((a_ends, b_ends))])
     order = np.argsort(group, kind="stable")
     last = np.append(np.diff(group[order]) > 0, True)
     marks = np.where(last, np.where(group[order] % 2, 2, 1), 0).tolist()
@@ -176,7 +175,7 @@ def align_words(words: list[str], tokenizers: Tokenizers) -> dict[str, np.ndarra
     written = [texts[k] + b",|;"[m : m + 1] for k, m in zip(order.tolist(), marks, strict=True)]
     cuts = np.cumsum(numbers[0] + numbers[1]).tolist()
     groups = [b"".join(written[x:y]) for x, y in zip([0, *cuts[:-1]], cuts, strict=False)]
-    return {"counts": np.stack(numbers), "groups": groups, "pairs": pairs}
+    return np.stack(numbers), groups, pairs
 
 
 def _align(models: tuple[str, bytes]):
@@ -189,19 +188,21 @@ def _align(models: tuple[str, bytes]):
         def done() -> pa.RecordBatch:
             lengths, data, tokens = distinct_words(blocks)
             ends = np.cumsum(lengths).tolist()
-            found = align_words([data[a:b].decode() for a, b in zip([0, *ends[:-1]], ends, strict=False)], tokenizers)
-            pairs, links = np.unique(found["pairs"], return_inverse=True)
-            used = np.repeat(np.bincount(tokens, minlength=len(lengths)), found["counts"][3])
+            words = [data[a:b].decode() for a, b in zip([0, *ends[:-1]], ends, strict=False)]
+            found = [align_words(words[k : k + AT_ONCE], tokenizers) for k in range(0, len(words), AT_ONCE)]
+            counts, alignments, pairs = (np.concatenate([np.zeros((4, 0), np.int64), *(x[0] for x in found)], axis=1), [g for x in found for g in x[1]], np.concatenate([np.zeros(0, np.int64), *(x[2] for x in found)]))
+            pairs, links = np.unique(pairs, return_inverse=True)
+            used = np.repeat(np.bincount(tokens, minlength=len(lengths)), counts[3])
             uses = np.bincount(links, used, len(pairs)).astype(np.uint32)
-            written, groups = joined_bytes(found["groups"])
+            written, groups = joined_bytes(alignments)
             steps = len(pairs).to_bytes(8, "little") + squeezed(np.diff(pairs, prepend=0))
-            values = [chunk, *(x.to_pylist() for x in map(pa.chunked_array, zip(*rows, strict=True))), np.concatenate(sizes), packed_numbers(tokens), written, groups, packed_numbers(found["counts"].ravel()), packed_numbers(links), steps, packed_numbers(uses)]
+            values = [chunk, *(x.to_pylist() for x in map(pa.chunked_array, zip(*rows, strict=True))), np.concatenate(sizes), packed_numbers(tokens), written, groups, packed_numbers(counts.ravel()), packed_numbers(links), steps, packed_numbers(uses)]
             kinds = [pa.int64(), *[pa.list_(pa.int64())] * 4, *[pa.binary()] * 7]
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [c.split()[0] for c in CHUNKS.split(", ")])
 
         for batch in batches:
             at = 0
-            for _, texts in text_blocks(batch, CHUNK):
+            for _, texts in text_blocks(batch, RANGE * 4):
                 *words, counts = _words(texts)
                 blocks.append(words)
                 sizes.append(counts)
