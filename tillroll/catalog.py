@@ -18,8 +18,13 @@ from tillroll.plans import (
     incremental,
     integrity,
     mining,
+    recommendations,
+    repairs,
+    restatement,
+    returns,
     revenue,
     stores,
+    trading,
 )
 
 
@@ -46,7 +51,7 @@ _REPORTS = {
     "append_random_columns": "appended",
 }
 
-_MODULES = (analytics, catalogue, customers, daily, estimates, exports, forecast, incremental, integrity, mining, revenue, stores)
+_MODULES = (analytics, catalogue, customers, daily, estimates, exports, forecast, incremental, integrity, mining, recommendations, repairs, restatement, returns, revenue, stores, trading)
 
 
 def _jobs() -> dict[str, Job]:

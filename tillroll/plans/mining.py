@@ -17,12 +17,15 @@ from tillroll.operators.baskets import (
 )
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.keys import latest_receipts, latest_stores
+from tillroll.operators.sequences import frequent_sequences
+from tillroll.plans.daily import sale_times
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.plans.sql_common import LATEST_RECEIPTS, LATEST_STORES
 from tillroll.sources.tables import SalesTables
 
 PAIR_SHARE = 0.001
 ITEMSET_SHARE = 0.005
+SEQUENCE_SHARE = 0.05
 MIN_CONFIDENCE = 0.1
 
 
@@ -54,6 +57,15 @@ def basket_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_itemsets(b, support_threshold(n, ITEMSET_SHARE))
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least 5% of customers bought one after another in separate sales."""
+    b, _ = _baskets(spark, folder)
+    sales = sale_times(latest_receipts(SalesTables(spark, folder).receipts)).where(F.col("customer_id").isNotNull())
+    purchases = b.join(sales.select("sale_id", "customer_id", "sale_time"), "sale_id").select("customer_id", "product_id", "sale_time")
+    customers = purchases.select("customer_id").distinct().count()
+    return frequent_sequences(purchases, support_threshold(customers, SEQUENCE_SHARE))
+
+
 def basket_lift_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Association rules between two products within each store state, with that state's own threshold.
 

@@ -87,23 +87,43 @@ def comparable_store_growth(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(calendar_month(F.col("m")).alias("month"), "stores", "revenue", "prior_revenue", growth.alias("growth"))
 
 
-def leaderboard_of_lines(lines: DataFrame) -> DataFrame:
-    """The ten best stores of each month from raw export lines of sales, line items, products and stores.
+def _tables_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Line items, sales, stores and products of raw export lines.
 
-    Lines that break their layout add nothing (``load_export`` returns them with a
-    reason). Of a repeated sale, product or store the last accepted line counts, by
-    file name and then line number.
+    Of a repeated sale, product or store the last accepted line counts, by file name and
+    then line number. A sale whose date names no month and year counts as missing.
     """
 
     def accepted(layout: str) -> DataFrame:
         return parse_layout(lines_of_layout(lines, layout), LAYOUTS[layout]).where(F.col("reason").isNull())
 
     last = [F.desc("file_name"), F.desc("line_no")]
+    sales = keep_last_by_key(accepted("receipts"), "sale_id", last).where(F.size(F.split("date_text", "/")) >= 3)
+    return accepted("line_items"), sales, last_dimension_row(accepted("stores"), "store_id", last), last_dimension_row(accepted("products"), "product_id", last)
+
+
+def unmatched_lines(lines: DataFrame) -> DataFrame:
+    """Line items that no ranking counts, with ``missing``: the first of sale, store and product that is unknown."""
+    items, sales, stores, products = _tables_of_lines(lines)
+    known = items.join(sales.select(F.col("sale_id").alias("sale"), F.col("store_id").alias("sold_at")), F.col("sale_id") == F.col("sale"), "left")
+    known = known.join(stores.select(F.col("store_id").alias("store")), F.col("sold_at") == F.col("store"), "left")
+    known = known.join(products.select(F.col("product_id").alias("product")), F.col("product_id") == F.col("product"), "left")
+    missing = F.when(F.col("sale").isNull(), "sale").when(F.col("store").isNull(), "store").when(F.col("product").isNull(), "product")
+    return known.select("line_id", "file_name", "line_no", "item_id", "sale_id", "product_id", "quantity", missing.alias("missing")).where("missing is not null")
+
+
+def leaderboard_of_lines(lines: DataFrame) -> DataFrame:
+    """The ten best stores of each month from raw export lines of sales, line items, products and stores.
+
+    Lines that break their layout add nothing (``load_export`` returns them with a
+    reason), nor do line items without a sale, store or product (``unmatched_lines``).
+    """
+    items, sales, stores, products = _tables_of_lines(lines)
     monthly = revenue_by(
-        accepted("line_items"),
-        keep_last_by_key(accepted("receipts"), "sale_id", last),
-        last_dimension_row(accepted("stores"), "store_id", last),
-        last_dimension_row(accepted("products"), "product_id", last),
+        items,
+        sales,
+        stores,
+        products,
         {"year_month": text_month_key("date_text")},
         ("store_name", "state"),
     )
