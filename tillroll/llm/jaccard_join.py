@@ -38,8 +38,9 @@ SETS = "doc_id bigint, n int, class bigint, grams binary"
 PIECES = "chunk bigint, fragment int, heads binary, codes binary, owners binary"
 #: N-grams that a task gathers before it passes them on, and that a fragment holds.
 CHUNK, FRAGMENT = 1 << 20, 1 << 21
-#: Sets that share an n-gram are paired up to this number, and tied to one of them beyond.
-COMMON = 32
+#: Sets that share an n-gram are paired up to this number, and tied to one of them beyond. So an
+#: n-gram makes no more pairs than it has sets, however large a family of near copies is.
+COMMON = 3
 #: Members of a family that one task compares with as many others, and n-grams it compares at once.
 MEMBERS, COLUMNS = 768, 2048
 
@@ -199,7 +200,7 @@ def _compare(percent: int):
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("class", ignore_index=True)
-        sizes = group.n.to_numpy(np.float32)
+        sizes = group.n.to_numpy(np.int64)
         owner = np.repeat(np.arange(len(group)), group.n)
         grams = np.frombuffer(b"".join(group.grams), np.uint64)
         order = np.argsort(grams, kind="stable")
@@ -213,6 +214,7 @@ def _compare(percent: int):
             part = np.zeros((len(group), min(COLUMNS, int(columns[b - 1]) - start + 1)), np.float32)
             part[owner[a:b], columns[a:b] - start] = 1
             overlap += part @ part.T
+        overlap = overlap.astype(np.int64)
         linked = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
         np.fill_diagonal(linked, False)
         label, before = np.arange(len(group)), None
