@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.chunks import packed_numbers, unpacked_numbers
 from tillroll.llm.tables import packed, table
 from tillroll.llm.words import LOWER, Rolling, blocks, words_of
 
@@ -47,37 +48,39 @@ def features(data: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct buckets of each labelled document and their shares."""
+    """Distinct buckets of each labelled document and how often each occurs, compressed."""
     for batch in batches:
         for rows, data, begins in blocks(batch["text"]):
             kinds = features(data, begins)
-            ids, shares = [], []
+            ids, uses = [], []
             for k in range(rows.stop - rows.start):
                 counts = np.bincount(np.concatenate([x[at[k] : at[k + 1]] for x, at in kinds]), minlength=BUCKETS)
                 own = np.flatnonzero(counts)
-                ids.append(own.astype(np.uint16).tobytes())
-                shares.append((counts[own] / max(counts.sum(), 1)).astype(np.float32).tobytes())
-            yield pa.record_batch({"quality": batch["quality"][rows], "ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary())})
+                ids.append(packed_numbers(np.diff(own, prepend=0)))
+                uses.append(packed_numbers(counts[own]))
+            yield pa.record_batch({"quality": batch["quality"][rows], "ids": pa.array(ids, pa.binary()), "uses": pa.array(uses, pa.binary())})
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4096, width: int = 8, epochs: int = 4, rate: float = 4.0, seed: int = 7) -> tuple[np.ndarray, float]:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4096, width: int = 8, steps: int = 16384, rate: float = 4.0, seed: int = 7) -> tuple[np.ndarray, float]:
     """Each bucket's part in the score, and the bias, learned from ``doc_id, quality``.
 
+    Training takes ``steps`` documents in turn, so a few labels are gone through more often.
     Of an id labelled more than once the lower quality counts; null labels and ids are left out.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    counted = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(_counted, "quality int, ids binary, shares binary")
+    counted = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(_counted, "quality int, ids binary, uses binary")
     columns = counted.toArrow().columns
-    rows = [(q.as_py(), np.frombuffer(i.as_buffer(), np.uint16), np.frombuffer(w.as_buffer(), np.float32)) for q, i, w in zip(*columns, strict=True)]
-    rows.sort(key=lambda r: (len(r[1]), r[1].tobytes()))
+    rows = sorted(zip(*(c.to_pylist() for c in columns), strict=True))
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / width, 1 / width, (BUCKETS, width)).astype(np.float32)
     layer, bias = np.zeros((width, 2), np.float32), np.zeros(2, np.float32)
-    steps = epochs * len(rows)
-    for step, k in enumerate(np.concatenate([draw.permutation(len(rows)) for _ in range(epochs)]).astype(int)):
-        quality, ids, shares = rows[k]
-        pace = rate * (1 - step / steps)
+    rounds = -(-steps // len(rows)) if rows else 0
+    for step, k in enumerate(k for _ in range(rounds) for k in draw.permutation(len(rows))):
+        quality, ids, uses = rows[k]
+        ids, uses = np.cumsum(unpacked_numbers(ids)), unpacked_numbers(uses)
+        shares = (uses / max(uses.sum(), 1)).astype(np.float32)
+        pace = rate * (1 - step / (rounds * len(rows)))
         mean = shares @ vectors[ids]
         out = mean @ layer + bias
         error = np.exp(out - out.max())
