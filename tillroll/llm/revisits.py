@@ -24,12 +24,16 @@ BODY_HEADERS = ["content-encoding", "content-length", "content-range", "content-
 
 
 def canonical_url(url: Column) -> Column:
-    """Host and path without scheme, ``www.``, default port, fragment, campaign parameters and last slash."""
+    """Host and path without scheme, ``www.``, default port, fragment, campaign parameters and last slash.
+
+    An address without ``://``, such as ``dns:host`` or ``urn:uuid:1``, stays as it is.
+    """
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?]*)", 1)), r"^www\.|:(?:80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(bare, "^[^:]+://[^/?]*([^?]*)", 1), "/+$", "")
     fields = F.filter(F.split(F.regexp_extract(bare, r"\?(.*)$", 1), "&"), lambda x: (x != "") & ~x.startswith("utm_"))
-    return F.concat_ws("?", F.concat(host, path), F.when(F.size(fields) > 0, F.array_join(F.array_sort(fields), "&")))
+    page = F.concat_ws("?", F.concat(host, path), F.when(F.size(fields) > 0, F.array_join(F.array_sort(fields), "&")))
+    return F.when(bare.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), page).otherwise(F.trim(url))
 
 
 def _plain(headers: Column) -> Column:
