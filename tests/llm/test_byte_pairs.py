@@ -57,4 +57,5 @@ def test_texts_encode_and_decode(spark, ranks):
     found = decode(encode(docs, ranks), ranks).collect()
     wanted = [(i, single.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows]
     assert sorted(((r.doc_id, r.ids, bytes(r.decoded)) for r in found), key=str) == sorted(wanted, key=str)
+    assert sorted(map(tuple, encode(docs, ranks, decoded=True).collect()), key=str) == sorted(map(tuple, found), key=str)
     assert encode(docs.limit(0), ranks).collect() == []

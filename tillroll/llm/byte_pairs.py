@@ -250,7 +250,17 @@ def _answer(ranks: bytes):
     return run
 
 
-def _put_together(ranks: bytes, parts: int):
+def _decoded(ids: pa.ListArray, known: Vocabulary) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    starts, size = np.cumsum(known.sizes) - known.sizes, known.sizes[flat]
+    ends = np.append(0, np.cumsum(size))
+    data = known.data[np.repeat(starts[flat] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+    edges = ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(np.int64)].tolist()
+    return pa.array([data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+
+
+def _put_together(ranks: bytes, parts: int, decoded: bool):
     """The token ids of each text of a chunk."""
 
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -271,14 +281,18 @@ def _put_together(ranks: bytes, parts: int):
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = tokens[np.repeat(starts[text] - ends[:-1], size) + np.arange(ends[-1])]
         edges = np.concatenate([[0], np.cumsum(np.array(row["sizes"], np.int64))])
-        return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "ids": lists(ids, np.diff(ends[edges]), pa.int32())})
+        found = {"doc_id": pa.array(row["ids"], pa.int64()), "ids": lists(ids, np.diff(ends[edges]), pa.int32())}
+        del words, answers, own, tokens, text, size, ids
+        return pa.table(found | ({"decoded": _decoded(found["ids"], vocabulary(ranks))} if decoded else {}))
 
     return run
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of each row's ``text``, an empty list for null and empty texts.
 
+    With ``decoded``, also the bytes that the ids stand for, as from ``decode`` but in the same pass.
+
     ``ranks`` is the content of a rank file (``read_ranks``) that has all single bytes.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -287,21 +301,13 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     chunks = dealt(texts.mapInArrow(_split_texts, "chunk bigint, ids array<bigint>, sizes array<bigint>, lengths binary, words binary, tokens binary"), parts, "chunk")
     asked = "chunk bigint, part bigint, lengths binary, words binary"
     answers = dealt(chunks.mapInArrow(_ask(ranks, parts), asked), parts, "part").groupBy("part").applyInArrow(_answer(ranks), asked)
-    return chunks.groupBy("chunk").cogroup(dealt(answers, parts, "chunk").groupBy("chunk")).applyInArrow(_put_together(ranks, parts), "doc_id bigint, ids array<int>")
+    return chunks.groupBy("chunk").cogroup(dealt(answers, parts, "chunk").groupBy("chunk")).applyInArrow(_put_together(ranks, parts, decoded), "doc_id bigint, ids array<int>" + ", decoded binary" * decoded)
 
 
 def _bytes_of(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(ranks)
-        starts = np.cumsum(known.sizes) - known.sizes
         for batch in batches:
-            column = batch["ids"]
-            ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            size = known.sizes[ids]
-            ends = np.concatenate([[0], np.cumsum(size)])
-            data = known.data[np.repeat(starts[ids] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
-            edges = ends[np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)].tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch["ids"], vocabulary(ranks))], [*batch.schema.names, "decoded"])
 
     return run
 
@@ -314,6 +320,6 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    found = decode(encode(table(spark, sf_dir, "documents"), ranks), ranks)
+    found = encode(table(spark, sf_dir, "documents"), ranks, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
