@@ -127,3 +127,7 @@ class BatchLog:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+    def read_batch(self, batch_id: int, part: str, schema) -> DataFrame:
+        """One committed batch's rows of a part."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{self._committed()[batch_id]}/{part}")

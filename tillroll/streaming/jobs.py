@@ -33,7 +33,8 @@ Trigger = dict[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def _start(stream: DataFrame, state_dir: str, name: str, sink: Callable, trigger: Trigger, mode: str = "update") -> StreamingQuery:
+def start_batches(stream: DataFrame, state_dir: str, name: str, sink: Callable, trigger: Trigger, mode: str = "update") -> StreamingQuery:
+    """Hand each micro-batch of ``stream`` to ``sink``, with progress kept in ``state_dir``."""
     return (
         stream.writeStream.queryName(name)
         .outputMode(mode)
@@ -57,7 +58,7 @@ def start_daily_sale_counts(spark: SparkSession, receipts: DataFrame, state_dir:
     """
     counts = receipts.groupBy(parse_mdy("date_text").alias("sale_date")).agg(F.count(F.lit(1)).alias("sale_count"))
     sink = UpsertSink(spark, f"{state_dir}/table", ["sale_date"], COUNTS)
-    return _start(counts, state_dir, "daily_sale_counts", sink, trigger)
+    return start_batches(counts, state_dir, "daily_sale_counts", sink, trigger)
 
 
 def daily_sale_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ class _CutoffSink:
 
 def start_daily_counts_with_cutoff(spark: SparkSession, receipts: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """On-time and late sales rows per sale date; a row is late when received two days after its date began."""
-    return _start(receipts, state_dir, "daily_counts_with_cutoff", _CutoffSink(spark, state_dir), trigger, "append")
+    return start_batches(receipts, state_dir, "daily_counts_with_cutoff", _CutoffSink(spark, state_dir), trigger, "append")
 
 
 def daily_counts_with_cutoff_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ class _HourlySink:
 
 
 def start_hourly_windows(spark: SparkSession, receipts: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    return _start(receipts, state_dir, "hourly_windows", _HourlySink(spark, state_dir), trigger, "append")
+    return start_batches(receipts, state_dir, "hourly_windows", _HourlySink(spark, state_dir), trigger, "append")
 
 
 def hourly_windows_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -264,7 +265,7 @@ class _FirstCopySink:
 
 def start_dedupe_receipts(spark: SparkSession, receipts: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Pass on the first copy of each sale; the stream must arrive in received_at order."""
-    return _start(receipts, state_dir, "dedupe_receipts", _FirstCopySink(spark, state_dir), trigger, "append")
+    return start_batches(receipts, state_dir, "dedupe_receipts", _FirstCopySink(spark, state_dir), trigger, "append")
 
 
 def dedupe_receipts_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -296,7 +297,7 @@ def start_store_revenue(
         F.sum(counted_amount(F.col("quantity"), F.col("price"))).cast("decimal(38,2)").alias("revenue")
     )
     sink = UpsertSink(spark, f"{state_dir}/table", ["store_id", "state"], STORE_REVENUE)
-    return _start(revenue, state_dir, "store_revenue", sink, trigger)
+    return start_batches(revenue, state_dir, "store_revenue", sink, trigger)
 
 
 def store_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -331,7 +332,7 @@ def start_monthly_leaderboard(
         F.sum(counted_amount(F.col("quantity"), F.col("price"))).cast("decimal(38,2)").alias("revenue")
     )
     sink = UpsertSink(spark, f"{state_dir}/table", ["year_month", "store_name", "state"], MONTHLY, _leaderboard)
-    return _start(monthly, state_dir, "monthly_leaderboard", sink, trigger)
+    return start_batches(monthly, state_dir, "monthly_leaderboard", sink, trigger)
 
 
 def monthly_leaderboard_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -383,7 +384,7 @@ class _LoadSink:
 
 
 def start_export_loading(spark: SparkSession, lines: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    return _start(lines, state_dir, "export_loading", _LoadSink(spark, state_dir), trigger, "append")
+    return start_batches(lines, state_dir, "export_loading", _LoadSink(spark, state_dir), trigger, "append")
 
 
 def export_loading_result(spark: SparkSession, state_dir: str, part: str = "verdicts") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import job_folder
 from tillroll.sources.tables import SCHEMAS, read_table
-from tillroll.streaming import jobs
+from tillroll.streaming import corrections, jobs
 
 
 @dataclass(frozen=True)
@@ -24,17 +24,20 @@ class StreamJob:
     table: str
     start: Callable[..., StreamingQuery]
     result: Callable[[SparkSession, str], DataFrame]
-    needs_tables: bool = False
+    tables: tuple[str, ...] = ()
 
 
+FIXED_FOR_LINES = ("receipts", "products", "stores")
 STREAM_JOBS: dict[str, StreamJob] = {
     "daily_sale_counts": StreamJob("receipts", jobs.start_daily_sale_counts, jobs.daily_sale_counts_result),
     "daily_counts_with_cutoff": StreamJob("receipts", jobs.start_daily_counts_with_cutoff, jobs.daily_counts_with_cutoff_result),
     "hourly_windows": StreamJob("receipts", jobs.start_hourly_windows, jobs.hourly_windows_result),
     "dedupe_receipts": StreamJob("receipts", jobs.start_dedupe_receipts, jobs.dedupe_receipts_result),
-    "store_revenue": StreamJob("line_items", jobs.start_store_revenue, jobs.store_revenue_result, True),
-    "monthly_leaderboard": StreamJob("line_items", jobs.start_monthly_leaderboard, jobs.monthly_leaderboard_result, True),
+    "store_revenue": StreamJob("line_items", jobs.start_store_revenue, jobs.store_revenue_result, FIXED_FOR_LINES),
+    "monthly_leaderboard": StreamJob("line_items", jobs.start_monthly_leaderboard, jobs.monthly_leaderboard_result, FIXED_FOR_LINES),
     "export_loading": StreamJob("export_lines", jobs.start_export_loading, jobs.export_loading_result),
+    "corrected_revenue": StreamJob("receipts", corrections.start_corrected_revenue, corrections.corrected_revenue_result, ("line_items", "products")),
+    "shopping_trips": StreamJob("receipts", corrections.start_shopping_trips, corrections.shopping_trips_result),
 }
 
 
@@ -63,9 +66,9 @@ def start(
     state = state or job_folder(spark, f"streams/{name}", source)
     stream = source_stream(spark, job.table, source, max_files_per_trigger)
     trigger = trigger or jobs.AVAILABLE_NOW
-    if job.needs_tables:
+    if job.tables:
         if tables is None:
             raise ValueError(f"{name} joins the fixed tables: give their folder")
-        fixed = [read_table(spark, tables, t) for t in ("receipts", "products", "stores")]
+        fixed = [read_table(spark, tables, t) for t in job.tables]
         return job.start(spark, stream, *fixed, state, trigger), state
     return job.start(spark, stream, state, trigger), state
