@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -136,24 +137,46 @@ def check_repeats(texts, result):
         assert found[k].n_removed == gone.sum()
 
 
-@pytest.mark.parametrize("split", [1 << 20, 20])
-def test_language_model_is_normalised_backoff(docs, split):
-    learned = docs.withColumn("learn", docs.doc_id % 4 != 1)
+@pytest.mark.parametrize("cut", [{}, {"split": 20, "part_bytes": 2000}, {"order": 2}])
+def test_language_model_is_normalised_backoff(docs, cut):
     texts = {k: [*words(t), None] for k, t in enumerate(made_up_texts())}
     train = [t for k, t in texts.items() if k % 4 != 1]
-    uses, pairs = Counter(w for t in train for w in t), Counter(p for t in train for p in zip(["<s>", *t], t, strict=False))
-    total, starts = sum(uses.values()) + len(uses) + 1, {**uses, "<s>": len(train)}
-    factor = katz.good_turing(np.array(list(pairs.values())))
-    share = {p: factor[min(n, 6)] * n / (starts[p[0]] + 1) for p, n in pairs.items()}
-    seen, below = Counter(), Counter()
-    for (a, b), p in share.items():
-        seen[a] += p
-        below[a] += (uses[b] + 1) / total
-    for r in katz.score_texts(learned, split=split).collect():
+    uses = Counter(w for t in train for w in t)
+    total = sum(uses.values()) + len(uses) + 1
+
+    def context(text, at, size):
+        return ("<s>", *text[:at])[-size:]
+
+    tables = {}
+    for size in range(1, cut.get("order", 3)):
+        counts = Counter((context(t, k, size), w) for t in train for k, w in enumerate(t))
+        after = {}
+        for (c, w), n in counts.items():
+            after.setdefault(c, {})[w] = n
+        tables[size] = after, katz.good_turing(np.bincount(np.minimum(list(counts.values()), 7), minlength=8))
+
+    @cache
+    def alpha(c, size):
+        after, factor = tables[size]
+        seen = sum(factor[min(n, 6)] * n for n in after[c].values()) / (sum(after[c].values()) + 1)
+        return (1 - seen) / (1 - sum(chance(w, c, size - 1) for w in after[c]))
+
+    @cache
+    def chance(word, c, size):
+        if size == 0:
+            return (uses[word] + 1) / total
+        own = c[-size:]
+        after, factor = tables[size]
+        if own not in after:
+            return chance(word, c, size - 1)
+        n = after[own].get(word, 0)
+        return factor[min(n, 6)] * n / (sum(after[own].values()) + 1) if n else alpha(own, size) * chance(word, c, size - 1)
+
+    a_context = context(train[3], 9, 2)
+    assert sum(chance(w, a_context, max(tables)) for w in [*uses, "never met"]) == pytest.approx(1)
+    for r in katz.score_texts(docs.withColumn("learn", docs.doc_id % 4 != 1), **cut).collect():
         own = texts[r.doc_id]
-        back = lambda a, b: (1 - seen[a]) / (1 - below[a]) * (uses[b] + 1) / total
-        expected = sum(math.log10(share.get(p) or back(*p)) for p in zip(["<s>", *own], own, strict=False))
-        assert r.score == pytest.approx(expected, abs=1e-4)
+        assert r.score == pytest.approx(sum(math.log10(chance(w, context(own, k, max(tables)), max(tables))) for k, w in enumerate(own)), abs=1e-6)
         assert r.base_score == pytest.approx(sum(math.log10((uses[w] + 1) / total) for w in own))
         assert (r.n_tokens, r.n_known) == (len(own), sum(uses[w] > 0 for w in own))
 

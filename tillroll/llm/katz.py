@@ -1,17 +1,19 @@
-"""Scoring texts with a Katz backoff bigram model learned from the corpus.
-
-``P(b | a)`` is the Good-Turing discounted share of ``b`` after ``a`` if that pair was
-learned, and otherwise ``alpha(a) * P(b)``, where ``alpha`` makes all shares after
-``a`` sum to one. ``P(b)`` is ``(count + 1) / (tokens + words + 1)``; all unknown words
-together are one word. One count per context is held back, so that ``alpha`` is never
-zero.
-
-Words are 64-bit hashes. Texts become chunks of token numbers, stored once. Counts
-live in tables partitioned by word and by context: a chunk asks for the counts of its
-distinct words, then sends its distinct pairs to the parts of their contexts and gets
-sums per document back. Pairs after a frequent word are spread over several parts,
-whose shares are added up before ``alpha`` is taken. Good-Turing discounts are worked
-out per part, each a random share of all contexts.
+"""Scoring texts with a Katz backoff model of n-grams learned from the corpus.
+
+``P(w | context)`` is the Good-Turing discounted share of ``w`` after the context if that
+n-gram was learned, and otherwise ``alpha(context) * P(w | shorter context)``, down to single
+words; ``alpha`` makes all shares after a context sum to one. ``P(w)`` is ``(count + 1) /
+(tokens + words + 1)``; all unknown words together are one word. One count per context is
+held back, so that ``alpha`` is never zero. A text begins after start tokens.
+
+Words are 64-bit hashes. Texts become chunks of token numbers, stored once. Counts live in
+tables partitioned by context, one per order. A chunk asks the table of each order for the
+counts of its distinct n-grams, and for how many words have each small count after their
+contexts, which is all that ``alpha`` needs. It works out its probabilities itself, so the
+discounts come from the counts of the whole corpus, and a score does not depend on how the
+tables are cut. N-grams after a frequent context are spread over several parts, whose sums
+are added up and handed to all chunks: a context is spread only if it makes up a millionth
+of the corpus, so there are at most a million per order.
 
 Null texts are empty; every text ends with an end token. Rows may repeat.
 """
@@ -19,6 +21,7 @@ Null texts are empty; every text ends with an end token. Rows may repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,10 +35,12 @@ from tillroll.llm.words import LOWER, Rolling, blocks, mixed, squeezed, widened,
 from tillroll.session import ensure_checkpoint_dir
 
 START, END = np.uint64(1), np.uint64(2)
-#: Tokens of a chunk, text bytes per part of the tables, and uses of a word from which its pairs are spread.
-CHUNK, PART_BYTES, SPLIT = 1 << 21, 1 << 24, 1 << 20
-#: Bits by which contexts are told apart, and words after one context.
-CONTEXT, WORD = np.uint64((1 << 48) - 1), np.uint64((1 << 40) - 1)
+#: Tokens of a chunk, text bytes per part of the tables, and uses of a context from which its n-grams are spread.
+CHUNK, PART_BYTES, SPLIT = 3 << 19, 1 << 24, 1 << 20
+#: Contexts that may be spread, and words of the longest n-gram.
+MOST_SPREAD, ORDER = 1_000_000, 3
+#: Bits of a hash that are left out: contexts are told apart by 48 bits, and words after one context by 40.
+CONTEXT, WORD = np.uint64(16), np.uint64(24)
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 
@@ -116,51 +121,9 @@ def _count_words(group: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _pairs(parts: int, total: float, split: int):
-    """A chunk's plain scores (its head), and its distinct pairs by part of the context table."""
-
-    def run(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row, answers = chunk.iloc[0], answers.sort_values("part")
-        docs, words, place = _unpack(row.docs), _unpack(row.words)["words"], _unpack(row.tokens)["tokens"].astype(np.int64)
-        uses = np.zeros(len(words), np.uint64)
-        uses[np.argsort(words)] = np.concatenate([_unpack(x)["uses"] for x in answers.uses])
-        lengths = docs["lengths"].astype(np.int64)
-        owner, first = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
-        base = np.bincount(owner, np.log10((uses[place] + 1) / total), len(lengths))
-        known = np.bincount(owner, uses[place] > 0, len(lengths)).astype(np.int64)
-        out = [(row.chunk, int(row.chunk) % parts, True, _pack(**docs, base=base, known=known))]
-
-        before = np.concatenate([[0], place[:-1]])
-        before[first] = np.flatnonzero(words == START)[0]
-        met, times = np.unique((before * len(words) + place) * len(lengths) + owner, return_counts=True)
-        pair, owner = np.divmod(met, len(lengths))
-        edges = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]])) if len(pair) else np.zeros(0, np.int64)
-        a, b = np.divmod(pair[edges], len(words))
-        learned = np.add.reduceat(times * docs["learn"][owner], edges)
-        documents = np.diff(np.append(edges, len(pair)))
-        slices = uses[a] // np.uint64(split) + np.uint64(1)
-        part = (mixed(words[a] + words[b] % slices) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        places = np.repeat(edges[order] - (np.cumsum(documents[order]) - documents[order]), documents[order]) + np.arange(len(pair))
-        cuts, after = np.searchsorted(part[order], np.arange(parts + 1)), np.append(0, np.cumsum(documents[order]))
-        for k, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            own, their = order[x:y], places[after[x] : after[y]]
-            if len(own):
-                lexicon, word = np.unique(b[own], return_inverse=True)
-                out.append((row.chunk, k, False, _pack(
-                    contexts=np.diff(words[a[own]], prepend=np.uint64(0)) & CONTEXT, context_uses=np.diff(uses[a[own]], prepend=np.uint64(0)),
-                    lexicon=words[lexicon] & WORD, lexicon_uses=uses[lexicon], words=word.astype(np.uint32),
-                    learned=learned[own].astype(np.uint32), documents=documents[own].astype(np.uint32), owners=owner[their].astype(np.uint32), times=times[their].astype(np.uint32), size=np.array([len(lengths)]),
-                )))
-        return pd.DataFrame(out, columns=["chunk", "part", "head", "data"])
-
-    return run
-
-
-def good_turing(counts: np.ndarray) -> np.ndarray:
-    """Discount factor of each count from 0 to ``RELIABLE``, from how many pairs have each count; 1 where too few do."""
-    n = np.bincount(np.minimum(counts, RELIABLE + 2), minlength=RELIABLE + 3).astype(float)
-    factors = np.ones(RELIABLE + 2)
+def good_turing(having: np.ndarray) -> np.ndarray:
+    """Discount factor of each count from 0 to ``RELIABLE + 1``, from how many n-grams have each count; 1 where too few do."""
+    n, factors = np.asarray(having, float), np.ones(RELIABLE + 2)
     if n[1]:
         cut = (RELIABLE + 1) * n[RELIABLE + 1] / n[1]
         for r in range(1, RELIABLE + 1):
@@ -170,87 +133,172 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
     return factors
 
 
-def _fixed(sums: np.ndarray) -> bytes:
-    """Sums to seven decimals, which take half the room."""
-    return _pack(sums=np.round(sums * 1e7).astype(np.int64))
-
-
-def _score_pairs(total: float, split: int):
-    """Sums per document of a chunk; for contexts spread over parts, what is needed to add the rest."""
-
-    columns = ["chunk", "context", "sums", "seen", "below", "head"]
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        heads, group = group[group["head"]], group[~group["head"]]
-        out = [(chunk, None, None, None, None, data) for chunk, data in zip(heads.chunk, heads.data, strict=True)]
-        if group.empty:
-            return pd.DataFrame(out, columns=columns).astype({"chunk": "Int64", "context": "Int64"})
-        sent = [_unpack(x) for x in group.data]
-        join = lambda name: np.concatenate([x[name] for x in sent])
-        context = np.concatenate([np.cumsum(x["contexts"], dtype=np.uint64) & CONTEXT for x in sent])
-        word, word_uses = (np.concatenate([x[name][x["words"]] for x in sent]) for name in ("lexicon", "lexicon_uses"))
-        context_uses, lower = np.concatenate([np.cumsum(x["context_uses"], dtype=np.uint64) for x in sent]).astype(float), (word_uses + 1) / total
-        order = np.lexsort((word, context))
-        new_context = np.concatenate([[True], context[order][1:] != context[order][:-1]])
-        new_pair = new_context | np.concatenate([[True], word[order][1:] != word[order][:-1]])
-        pair, at = np.cumsum(new_pair) - 1, np.flatnonzero(new_pair)
-        count = np.add.reduceat(join("learned")[order].astype(np.int64), at)
-        share = good_turing(count[count > 0])[np.minimum(count, RELIABLE + 1)] * count / (context_uses[order][at] + 1)
-        starts = np.flatnonzero(new_context[at])
-        seen = np.add.reduceat(share, starts)
-        below = np.add.reduceat(np.where(count > 0, lower[order][at], 0), starts)
-        spread = context_uses[order][at][starts] >= split
-        alpha = np.where(spread, 1.0, (1 - seen) / (1 - below))
-        of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
-        chance = np.where(count > 0, share, alpha[of] * lower[order][at])
-        score, open_pair, context_of = np.zeros(len(order)), np.zeros(len(order), bool), np.zeros(len(order), np.int64)
-        score[order], open_pair[order], context_of[order] = np.log10(chance)[pair], ((count == 0) & spread[of])[pair], of[pair]
-        names = context[order][at][starts].view(np.int64)
-        out += [(None, int(names[k]), None, seen[k], below[k], None) for k in np.flatnonzero(spread)]
-        begin = 0
-        for chunk, x in zip(group.chunk, sent, strict=True):
-            own = slice(begin, begin + len(x["words"]))
-            begin, size = own.stop, int(x["size"][0])
-            documents, times = x["documents"].astype(np.int64), x["times"].astype(float)
-            out.append((chunk, None, _fixed(np.bincount(x["owners"], times * np.repeat(score[own], documents), size)), None, None, None))
-            waiting, their = np.repeat(open_pair[own], documents), np.repeat(context_of[own], documents)
-            for k in np.unique(their[waiting]):
-                mine = waiting & (their == k)
-                out.append((chunk, int(names[k]), _fixed(np.bincount(x["owners"][mine], times[mine], size)), None, None, None))
-        return pd.DataFrame(out, columns=columns).astype({"chunk": "Int64", "context": "Int64"})
+@dataclass(frozen=True)
+class Spread:
+    """Spread contexts in ascending order: how many words have each small count after them, and the words' lower share."""
 
-    return run
+    contexts: np.ndarray
+    having: np.ndarray
+    below: np.ndarray
 
 
-def _finish(group: pd.DataFrame) -> pd.DataFrame:
-    docs = _unpack(group.data[group.data.notna()].iloc[0])
-    score = sum(_unpack(s)["sums"] / 1e7 * f for s, f in zip(group.sums, group.factor, strict=True) if s is not None)
-    ids = pd.Series(docs["ids"], dtype="Int64").mask(docs["empty"].astype(bool))
-    return pd.DataFrame({"doc_id": ids, "held_out": ~docs["learn"].astype(bool), "n_tokens": docs["lengths"].astype(np.int64), "n_known": docs["known"], "base_score": docs["base"], "score": score})
+@dataclass(frozen=True)
+class Model:
+    """What all chunks need to know: table parts, the size of the corpus, and per order from 2 the discounts and spread contexts."""
+
+    parts: int
+    split: int
+    total: float
+    orders: tuple[tuple[np.ndarray, Spread], ...] = ()
+
+
+class _Grams:
+    """The distinct n-grams of one order in a chunk, sorted by part of the table, context and word."""
+
+    def __init__(self, model: Model, words: np.ndarray, place: np.ndarray, context: np.ndarray, uses: np.ndarray):
+        contexts, number = np.unique(context, return_inverse=True)
+        _, first, self.of_token = np.unique(number * len(words) + place, return_index=True, return_inverse=True)
+        self.spread = uses[first] >= model.split
+        slices = np.where(self.spread, uses[first] // np.uint64(model.split) + np.uint64(1), np.uint64(1))
+        part = (mixed(context[first] + words[place[first]] % slices) % np.uint64(model.parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        self.of_token = np.argsort(order)[self.of_token]
+        self.first, self.part, self.spread = first[order], part[order], self.spread[order]
+        self.context, self.uses = context[self.first] >> CONTEXT, uses[self.first].astype(float)
+        new = np.concatenate([[True], (self.part[1:] != self.part[:-1]) | (self.context[1:] != self.context[:-1])])
+        self.starts = np.flatnonzero(new)
+        self.of_context = np.cumsum(new) - 1
+
+
+def _asked(grams: _Grams, words: np.ndarray, learned: np.ndarray, chance: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """What the chunk sends to each part of the table."""
+    cuts = np.searchsorted(grams.part, np.arange(parts + 1))
+    sizes = np.diff(np.append(grams.starts, len(grams.first)))
+    for k in np.unique(grams.part).tolist():
+        own = slice(cuts[k], cuts[k + 1])
+        at = slice(*np.searchsorted(grams.starts, cuts[k : k + 2]))
+        lexicon, word = np.unique(words[own], return_inverse=True)
+        lower, lower_of = np.unique(chance[own], return_inverse=True)
+        yield k, _pack(
+            contexts=np.diff(grams.context[grams.starts[at]], prepend=np.uint64(0)), sizes=sizes[at].astype(np.uint32), spread=grams.spread[grams.starts[at]],
+            lexicon=np.diff(lexicon >> WORD, prepend=np.uint64(0)), words=word.astype(np.uint32), learned=learned[own].astype(np.uint32), lower=lower, lower_of=lower_of.astype(np.uint32),
+        )
+
+
+def _probabilities(grams: _Grams, answers: list[bytes], chance: np.ndarray, discounts: np.ndarray, spread: Spread) -> tuple[np.ndarray, np.ndarray]:
+    """Count and probability of each n-gram, from the answers of the parts in order and the probabilities one order below."""
+    answers = [_unpack(x) for x in answers]
+    count = np.concatenate([x["counts"] for x in answers])
+    having = np.concatenate([x["having"].reshape(RELIABLE, -1) for x in answers], axis=1).astype(float)
+    below = np.concatenate([x["below"] for x in answers])
+    hot = np.flatnonzero(grams.spread[grams.starts])
+    if len(hot):
+        known = np.searchsorted(spread.contexts, grams.context[grams.starts[hot]])
+        having[:, hot], below[hot] = spread.having[:, known], spread.below[known]
+    # A context is followed by as many words as it has uses; only small counts are discounted.
+    small = np.arange(1, RELIABLE + 1)
+    uses = grams.uses[grams.starts]
+    alpha = (1 + ((1 - discounts[small]) * small) @ having) / (uses + 1) / (1 - below)
+    share = discounts[np.minimum(count, RELIABLE + 1)] * count / (grams.uses + 1)
+    return count, np.where(count > 0, share, alpha[grams.of_context] * chance)
+
+
+def _evaluate(model: Model, ask: bool):
+    """Follow a chunk's n-grams up the orders answered so far; then ask the next table, or return the scores."""
+
+    def run(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row, answers = chunk.iloc[0], answers.sort_values(["size", "part"])
+        docs, words, place = _unpack(row.docs), _unpack(row.words)["words"], _unpack(row.tokens)["tokens"].astype(np.int64)
+        told = {size: own.data.tolist() for size, own in answers.groupby("size")}
+        uses = np.zeros(len(words), np.uint64)
+        uses[np.argsort(words)] = np.concatenate([_unpack(x)["uses"] for x in told[1]])
+        lengths = docs["lengths"].astype(np.int64)
+        first = np.cumsum(lengths) - lengths
+        begun = uses[np.flatnonzero(words == START)[0]]
+        count, gram = uses[place], words[place]
+        chance = base = (count + 1) / model.total
+        for size in range(2, len(model.orders) + 2 + ask):
+            context, context_uses = np.roll(gram, 1), np.roll(count, 1).astype(np.uint64)
+            context[first], context_uses[first] = START, begun
+            grams = _Grams(model, words, place, context, context_uses)
+            if size == len(model.orders) + 2:
+                learned = np.bincount(grams.of_token, np.repeat(docs["learn"], lengths), len(grams.first))
+                out = [(row.chunk, part, data) for part, data in _asked(grams, words[place[grams.first]], learned, chance[grams.first], model.parts)]
+                return pd.DataFrame(out, columns=["chunk", "part", "data"])
+            found, shares = _probabilities(grams, told[size], chance[grams.first], *model.orders[size - 2])
+            count, chance = found[grams.of_token], shares[grams.of_token]
+            gram = mixed(context * np.uint64(3) + words[place])
+        ids = pd.Series(docs["ids"], dtype="Int64").mask(docs["empty"].astype(bool))
+        sums = lambda values: np.add.reduceat(values, first)
+        return pd.DataFrame({"doc_id": ids, "held_out": ~docs["learn"].astype(bool), "n_tokens": lengths, "n_known": sums((uses[place] > 0).astype(np.int64)), "base_score": sums(np.log10(base)), "score": sums(np.log10(chance))})
+
+    return run
 
 
-def score_texts(docs: DataFrame, learn: str = "learn", split: int = SPLIT) -> DataFrame:
+def _count_grams(group: pd.DataFrame) -> pd.DataFrame:
+    """Answer each chunk; the first row also has the part's numbers of n-grams by count and its pieces of spread contexts."""
+    sent = [_unpack(x) for x in group.data]
+    names = [np.cumsum(x["contexts"], dtype=np.uint64) for x in sent]
+    context = np.concatenate([np.repeat(n, x["sizes"]) for n, x in zip(names, sent, strict=True)])
+    word = np.concatenate([np.cumsum(x["lexicon"], dtype=np.uint64)[x["words"]] for x in sent])
+    order = np.lexsort((word, context))
+    new_context = np.concatenate([[True], context[order][1:] != context[order][:-1]])
+    new_gram = new_context | np.concatenate([[True], word[order][1:] != word[order][:-1]])
+    at = np.flatnonzero(new_gram)
+    count = np.add.reduceat(np.concatenate([x["learned"] for x in sent])[order].astype(np.int64), at)
+    lower = np.concatenate([x["lower"][x["lower_of"]] for x in sent])[order][at]
+    starts = np.flatnonzero(new_context[at])
+    having = np.array([np.add.reduceat(count == r, starts, dtype=np.int64) for r in range(1, RELIABLE + 1)])
+    below = np.add.reduceat(np.where(count > 0, lower, 0), starts)
+    of_row = np.empty(len(order), np.int64)
+    of_row[order] = np.cumsum(new_gram) - 1
+    known, cuts = context[order][at][starts], np.cumsum([0, *[len(x["words"]) for x in sent]])
+    out = []
+    for k, (own, x) in enumerate(zip(names, sent, strict=True)):
+        places = np.searchsorted(known, own)
+        out.append(_pack(counts=count[of_row[cuts[k] : cuts[k + 1]]].astype(np.uint32), having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
+    spread = np.unique(np.concatenate([n[x["spread"]] for n, x in zip(names, sent, strict=True)]))
+    places = np.searchsorted(known, spread)
+    pieces = [{"context": int(c), "having": having[:, p].tolist(), "below": float(below[p])} for c, p in zip(spread, places, strict=True)]
+    found = pd.DataFrame({"chunk": group.chunk, "part": group.part, "data": out, "by_count": None, "spread": None}).astype({"by_count": object, "spread": object}).reset_index(drop=True)
+    found.at[0, "by_count"] = np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3).tolist()
+    found.at[0, "spread"] = pieces
+    return found
+
+
+def _learned_order(answers: DataFrame) -> tuple[np.ndarray, Spread]:
+    """Discounts of one order, and its spread contexts with the pieces of all parts added up."""
+    by_count = answers.agg(*[F.sum(F.col("by_count")[k]) for k in range(RELIABLE + 3)]).first()
+    piece = answers.select(F.explode("spread").alias("of")).select("of.*")
+    hot = piece.groupBy("context").agg(*[F.sum(F.col("having")[k]).alias(f"n{k}") for k in range(RELIABLE)], F.sum("below").alias("below")).orderBy("context").toPandas()
+    having = hot[[f"n{k}" for k in range(RELIABLE)]].to_numpy(float).T
+    return good_turing([x or 0 for x in by_count]), Spread(hot.context.to_numpy(np.uint64), having, hot.below.to_numpy(float))
+
+
+def score_texts(docs: DataFrame, learn: str = "learn", split: int = SPLIT, order: int = ORDER, part_bytes: int = PART_BYTES) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` per row of ``doc_id, text`` and a flag.
 
-    The model learns from rows whose flag is true. ``score`` is its log10 probability of the
-    text, ``base_score`` that of single words. The pairs after a word used ``split`` times or
-    more are spread over the parts.
+    The model learns n-grams of up to ``order`` words from rows whose flag is true. ``score``
+    is its log10 probability of the text, ``base_score`` that of single words. ``split`` and
+    ``part_bytes`` set how the tables are cut and change no score.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.col(learn).alias("learn"))
-    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
     chunks = texts.mapInArrow(_tokenise, "chunk bigint, docs binary, words binary, tokens binary").checkpoint()
     asked = chunks.select("chunk", "words").mapInArrow(_ask_words(parts), "chunk bigint, part bigint, words binary")
-    answers = asked.groupBy("part").applyInPandas(_count_words, "chunk bigint, part bigint, uses binary, tokens bigint, distinct bigint").checkpoint()
-    tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
-    total = float(tokens + distinct + 1)
-    sent = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_pairs(parts, total, split), "chunk bigint, part bigint, head boolean, data binary")
-    scored = sent.groupBy("part").applyInPandas(_score_pairs(total, split), "chunk bigint, context bigint, sums binary, seen double, below double, head binary").checkpoint()
-    alpha = scored.where("chunk is null").groupBy(F.col("context").alias("of")).agg(F.log10((1 - F.sum("seen")) / (1 - F.sum("below"))).alias("alpha"))
-    sums = scored.where("sums is not null").join(alpha, F.col("context") == F.col("of"), "left").select("chunk", F.lit(None).cast("binary").alias("data"), "sums", F.coalesce("alpha", F.lit(1.0)).alias("factor"))
-    heads = scored.where("head is not null").select("chunk", F.col("head").alias("data"), F.lit(None).cast("binary").alias("sums"), F.lit(0.0).alias("factor"))
+    uses = asked.groupBy("part").applyInPandas(_count_words, "chunk bigint, part bigint, uses binary, tokens bigint, distinct bigint").checkpoint()
+    tokens, distinct = (x or 0 for x in uses.agg(F.sum("tokens"), F.sum("distinct")).first())
+    model = Model(parts, max(split, tokens // MOST_SPREAD), float(tokens + distinct + 1))
+    answers = uses.select("chunk", "part", F.lit(1).alias("size"), F.col("uses").alias("data"))
+    schema = "chunk bigint, part bigint, data binary, by_count array<bigint>, spread array<struct<context bigint, having array<bigint>, below double>>"
+    for size in range(2, order + 1):
+        asked = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_evaluate(model, True), "chunk bigint, part bigint, data binary")
+        told = asked.groupBy("part").applyInPandas(_count_grams, schema).checkpoint()
+        model = replace(model, orders=(*model.orders, _learned_order(told)))
+        answers = answers.unionByName(told.select("chunk", "part", F.lit(size).alias("size"), "data"))
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    found = heads.unionByName(sums).groupBy("chunk").applyInPandas(_finish, schema)
+    found = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_evaluate(model, False), schema)
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
