@@ -8,8 +8,8 @@ held back, so that ``alpha`` is never zero. A text begins after start tokens.
 
 Words are 64-bit hashes. Texts become chunks of token numbers, stored once. Counts live in
 tables partitioned by context, one per order. A chunk asks the table of each order for the
-counts of its distinct n-grams, and for how many words have each small count after their
-contexts, which is all that ``alpha`` needs. It works out its probabilities itself, so the
+counts of its distinct n-grams. Where one was never learned, it also hears how many words have
+each small count after the context, which is all that ``alpha`` needs. It works out its probabilities itself, so the
 discounts come from the counts of the whole corpus, and a score does not depend on how the
 tables are cut. N-grams after a frequent context are spread over several parts, whose sums
 are added up and handed to all chunks: a context is spread only if it makes up a millionth
@@ -189,16 +189,19 @@ def _probabilities(grams: _Grams, answers: list[bytes], chance: np.ndarray, disc
     """Count and probability of each n-gram, from the answers of the parts in order and the probabilities one order below."""
     answers = [_unpack(x) for x in answers]
     count = np.concatenate([x["counts"] for x in answers])
+    # Only contexts with a word that was never learned after them need an alpha.
+    backed = np.flatnonzero(np.minimum.reduceat(count, grams.starts) == 0)
     having = np.concatenate([x["having"].reshape(RELIABLE, -1) for x in answers], axis=1).astype(float)
     below = np.concatenate([x["below"] for x in answers])
-    hot = np.flatnonzero(grams.spread[grams.starts])
+    starts = grams.starts[backed]
+    hot = np.flatnonzero(grams.spread[starts])
     if len(hot):
-        known = np.searchsorted(spread.contexts, grams.context[grams.starts[hot]])
+        known = np.searchsorted(spread.contexts, grams.context[starts[hot]])
         having[:, hot], below[hot] = spread.having[:, known], spread.below[known]
     # A context is followed by as many words as it has uses; only small counts are discounted.
     small = np.arange(1, RELIABLE + 1)
-    uses = grams.uses[grams.starts]
-    alpha = (1 + ((1 - discounts[small]) * small) @ having) / (uses + 1) / (1 - below)
+    alpha = np.ones(len(grams.starts))
+    alpha[backed] = (1 + ((1 - discounts[small]) * small) @ having) / (grams.uses[starts] + 1) / (1 - below)
     share = discounts[np.minimum(count, RELIABLE + 1)] * count / (grams.uses + 1)
     return count, np.where(count > 0, share, alpha[grams.of_context] * chance)
 
@@ -255,8 +258,10 @@ def _count_grams(group: pd.DataFrame) -> pd.DataFrame:
     known, cuts = context[order][at][starts], np.cumsum([0, *[len(x["words"]) for x in sent]])
     out = []
     for k, (own, x) in enumerate(zip(names, sent, strict=True)):
-        places = np.searchsorted(known, own)
-        out.append(_pack(counts=count[of_row[cuts[k] : cuts[k + 1]]].astype(np.uint32), having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
+        counts = count[of_row[cuts[k] : cuts[k + 1]]].astype(np.uint32)
+        backed = np.minimum.reduceat(counts, np.cumsum(x["sizes"], dtype=np.int64) - x["sizes"]) == 0
+        places = np.searchsorted(known, own[backed])
+        out.append(_pack(counts=counts, having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
     spread = np.unique(np.concatenate([n[x["spread"]] for n, x in zip(names, sent, strict=True)]))
     places = np.searchsorted(known, spread)
     pieces = [{"context": int(c), "having": having[:, p].tolist(), "below": float(below[p])} for c, p in zip(spread, places, strict=True)]
