@@ -1,10 +1,9 @@
 """Customers registered more than once under different ids, despite misspelt names and changed contact data.
 
 Two registrations are compared if they share a birthday, phone number or address and also
-one of the rarer letter groups of their names. How much an agreement says is learned from
-the compared pairs themselves: each field agrees with one chance where both belong to the
-same person and with another where they do not, and both chances and the share of equal
-persons are fitted until they explain how often each pattern of agreements occurs.
+one of the rarer letter groups of their names. How much an agreement says is learned: how
+often a field agrees between different people comes from registrations paired at random, and
+how often it does for one person is fitted to the compared pairs.
 """
 
 from __future__ import annotations
@@ -66,23 +65,43 @@ def compared_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select(F.col("a.customer_id").alias("customer_id"), F.col("b.customer_id").alias("other_id"), *[_compared("a", "b", f) for f in FIELDS])
 
 
-def match_chances(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.ndarray:
-    """How likely the pairs of each pattern of comparisons are one person, fitted to how often each pattern occurs."""
-    levels = np.arange(MISSING)
-    met = (patterns[:, :, None] == levels).astype(float)
-    equal = np.tile([0.05, 0.15, 0.8], (patterns.shape[1], 1))
-    other = np.tile([0.8, 0.05, 0.15], (patterns.shape[1], 1))
-    share = 0.1
+def random_pairs(rows: DataFrame, people: int) -> DataFrame:
+    """About as many pairs as there are registrations, drawn by two hashes of their ids, and how each field compares."""
+    drawn = lambda side, seed: rows.select(F.struct("customer_id", *FIELDS).alias(side), F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(people)).alias("drawn"))
+    pairs = drawn("a", 1).join(drawn("b", 2), "drawn").where("a.customer_id <> b.customer_id")
+    return pairs.select(*[_compared("a", "b", f) for f in FIELDS])
+
+
+def _levels(patterns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Share of each level among the comparisons of each field; half a pair is added, so that none is zero."""
+    met = patterns[:, :, None] == np.arange(MISSING)
+    found = np.einsum("p,pfl->fl", weights, met) + 0.5
+    return found / found.sum(1, keepdims=True)
+
+
+def match_chances(patterns: np.ndarray, counts: np.ndarray, strangers: np.ndarray, all_pairs: float, steps: int = 100) -> np.ndarray:
+    """How likely the pairs of each pattern of comparisons are one person.
+
+    ``strangers`` has the share of each level per field between different people; the same
+    shares for one person, and how many of ``all_pairs`` are one person, are fitted.
+    """
+    met = (patterns[:, :, None] == np.arange(MISSING)).astype(float)
+    equal = np.tile([0.1, 0.3, 0.6], (patterns.shape[1], 1))
+    share = 0.5 * counts.sum() / all_pairs
     for _ in range(steps):
-        odds = np.log(share / (1 - share)) + np.einsum("pfl,fl->p", met, np.log(equal / other))
+        odds = np.log(share / (1 - share)) + np.einsum("pfl,fl->p", met, np.log(equal / strangers))
         chance = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-        share = np.clip((chance * counts).sum() / counts.sum(), 1e-9, 1 - 1e-9)
-        # Half a pair is added to each level, so that no chance becomes zero.
-        equal, other = (np.einsum("p,pfl->fl", w * counts, met) + 0.5 for w in (chance, 1 - chance))
-        equal, other = equal / equal.sum(1, keepdims=True), other / other.sum(1, keepdims=True)
+        share = np.clip((chance * counts).sum() / all_pairs, 1e-18, 0.5)
+        equal = _levels(patterns, chance * counts)
     return chance
 
 
+def _patterns(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of comparisons and their counts; four fields with at most four levels each make few."""
+    found = pairs.groupBy(*FIELDS).count().collect()
+    return np.array([[r[f] for f in FIELDS] for r in found]).reshape(-1, len(FIELDS)), np.array([r["count"] for r in found], float)
+
+
 def link_customers(customers: DataFrame) -> DataFrame:
     """``customer_id, other_id, chance``: pairs of ids, the smaller first, that are surely one person.
 
@@ -92,13 +111,12 @@ def link_customers(customers: DataFrame) -> DataFrame:
     """
     rows = registrations(customers)
     pairs = compared_pairs(rows)
-    # There are at most four comparisons of each of the four fields, so few patterns.
-    counted = pairs.groupBy(*FIELDS).count().collect()
+    patterns, counts = _patterns(pairs)
     same = F.min("customer_id").over(Window.partitionBy(*FIELDS))
     copies = rows.where("birthday is not null and coalesce(phone, address) is not null").select(same.alias("customer_id"), F.col("customer_id").alias("other_id"), F.lit(1.0).alias("chance")).where("customer_id < other_id")
-    if counted:
-        patterns = np.array([[r[f] for f in FIELDS] for r in counted])
-        chances = match_chances(patterns, np.array([r["count"] for r in counted], float))
+    if len(patterns):
+        people = rows.count()
+        chances = match_chances(patterns, counts, _levels(*_patterns(random_pairs(rows, people))), people * (people - 1) / 2)
         sure = [(*map(int, p), float(c)) for p, c in zip(patterns, chances, strict=True) if c >= SURE and p[0] in (NEAR, EQUAL)]
         known = customers.sparkSession.createDataFrame(sure, ", ".join(f"{f} int" for f in FIELDS) + ", chance double")
         copies = copies.unionByName(pairs.join(F.broadcast(known), list(FIELDS)).select("customer_id", "other_id", "chance"))
