@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tillroll.plans.linkage import link_customers
+from tillroll.plans.linkage import compared_pairs, link_customers, random_pairs, registrations
 from tillroll.sources.tables import SCHEMAS
 
 SYLLABLES = "bel dun fen kar lo mi nax or pa quen ris sel tor ul va wen zor".split()
@@ -41,3 +41,9 @@ def test_planted_registrations_are_found(spark):
 
 def test_no_customers(spark):
     assert link_customers(spark.createDataFrame([], SCHEMAS["customers"])).count() == 0
+
+
+def test_compared_rows_are_not_gathered_at_the_driver(spark):
+    rows = registrations(spark.createDataFrame(made_up_customers(random.Random(2), 50), SCHEMAS["customers"]))
+    for pairs in (compared_pairs(rows), random_pairs(rows, 50)):
+        assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()

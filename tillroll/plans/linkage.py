@@ -4,6 +4,10 @@ Two registrations are compared if they share a birthday, phone number or address
 one of the rarer letter groups of their names. How much an agreement says is learned: how
 often a field agrees between different people comes from registrations paired at random, and
 how often it does for one person is fitted to the compared pairs.
+
+Every registration meets others under several keys, so the rows compared are many times the
+customers. Spark judges a join's size by the customers; the joins of such rows are therefore
+told to merge sorted rows, or they would be gathered at the driver and sent to every executor.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_mdy
 from tillroll.functions.text import squeeze_spaces
+from tillroll.session import StepTables
 from tillroll.sources.tables import read_table
 
 FIELDS = ("name", "birthday", "phone", "address")
@@ -41,7 +46,7 @@ def _rare_groups(names: DataFrame) -> DataFrame:
     split = names.select("name", F.explode(every).alias("group"))
     uses = split.groupBy("group").agg(F.count(F.lit(1)).alias("uses"))
     name = Window.partitionBy("name")
-    placed = split.join(uses, "group").withColumns({"place": F.row_number().over(name.orderBy("uses", "group")), "all": F.count(F.lit(1)).over(name)})
+    placed = split.join(uses.hint("merge"), "group").withColumns({"place": F.row_number().over(name.orderBy("uses", "group")), "all": F.count(F.lit(1)).over(name)})
     return placed.where(F.col("place") <= F.col("all") - F.ceil(F.col("all") * SHARED) + 1).groupBy("name").agg(F.collect_list("group").alias("groups"))
 
 
@@ -56,19 +61,19 @@ def _compared(left: str, right: str, field: str) -> Column:
 def compared_pairs(rows: DataFrame) -> DataFrame:
     """``customer_id, other_id`` and how each field compares, for pairs of registrations that may be one person."""
     distinct = rows.groupBy(*FIELDS).agg(F.min("customer_id").alias("customer_id"))
-    keyed = distinct.join(_rare_groups(distinct.select("name").distinct()), "name")
+    keyed = distinct.join(_rare_groups(distinct.select("name").distinct()).hint("merge"), "name")
     shared = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in FIELDS[1:]]))
     keyed = keyed.select(F.struct("customer_id", *FIELDS).alias("row"), shared.alias("shared"), "groups").where("shared.value is not null")
     keyed = keyed.select("row", "shared", F.explode("groups").alias("group"))
     a, b = (keyed.select(F.col("row").alias(side), "shared", "group") for side in ("a", "b"))
-    pairs = a.join(b, ["shared", "group"]).where("a.customer_id < b.customer_id").select("a", "b").distinct()
+    pairs = a.join(b.hint("merge"), ["shared", "group"]).where("a.customer_id < b.customer_id").select("a", "b").distinct()
     return pairs.select(F.col("a.customer_id").alias("customer_id"), F.col("b.customer_id").alias("other_id"), *[_compared("a", "b", f) for f in FIELDS])
 
 
 def random_pairs(rows: DataFrame, people: int) -> DataFrame:
     """About as many pairs as there are registrations, drawn by two hashes of their ids, and how each field compares."""
     drawn = lambda side, seed: rows.select(F.struct("customer_id", *FIELDS).alias(side), F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(people)).alias("drawn"))
-    pairs = drawn("a", 1).join(drawn("b", 2), "drawn").where("a.customer_id <> b.customer_id")
+    pairs = drawn("a", 1).join(drawn("b", 2).hint("merge"), "drawn").where("a.customer_id <> b.customer_id")
     return pairs.select(*[_compared("a", "b", f) for f in FIELDS])
 
 
@@ -109,8 +114,9 @@ def link_customers(customers: DataFrame) -> DataFrame:
     not with one another. Customers without a name are linked with nobody. Names must be
     equal or close, whatever else agrees: members of a household share address and phone.
     """
-    rows = registrations(customers)
-    pairs = compared_pairs(rows)
+    steps = StepTables(customers.sparkSession)
+    rows = steps.write(registrations(customers))
+    pairs = steps.write(compared_pairs(rows))
     patterns, counts = _patterns(pairs)
     same = F.min("customer_id").over(Window.partitionBy(*FIELDS))
     copies = rows.where("birthday is not null and coalesce(phone, address) is not null").select(same.alias("customer_id"), F.col("customer_id").alias("other_id"), F.lit(1.0).alias("chance")).where("customer_id < other_id")
