@@ -52,3 +52,19 @@ def test_streams_equal_batches(spark, scratch_dir):
     again = spark.createDataFrame([(1, "2/1/17", "9:00", 1, None, 1)], "sale_id long, date_text string, time_text string, store_id long, customer_id long, change int")
     corrections._RevenueSink(spark, f"{state}/revenue", sale_amounts(items, products))(again, 2)
     assert as_bag(corrections.corrected_revenue_result(spark, f"{state}/revenue").collect()) == before
+
+
+def keeps_no_state(query):
+    """Whether what stands is kept in tables and takes no memory of the running query."""
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"] == []
+
+
+def made_up_stream(spark, folder):
+    spark.createDataFrame(made_up_sales(random.Random(5), 4, 20), SCHEMAS["receipts"]).write.parquet(f"{folder}/in")
+    return spark.readStream.schema(SCHEMAS["receipts"]).parquet(f"{folder}/in")
+
+
+def test_revenue_keeps_no_state_in_memory(spark, scratch_dir):
+    items, products = (spark.createDataFrame([], SCHEMAS[name]) for name in ("line_items", "products"))
+    assert keeps_no_state(corrections.start_corrected_revenue(spark, made_up_stream(spark, scratch_dir), items, products, f"{scratch_dir}/state"))

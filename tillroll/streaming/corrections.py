@@ -1,9 +1,10 @@
 """Results kept current while later rows correct sales already counted.
 
-``standing_changes`` turns the stream of sales rows into a stream of changes: the row
-that stands for a sale so far is taken back, and the one that replaces it is added. What
-stands per sale is kept in the query's state store, so a batch touches only its own
-sales. Jobs apply the changes to a stored result, once per batch.
+``StandingSales`` turns each batch of sales rows into changes: the row that stands for a
+sale so far is taken back, and the one that replaces it is added. The changes are kept as
+a log of tables, so the rows that stand are found again by a join with the batch's sales
+and take no memory between batches. Jobs apply the changes to a stored result, once per
+batch.
 
 A sale's row is replaced by one received later; among rows received at the same moment
 the order of ``latest_receipts`` decides, so the outcome does not depend on how rows are
@@ -12,16 +13,12 @@ cut into batches. Repeated rows change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.dates import parse_mdy
-from tillroll.operators.keys import latest_products
+from tillroll.operators.keys import latest_products, latest_receipts, receipt_tie_break
 from tillroll.operators.revenue import MONEY, sale_amounts
 from tillroll.plans.daily import sale_times
 from tillroll.plans.trading import trips_of
@@ -30,45 +27,29 @@ from tillroll.sources.stored import BatchLog, StoredTable
 from tillroll.streaming.jobs import AVAILABLE_NOW, Trigger, start_batches
 from tillroll.streaming.sinks import BATCH_SCHEMA, last_batch
 
-# Ids travel as decimals, which pandas keeps exact beside nulls; the time of receipt as text, which sorts alike.
-STANDING = "received string, date_text string, time_text string, store_id decimal(20,0), customer_id decimal(20,0)"
-
-
-def _replaces(new: tuple, old: tuple) -> bool:
-    """Whether a sale's row counts instead of another: received later, or first in order of its fields, nulls first."""
-    if new[0] != old[0]:
-        return (new[0] or "") > (old[0] or "")
-    nulls_first = lambda row: [(x is not None, x) for x in row[1:]]
-    return nulls_first(new) < nulls_first(old)
-
+CHANGES = "sale_id bigint, date_text string, time_text string, store_id bigint, customer_id bigint, received_at timestamp_ntz, change int"
 
-def _change_standing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = tuple(state.get) if state.exists else None
-    standing = before
-    for rows in batches:
-        rows = rows.drop(columns="sale_id").astype(object)
-        for row in rows.where(rows.notna(), None).itertuples(index=False, name=None):
-            if standing is None or _replaces(row, standing):
-                standing = row
-    if standing != before:
-        state.update(standing)
-        changes = [(*key, *row[1:], change) for row, change in ((before, -1), (standing, 1)) if row is not None]
-        yield pd.DataFrame(changes, columns=["sale_id", "date_text", "time_text", "store_id", "customer_id", "change"])
 
+class StandingSales:
+    """The sales rows that stand, as a log of changes: 1 for a row that now stands for its sale, -1 for the one it replaces."""
 
-def standing_changes(receipts: DataFrame) -> DataFrame:
-    """``sale_id, date_text, time_text, store_id, customer_id, change`` from a stream of sales rows.
-
-    ``change`` is 1 for a row that now stands for its sale and -1 for the one it replaces.
-    """
-    exact = lambda name: F.col(name).cast("decimal(20,0)").alias(name)
-    # Sales without an id are one sale, as in ``latest_receipts``.
-    rows = receipts.select(
-        F.coalesce(F.col("sale_id").cast("string"), F.lit("")).alias("sale_id"), F.col("received_at").cast("string").alias("received"), "date_text", "time_text", exact("store_id"), exact("customer_id")
-    )
-    schema = "sale_id string, date_text string, time_text string, store_id decimal(20,0), customer_id decimal(20,0), change int"
-    changes = rows.groupBy("sale_id").applyInPandasWithState(_change_standing, schema, STANDING, "update", GroupStateTimeout.NoTimeout)
-    return changes.withColumns({name: F.col(name).cast("bigint") for name in ("store_id", "customer_id")} | {"sale_id": F.col("sale_id").try_cast("bigint")})
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.log = BatchLog(spark, f"{state_dir}/standing")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The changes that a batch of sales rows makes; a batch delivered again makes the same ones."""
+        if not self.log.is_committed(batch_id):
+            new = latest_receipts(batch)
+            touched = batch.select(F.col("sale_id").alias("touched"))
+            # Of the rows that ever stood for a sale, the latest still does.
+            stood = self.log.read("changes", CHANGES).where("change = 1").drop("change")
+            stood = latest_receipts(stood.join(touched, F.col("sale_id").eqNullSafe(F.col("touched")), "left_semi"))
+            both = stood.withColumn("stood", F.lit(True)).unionByName(new.withColumn("stood", F.lit(False)))
+            latest = Window.partitionBy("sale_id").orderBy(F.desc_nulls_last("received_at"), *receipt_tie_break(), F.desc("stood"))
+            stands = F.row_number().over(latest) == 1
+            change = F.when(stands & ~F.col("stood"), 1).when(~stands & F.col("stood"), -1)
+            self.log.commit(batch_id, {"changes": both.withColumn("change", change).where("change is not null").drop("stood")})
+        return self.log.read_batch(batch_id, "changes", CHANGES)
 
 
 # --- revenue per store and day ------------------------------------------------------------------
@@ -77,10 +58,11 @@ TOTALS = "store_id bigint, sale_date date, revenue decimal(38,2), lines bigint"
 
 
 class _RevenueSink:
-    """Adds each batch's changes to the totals per store and day; a batch delivered again is ignored."""
+    """Adds the changes each batch makes to the totals per store and day; a batch delivered again is ignored."""
 
     def __init__(self, spark: SparkSession, state_dir: str, amounts: DataFrame | None = None):
         self.spark, self.amounts = spark, amounts
+        self.standing = StandingSales(spark, state_dir)
         self.totals = StoredTable(spark, f"{state_dir}/totals")
 
     def current(self) -> DataFrame:
@@ -90,7 +72,7 @@ class _RevenueSink:
         done = last_batch(self.totals)
         if done is not None and batch_id <= done:
             return
-        changes = batch.where(F.col("store_id").isNotNull()).join(self.amounts, "sale_id")
+        changes = self.standing.changes(batch, batch_id).where(F.col("store_id").isNotNull()).join(self.amounts, "sale_id")
         signed = changes.select("store_id", parse_mdy("date_text").alias("sale_date"), (F.col("amount") * F.col("change")).cast(MONEY).alias("revenue"), (F.col("lines") * F.col("change")).alias("lines"))
         summed = self.current().unionByName(signed).groupBy("store_id", "sale_date").agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("lines").alias("lines"))
         self.totals.commit({"data": summed.where("lines > 0"), "batch": self.spark.createDataFrame([(batch_id,)], BATCH_SCHEMA)})
@@ -105,7 +87,7 @@ def start_corrected_revenue(
     """
     ensure_checkpoint_dir(spark)
     amounts = sale_amounts(items, latest_products(products)).select("sale_id", "amount", "lines").checkpoint()
-    return start_batches(standing_changes(receipts), state_dir, "corrected_revenue", _RevenueSink(spark, state_dir, amounts), trigger)
+    return start_batches(receipts, state_dir, "corrected_revenue", _RevenueSink(spark, state_dir, amounts), trigger, "append")
 
 
 def corrected_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -126,6 +108,7 @@ class _TripSink:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
+        self.standing = StandingSales(spark, state_dir)
         self.visits = BatchLog(spark, f"{state_dir}/visits")
         self.trips = StoredTable(spark, f"{state_dir}/trips")
 
@@ -136,7 +119,7 @@ class _TripSink:
         done = last_batch(self.trips)
         if done is not None and batch_id <= done:
             return
-        known = sale_times(batch.where(F.col("customer_id").isNotNull()))
+        known = sale_times(self.standing.changes(batch, batch_id).where(F.col("customer_id").isNotNull()))
         self.visits.commit(batch_id, {"visits": known.select("customer_id", "store_id", "sale_time", "sale_id", "change")})
         changed = self.visits.read_batch(batch_id, "visits", VISITS).select("customer_id").distinct()
         visits = self.visits.read("visits", VISITS).join(changed, "customer_id", "left_semi")
@@ -148,7 +131,7 @@ class _TripSink:
 
 def start_shopping_trips(spark: SparkSession, receipts: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Shopping trips (``trips_of``) from streaming sales; a late row may extend a trip or join two into one."""
-    return start_batches(standing_changes(receipts), state_dir, "shopping_trips", _TripSink(spark, state_dir), trigger)
+    return start_batches(receipts, state_dir, "shopping_trips", _TripSink(spark, state_dir), trigger, "append")
 
 
 def shopping_trips_result(spark: SparkSession, state_dir: str) -> DataFrame:
