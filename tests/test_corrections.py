@@ -68,3 +68,7 @@ def made_up_stream(spark, folder):
 def test_revenue_keeps_no_state_in_memory(spark, scratch_dir):
     items, products = (spark.createDataFrame([], SCHEMAS[name]) for name in ("line_items", "products"))
     assert keeps_no_state(corrections.start_corrected_revenue(spark, made_up_stream(spark, scratch_dir), items, products, f"{scratch_dir}/state"))
+
+
+def test_trips_keep_no_state_in_memory(spark, scratch_dir):
+    assert keeps_no_state(corrections.start_shopping_trips(spark, made_up_stream(spark, scratch_dir), f"{scratch_dir}/state"))
