@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_month, parse_mdy, parse_mdy_relative
 from tillroll.functions.text import trim_pad
-from tillroll.operators.keys import latest_products, latest_receipts, latest_stores
+from tillroll.operators.keys import latest_products, latest_receipts, latest_stores, spread_by_key
 from tillroll.operators.rankings import top_n, top_n_per_group
 from tillroll.operators.revenue import MONEY, money_sum, sale_facts
 from tillroll.plans.sql_common import LATEST_PRODUCTS, LATEST_RECEIPTS, LATEST_STORES, mdy_date, pad_trim
@@ -53,9 +53,9 @@ def _with_store(facts: DataFrame, t: SalesTables) -> DataFrame:
 
 
 def _lines_of_known_sales(t: SalesTables) -> DataFrame:
-    """Line rows whose sale exists, not yet checked against the catalogue."""
+    """Line rows whose sale exists, not yet checked against the catalogue, dealt by sale."""
     lines = t.line_items.select("sale_id", "product_id", "quantity")
-    return lines.join(t.receipts.select("sale_id"), "sale_id", "left_semi")
+    return lines.join(spread_by_key(t.receipts.select("sale_id"), "sale_id", lines.count()), "sale_id", "left_semi")
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
