@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import baskets_of
+from tillroll.operators import keys
+from tillroll.operators.baskets import baskets_of, frequent_pairs
 from tillroll.plans import analytics, integrity
 from tillroll.plans.daily import daily_sales_timeline_entries
 from tillroll.sources.tables import SCHEMAS, SalesTables
@@ -68,6 +71,17 @@ def test_products_meet_the_catalogue_after_their_lines_are_summed(spark, hot_pro
     assert plan.index("Join Inner") < plan.index("Aggregate [product_id") < plan.index("Join LeftSemi")
 
 
+def pairs(spark, folder):
+    return frequent_pairs(baskets(spark, folder), 2)
+
+
+@pytest.mark.parametrize("job", [analytics.product_revenue, baskets, pairs], ids=lambda job: job.__name__)
+def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, job):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
+    plan = job(spark, hot_product)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(sale_id#\d+L, 61\)", plan)
+
+
 def test_a_dominant_day_is_numbered_by_several_tasks(spark):
     # Made-up sales: nearly all on one day, a few a minute.
     sales = spark.range(20_000).selectExpr(

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import spread_by_key
 from tillroll.session import StepTables, ensure_checkpoint_dir
 
 
@@ -25,13 +26,13 @@ def baskets_of(items: DataFrame, receipts: DataFrame, products: DataFrame) -> Da
     # aggregation Spark can split a product that is on many lines.
     lines = items.select("sale_id", "product_id")
     lines = lines.join(products.select("product_id"), "product_id", "left_semi")
-    lines = lines.join(receipts.select("sale_id"), "sale_id", "left_semi")
+    lines = lines.join(spread_by_key(receipts.select("sale_id"), "sale_id", items.count()), "sale_id", "left_semi")
     return lines.distinct()
 
 
 def basket_count(baskets: DataFrame) -> int:
     """N: the number of non-empty baskets (one number to the driver)."""
-    return baskets.select("sale_id").distinct().count()
+    return spread_by_key(baskets.select("sale_id"), "sale_id", baskets.count()).distinct().count()
 
 
 def support_threshold(n_baskets: int, share: float, floor: int = 2) -> int:
@@ -51,7 +52,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     frequent = item_counts(baskets).where(F.col("n") >= min_count).select("product_id")
     fb = baskets.join(frequent, "product_id", "left_semi")
     a = fb.select("sale_id", F.col("product_id").alias("product_a"))
-    b = fb.select("sale_id", F.col("product_id").alias("product_b"))
+    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", baskets.count())
     pairs = a.join(b, "sale_id").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
     return counted.where(F.col("sales") >= min_count)
@@ -95,6 +96,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int | None =
     )
     fb = baskets.join(level.select(F.col("items")[0].alias("product_id")), "product_id", "left_semi").checkpoint()
     held = fb.select("sale_id", F.array("product_id").alias("items"))
+    fb = spread_by_key(fb, "sale_id", fb.count())
     results = [level]
     k = 1
     while (max_size is None or k < max_size) and not level.isEmpty():
@@ -131,14 +133,15 @@ def grouped_pair_rules(baskets: DataFrame, group: str, share: float, min_confide
     formed only from items frequent within the group. Output: group,
     antecedent, consequent, sales, support, confidence, lift.
     """
-    sizes = baskets.groupBy(group).agg(F.countDistinct("sale_id").alias("n_baskets"))
+    sales = spread_by_key(baskets.select(group, "sale_id"), "sale_id", baskets.count()).distinct()
+    sizes = sales.groupBy(group).agg(F.count("sale_id").alias("n_baskets"))
     need = F.greatest(F.lit(floor), F.ceil(F.lit(share) * F.col("n_baskets") - F.lit(1e-9))).cast("bigint")
     sizes = sizes.withColumn("need", need)
     counts = baskets.groupBy(group, "product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = _join_null_safe(counts, sizes, [group]).where(F.col("n") >= F.col("need")).select(group, "product_id")
     fb = _join_null_safe(baskets, frequent, [group, "product_id"], "left_semi")
     a = fb.select(group, "sale_id", F.col("product_id").alias("product_a"))
-    b = fb.select("sale_id", F.col("product_id").alias("product_b"))
+    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", baskets.count())
     pairs = a.join(b, "sale_id").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy(group, "product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
     counted = _join_null_safe(counted, sizes, [group]).where(F.col("sales") >= F.col("need"))
