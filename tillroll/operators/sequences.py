@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import spread_by_key
 from tillroll.session import StepTables
 
 
 def frequent_sequences(purchases: DataFrame, min_customers: int) -> DataFrame:
     """``pattern, customers`` of all patterns of two or more products from ``customer_id, product_id, sale_time``."""
     steps = StepTables(purchases.sparkSession)
-    bought = purchases.distinct()
-    often = bought.groupBy("product_id").agg(F.count_distinct("customer_id").alias("n")).where(F.col("n") >= min_customers)
+    purchases = steps.write(purchases)
+    bought = spread_by_key(purchases, "customer_id", purchases.count()).distinct()
+    buyers = bought.select("customer_id", "product_id").distinct()
+    often = buyers.groupBy("product_id").agg(F.count("customer_id").alias("n")).where(F.col("n") >= min_customers)
     bought = steps.write(bought.join(often.select("product_id"), "product_id", "left_semi"))
     first = bought.groupBy("customer_id", F.array("product_id").alias("pattern")).agg(F.min("sale_time").alias("done_at"))
     found = []
