@@ -82,6 +82,14 @@ def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, j
     assert re.search(r"hashpartitioning\(sale_id#\d+L, 61\)", plan)
 
 
+@pytest.mark.parametrize("job", [baskets], ids=lambda job: job.__name__)
+def test_many_lines_are_not_sorted_by_product(spark, hot_product, monkeypatch, job):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
+    plan = job(spark, hot_product)._jdf.queryExecution().executedPlan().toString()
+    semi = re.findall(r"(\w+Join) \[[^\]]*product_id[^\]]*\], \[[^\]]*\], LeftSemi", plan)
+    assert semi and set(semi) == {"ShuffledHashJoin"}
+
+
 def test_a_dominant_day_is_numbered_by_several_tasks(spark):
     # Made-up sales: nearly all on one day, a few a minute.
     sales = spark.range(20_000).selectExpr(

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import spread_by_key
+from tillroll.operators.keys import hashed_if_many, spread_by_key
 from tillroll.session import StepTables, ensure_checkpoint_dir
 
 
@@ -24,9 +24,9 @@ def baskets_of(items: DataFrame, receipts: DataFrame, products: DataFrame) -> Da
     """Distinct (sale_id, product_id) of lines whose sale and product exist."""
     # The keys keep their repeats: a semi join needs no distinct ones, and without that
     # aggregation Spark can split a product that is on many lines.
-    lines = items.select("sale_id", "product_id")
-    lines = lines.join(products.select("product_id"), "product_id", "left_semi")
-    lines = lines.join(spread_by_key(receipts.select("sale_id"), "sale_id", items.count()), "sale_id", "left_semi")
+    lines, n = items.select("sale_id", "product_id"), items.count()
+    lines = lines.join(hashed_if_many(products.select("product_id"), n), "product_id", "left_semi")
+    lines = lines.join(spread_by_key(receipts.select("sale_id"), "sale_id", n), "sale_id", "left_semi")
     return lines.distinct()
 
 
@@ -94,7 +94,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int | None =
         .select(F.array("product_id").alias("items"), F.col("n").alias("sales"))
         .checkpoint()
     )
-    fb = baskets.join(level.select(F.col("items")[0].alias("product_id")), "product_id", "left_semi").checkpoint()
+    frequent = hashed_if_many(level.select(F.col("items")[0].alias("product_id")), baskets.count())
+    fb = baskets.join(frequent, "product_id", "left_semi").checkpoint()
     held = fb.select("sale_id", F.array("product_id").alias("items"))
     fb = spread_by_key(fb, "sale_id", fb.count())
     results = [level]
