@@ -82,7 +82,7 @@ def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, j
     assert re.search(r"hashpartitioning\(sale_id#\d+L, 61\)", plan)
 
 
-@pytest.mark.parametrize("job", [baskets], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [baskets, pairs], ids=lambda job: job.__name__)
 def test_many_lines_are_not_sorted_by_product(spark, hot_product, monkeypatch, job):
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
     plan = job(spark, hot_product)._jdf.queryExecution().executedPlan().toString()

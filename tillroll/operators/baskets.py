@@ -49,10 +49,11 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
 
     Pairs are only formed from items that are frequent on their own.
     """
+    n = baskets.count()
     frequent = item_counts(baskets).where(F.col("n") >= min_count).select("product_id")
-    fb = baskets.join(frequent, "product_id", "left_semi")
+    fb = baskets.join(hashed_if_many(frequent, n), "product_id", "left_semi")
     a = fb.select("sale_id", F.col("product_id").alias("product_a"))
-    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", baskets.count())
+    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", n)
     pairs = a.join(b, "sale_id").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
     return counted.where(F.col("sales") >= min_count)
