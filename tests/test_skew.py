@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import keys
-from tillroll.operators.baskets import baskets_of, frequent_pairs
+from tillroll.operators.baskets import baskets_of, frequent_pairs, grouped_pair_rules
 from tillroll.plans import analytics, integrity
 from tillroll.plans.daily import daily_sales_timeline_entries
 from tillroll.sources.tables import SCHEMAS, SalesTables
@@ -75,6 +75,10 @@ def pairs(spark, folder):
     return frequent_pairs(baskets(spark, folder), 2)
 
 
+def rules(spark, folder):
+    return grouped_pair_rules(baskets(spark, folder).withColumn("state", F.lit("Texas")), "state", 0.001, 0.1)
+
+
 @pytest.mark.parametrize("job", [analytics.product_revenue, baskets, pairs], ids=lambda job: job.__name__)
 def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, job):
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
@@ -82,7 +86,7 @@ def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, j
     assert re.search(r"hashpartitioning\(sale_id#\d+L, 61\)", plan)
 
 
-@pytest.mark.parametrize("job", [baskets, pairs], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [baskets, pairs, rules], ids=lambda job: job.__name__)
 def test_many_lines_are_not_sorted_by_product(spark, hot_product, monkeypatch, job):
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
     plan = job(spark, hot_product)._jdf.queryExecution().executedPlan().toString()

@@ -135,15 +135,16 @@ def grouped_pair_rules(baskets: DataFrame, group: str, share: float, min_confide
     formed only from items frequent within the group. Output: group,
     antecedent, consequent, sales, support, confidence, lift.
     """
-    sales = spread_by_key(baskets.select(group, "sale_id"), "sale_id", baskets.count()).distinct()
+    entries = baskets.count()
+    sales = spread_by_key(baskets.select(group, "sale_id"), "sale_id", entries).distinct()
     sizes = sales.groupBy(group).agg(F.count("sale_id").alias("n_baskets"))
     need = F.greatest(F.lit(floor), F.ceil(F.lit(share) * F.col("n_baskets") - F.lit(1e-9))).cast("bigint")
     sizes = sizes.withColumn("need", need)
     counts = baskets.groupBy(group, "product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = _join_null_safe(counts, sizes, [group]).where(F.col("n") >= F.col("need")).select(group, "product_id")
-    fb = _join_null_safe(baskets, frequent, [group, "product_id"], "left_semi")
+    fb = _join_null_safe(baskets, hashed_if_many(frequent, entries), [group, "product_id"], "left_semi")
     a = fb.select(group, "sale_id", F.col("product_id").alias("product_a"))
-    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", baskets.count())
+    b = spread_by_key(fb.select("sale_id", F.col("product_id").alias("product_b")), "sale_id", entries)
     pairs = a.join(b, "sale_id").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy(group, "product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
     counted = _join_null_safe(counted, sizes, [group]).where(F.col("sales") >= F.col("need"))

@@ -16,7 +16,7 @@ from tillroll.operators.baskets import (
     support_threshold,
 )
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.keys import latest_receipts, latest_stores
+from tillroll.operators.keys import hashed_if_many, latest_receipts, latest_stores, spread_by_key
 from tillroll.operators.sequences import frequent_sequences
 from tillroll.plans.daily import sale_times
 from tillroll.session import ensure_checkpoint_dir
@@ -74,9 +74,10 @@ def basket_lift_by_state(spark: SparkSession, folder: str) -> DataFrame:
     group of its own).
     """
     t = SalesTables(spark, folder)
-    sales = latest_receipts(t.receipts).select("sale_id", "store_id")
+    n = t.receipts.count()
+    sales = latest_receipts(spread_by_key(t.receipts, "sale_id", n)).select("sale_id", "store_id")
     states = latest_stores(t.stores).select("store_id", "state")
-    located = sales.join(states, "store_id").select("sale_id", "state")
+    located = sales.join(hashed_if_many(states, n), "store_id").select("sale_id", "state")
     ensure_checkpoint_dir(spark)
     b = baskets_of(t.line_items, t.receipts, t.products).join(located, "sale_id").checkpoint()
     return grouped_pair_rules(b, "state", PAIR_SHARE, MIN_CONFIDENCE)
