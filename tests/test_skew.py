@@ -79,7 +79,7 @@ def rules(spark, folder):
     return grouped_pair_rules(baskets(spark, folder).withColumn("state", F.lit("Texas")), "state", 0.001, 0.1)
 
 
-@pytest.mark.parametrize("job", [analytics.product_revenue, baskets, pairs], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [analytics.product_revenue, analytics.top_products_by_revenue, baskets, pairs], ids=lambda job: job.__name__)
 def test_more_lines_are_grouped_by_more_tasks(spark, hot_product, monkeypatch, job):
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
     plan = job(spark, hot_product)._jdf.queryExecution().executedPlan().toString()
