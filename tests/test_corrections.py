@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import as_bag
 from tillroll.functions.dates import parse_mdy
+from tillroll.operators import keys
 from tillroll.operators.keys import latest_products, latest_receipts
 from tillroll.operators.revenue import MONEY, sale_amounts
 from tillroll.plans.daily import sale_times
@@ -72,3 +73,17 @@ def test_revenue_keeps_no_state_in_memory(spark, scratch_dir):
 
 def test_trips_keep_no_state_in_memory(spark, scratch_dir):
     assert keeps_no_state(corrections.start_shopping_trips(spark, made_up_stream(spark, scratch_dir), f"{scratch_dir}/state"))
+
+
+def test_more_visits_are_joined_into_trips_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    # Made-up sales of 200 customers.
+    sales = spark.range(400).selectExpr(
+        "id AS sale_id", "'1/2/2020' AS date_text", "'10:00' AS time_text", "id % 10 AS store_id", "id % 200 AS customer_id", "timestamp_ntz'2020-01-02 10:00:00' AS received_at"
+    )
+    sales.write.parquet(f"{scratch_dir}/in")
+    corrections.start_shopping_trips(spark, spark.readStream.schema(SCHEMAS["receipts"]).parquet(f"{scratch_dir}/in"), f"{scratch_dir}/state").awaitTermination()
+    trips = corrections.shopping_trips_result(spark, f"{scratch_dir}/state")
+    assert trips.count() == 200
+    # Each task writes a file of its own: there are 41 tasks, and none of them has all customers.
+    assert trips.select(F.input_file_name()).distinct().count() > 8

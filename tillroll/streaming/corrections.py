@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import parse_mdy
-from tillroll.operators.keys import latest_products, latest_receipts, receipt_tie_break
+from tillroll.operators.keys import latest_products, latest_receipts, receipt_tie_break, spread_by_key
 from tillroll.operators.revenue import MONEY, sale_amounts
 from tillroll.plans.daily import sale_times
 from tillroll.plans.trading import trips_of
@@ -121,8 +121,11 @@ class _TripSink:
             return
         known = sale_times(self.standing.changes(batch, batch_id).where(F.col("customer_id").isNotNull()))
         self.visits.commit(batch_id, {"visits": known.select("customer_id", "store_id", "sale_time", "sale_id", "change")})
-        changed = self.visits.read_batch(batch_id, "visits", VISITS).select("customer_id").distinct()
-        visits = self.visits.read("visits", VISITS).join(changed, "customer_id", "left_semi")
+        visits = self.visits.read("visits", VISITS)
+        # Visits only grow, so they are dealt over more and more tasks; trips are built where a customer's visits are.
+        n = visits.count()
+        changed = spread_by_key(self.visits.read_batch(batch_id, "visits", VISITS).select("customer_id"), "customer_id", n).distinct()
+        visits = spread_by_key(visits.join(changed, "customer_id", "left_semi"), "customer_id", n)
         standing = visits.groupBy("customer_id", "store_id", "sale_time", "sale_id").agg(F.sum("change").alias("stands")).where("stands > 0")
         trips = trips_of(standing.select("customer_id", "store_id", "sale_time"))
         others = self.current().join(changed, "customer_id", "left_anti")
