@@ -181,6 +181,11 @@ def test_language_model_is_normalised_backoff(docs, cut):
         assert (r.n_tokens, r.n_known) == (len(own), sum(uses[w] > 0 for w in own))
 
 
+def test_language_model_leaves_texts_where_they_are(docs):
+    plan = katz.score_texts(docs.selectExpr("*", "true learn"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # only the answers move
+
+
 def test_mixing_meets_targets(docs):
     rows = mixing.document_copies(docs).collect()
     assert sum(r.target for r in {r.source: r for r in rows}.values()) == pytest.approx(1.5 * sum(len(words(t)) for t in made_up_texts()))

@@ -6,9 +6,10 @@ words; ``alpha`` makes all shares after a context sum to one. ``P(w)`` is ``(cou
 (tokens + words + 1)``; all unknown words together are one word. One count per context is
 held back, so that ``alpha`` is never zero. A text begins after start tokens.
 
-Words are 64-bit hashes. Texts become chunks of token numbers, stored once. Counts live in
-tables partitioned by context, one per order. A chunk asks the table of each order for the
-counts of its distinct n-grams. Where one was never learned, it also hears how many words have
+Words are 64-bit hashes. Texts become chunks of token numbers, stored once in buckets, so that
+they stay where they are while answers come to them. Counts live in tables partitioned by
+context, one per order. A chunk asks the table of each order for the counts of its distinct
+n-grams, except those after a context that no other chunk has: it counts these itself. Where one was never learned, it also hears how many words have
 each small count after the context, which is all that ``alpha`` needs. It works out its probabilities itself, so the
 discounts come from the counts of the whole corpus, and a score does not depend on how the
 tables are cut. N-grams after a frequent context are spread over several parts, whose sums
@@ -30,9 +31,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.chunks import MOST_TASKS
 from tillroll.llm.tables import table
 from tillroll.llm.words import LOWER, Rolling, blocks, mixed, squeezed, widened, words_of
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import StepTables, ensure_checkpoint_dir
 
 START, END = np.uint64(1), np.uint64(2)
 #: Tokens of a chunk, text bytes per part of the tables, and uses of a context from which its n-grams are spread.
@@ -155,39 +157,61 @@ class Model:
 class _Grams:
     """The distinct n-grams of one order in a chunk, sorted by part of the table, context and word."""
 
-    def __init__(self, model: Model, words: np.ndarray, place: np.ndarray, context: np.ndarray, uses: np.ndarray):
+    def __init__(self, model: Model, words: np.ndarray, place: np.ndarray, context: np.ndarray, uses: np.ndarray, alone: np.ndarray, learn: np.ndarray):
         contexts, number = np.unique(context, return_inverse=True)
         _, first, self.of_token = np.unique(number * len(words) + place, return_index=True, return_inverse=True)
-        self.spread = uses[first] >= model.split
+        learned = np.bincount(self.of_token, learn, len(first)).astype(np.uint32)
+        self.spread = (uses[first] >= model.split) & ~alone[first]
         slices = np.where(self.spread, uses[first] // np.uint64(model.split) + np.uint64(1), np.uint64(1))
         part = (mixed(context[first] + words[place[first]] % slices) % np.uint64(model.parts)).astype(np.int64)
+        # What follows a context that only this chunk has is counted here, behind all parts.
+        part[alone[first]] = model.parts
         order = np.argsort(part, kind="stable")
         self.of_token = np.argsort(order)[self.of_token]
-        self.first, self.part, self.spread = first[order], part[order], self.spread[order]
+        self.first, self.part, self.spread, self.learned = first[order], part[order], self.spread[order], learned[order]
+        self.own = int(np.searchsorted(self.part, model.parts))
         self.context, self.uses = context[self.first] >> CONTEXT, uses[self.first].astype(float)
         new = np.concatenate([[True], (self.part[1:] != self.part[:-1]) | (self.context[1:] != self.context[:-1])])
         self.starts = np.flatnonzero(new)
         self.of_context = np.cumsum(new) - 1
 
 
-def _asked(grams: _Grams, words: np.ndarray, learned: np.ndarray, chance: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+def _after(count: np.ndarray, lower: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words have each small count after each context, and the lower share of all learned after it."""
+    having = np.array([np.add.reduceat(count == r, starts, dtype=np.int64) for r in range(1, RELIABLE + 1)])
+    return having, np.add.reduceat(np.where(count > 0, lower, 0), starts)
+
+
+def _by_count(count: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3)
+
+
+def _asked(grams: _Grams, words: np.ndarray, chance: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
     """What the chunk sends to each part of the table."""
     cuts = np.searchsorted(grams.part, np.arange(parts + 1))
     sizes = np.diff(np.append(grams.starts, len(grams.first)))
-    for k in np.unique(grams.part).tolist():
+    for k in np.unique(grams.part[: grams.own]).tolist():
         own = slice(cuts[k], cuts[k + 1])
         at = slice(*np.searchsorted(grams.starts, cuts[k : k + 2]))
         lexicon, word = np.unique(words[own], return_inverse=True)
         lower, lower_of = np.unique(chance[own], return_inverse=True)
         yield k, _pack(
             contexts=np.diff(grams.context[grams.starts[at]], prepend=np.uint64(0)), sizes=sizes[at].astype(np.uint32), spread=grams.spread[grams.starts[at]],
-            lexicon=np.diff(lexicon >> WORD, prepend=np.uint64(0)), words=word.astype(np.uint32), learned=learned[own].astype(np.uint32), lower=lower, lower_of=lower_of.astype(np.uint32),
+            lexicon=np.diff(lexicon >> WORD, prepend=np.uint64(0)), words=word.astype(np.uint32), learned=grams.learned[own], lower=lower, lower_of=lower_of.astype(np.uint32),
         )
 
 
-def _probabilities(grams: _Grams, answers: list[bytes], chance: np.ndarray, discounts: np.ndarray, spread: Spread) -> tuple[np.ndarray, np.ndarray]:
-    """Count and probability of each n-gram, from the answers of the parts in order and the probabilities one order below."""
+def _probabilities(grams: _Grams, answers: list[bytes], chance: np.ndarray, discounts: np.ndarray, spread: Spread) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count and probability of each n-gram and whether only this chunk has it, from the answers of the parts in order and the probabilities one order below."""
     answers = [_unpack(x) for x in answers]
+    for x in answers:
+        x["single"] = np.unpackbits(x["single"], count=len(x["counts"]))
+    if grams.own < len(grams.first):
+        counts = grams.learned[grams.own :]
+        starts = grams.starts[np.searchsorted(grams.starts, grams.own) :] - grams.own
+        having, below = _after(counts, chance[grams.own :], starts)
+        backed = np.minimum.reduceat(counts, starts) == 0
+        answers.append({"counts": counts, "single": np.ones(len(counts), bool), "having": having[:, backed], "below": below[backed]})
     count = np.concatenate([x["counts"] for x in answers])
     # Only contexts with a word that was never learned after them need an alpha.
     backed = np.flatnonzero(np.minimum.reduceat(count, grams.starts) == 0)
@@ -203,7 +227,7 @@ def _probabilities(grams: _Grams, answers: list[bytes], chance: np.ndarray, disc
     alpha = np.ones(len(grams.starts))
     alpha[backed] = (1 + ((1 - discounts[small]) * small) @ having) / (grams.uses[starts] + 1) / (1 - below)
     share = discounts[np.minimum(count, RELIABLE + 1)] * count / (grams.uses + 1)
-    return count, np.where(count > 0, share, alpha[grams.of_context] * chance)
+    return count, np.where(count > 0, share, alpha[grams.of_context] * chance), np.concatenate([x["single"] for x in answers]).astype(bool)
 
 
 def _evaluate(model: Model, ask: bool):
@@ -220,16 +244,19 @@ def _evaluate(model: Model, ask: bool):
         begun = uses[np.flatnonzero(words == START)[0]]
         count, gram = uses[place], words[place]
         chance = base = (count + 1) / model.total
+        single, learn = np.zeros(len(place), bool), np.repeat(docs["learn"], lengths)
         for size in range(2, len(model.orders) + 2 + ask):
             context, context_uses = np.roll(gram, 1), np.roll(count, 1).astype(np.uint64)
-            context[first], context_uses[first] = START, begun
-            grams = _Grams(model, words, place, context, context_uses)
+            alone = np.roll(single, 1)
+            context[first], context_uses[first], alone[first] = START, begun, False
+            grams = _Grams(model, words, place, context, context_uses, alone, learn)
             if size == len(model.orders) + 2:
-                learned = np.bincount(grams.of_token, np.repeat(docs["learn"], lengths), len(grams.first))
-                out = [(row.chunk, part, data) for part, data in _asked(grams, words[place[grams.first]], learned, chance[grams.first], model.parts)]
+                out = [(row.chunk, part, data) for part, data in _asked(grams, words[place[grams.first]], chance[grams.first], model.parts)]
+                # The discounts need the n-grams counted here too; such rows have parts of their own.
+                out.append((row.chunk, model.parts + row.chunk % model.parts, _pack(by_count=_by_count(grams.learned[grams.own :]))))
                 return pd.DataFrame(out, columns=["chunk", "part", "data"])
-            found, shares = _probabilities(grams, told[size], chance[grams.first], *model.orders[size - 2])
-            count, chance = found[grams.of_token], shares[grams.of_token]
+            found, shares, singles = _probabilities(grams, told.get(size, []), chance[grams.first], *model.orders[size - 2])
+            count, chance, single = found[grams.of_token], shares[grams.of_token], singles[grams.of_token]
             gram = mixed(context * np.uint64(3) + words[place])
         ids = pd.Series(docs["ids"], dtype="Int64").mask(docs["empty"].astype(bool))
         sums = lambda values: np.add.reduceat(values, first)
@@ -241,6 +268,8 @@ def _evaluate(model: Model, ask: bool):
 def _count_grams(group: pd.DataFrame) -> pd.DataFrame:
     """Answer each chunk; the first row also has the part's numbers of n-grams by count and its pieces of spread contexts."""
     sent = [_unpack(x) for x in group.data]
+    if "by_count" in sent[0]:
+        return pd.DataFrame({"chunk": group.chunk[:1], "part": group.part[:1], "data": None, "by_count": [sum(x["by_count"] for x in sent).tolist()], "spread": None})
     names = [np.cumsum(x["contexts"], dtype=np.uint64) for x in sent]
     context = np.concatenate([np.repeat(n, x["sizes"]) for n, x in zip(names, sent, strict=True)])
     word = np.concatenate([np.cumsum(x["lexicon"], dtype=np.uint64)[x["words"]] for x in sent])
@@ -251,22 +280,23 @@ def _count_grams(group: pd.DataFrame) -> pd.DataFrame:
     count = np.add.reduceat(np.concatenate([x["learned"] for x in sent])[order].astype(np.int64), at)
     lower = np.concatenate([x["lower"][x["lower_of"]] for x in sent])[order][at]
     starts = np.flatnonzero(new_context[at])
-    having = np.array([np.add.reduceat(count == r, starts, dtype=np.int64) for r in range(1, RELIABLE + 1)])
-    below = np.add.reduceat(np.where(count > 0, lower, 0), starts)
+    having, below = _after(count, lower, starts)
+    single = np.diff(at, append=len(order)) == 1
     of_row = np.empty(len(order), np.int64)
     of_row[order] = np.cumsum(new_gram) - 1
     known, cuts = context[order][at][starts], np.cumsum([0, *[len(x["words"]) for x in sent]])
     out = []
     for k, (own, x) in enumerate(zip(names, sent, strict=True)):
-        counts = count[of_row[cuts[k] : cuts[k + 1]]].astype(np.uint32)
+        rows = of_row[cuts[k] : cuts[k + 1]]
+        counts = count[rows].astype(np.uint32)
         backed = np.minimum.reduceat(counts, np.cumsum(x["sizes"], dtype=np.int64) - x["sizes"]) == 0
         places = np.searchsorted(known, own[backed])
-        out.append(_pack(counts=counts, having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
+        out.append(_pack(counts=counts, single=np.packbits(single[rows]), having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
     spread = np.unique(np.concatenate([n[x["spread"]] for n, x in zip(names, sent, strict=True)]))
     places = np.searchsorted(known, spread)
     pieces = [{"context": int(c), "having": having[:, p].tolist(), "below": float(below[p])} for c, p in zip(spread, places, strict=True)]
     found = pd.DataFrame({"chunk": group.chunk, "part": group.part, "data": out, "by_count": None, "spread": None}).astype({"by_count": object, "spread": object}).reset_index(drop=True)
-    found.at[0, "by_count"] = np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3).tolist()
+    found.at[0, "by_count"] = _by_count(count).tolist()
     found.at[0, "spread"] = pieces
     return found
 
@@ -290,7 +320,8 @@ def score_texts(docs: DataFrame, learn: str = "learn", split: int = SPLIT, order
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.col(learn).alias("learn"))
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
-    chunks = texts.mapInArrow(_tokenise, "chunk bigint, docs binary, words binary, tokens binary").checkpoint()
+    chunks = texts.mapInArrow(_tokenise, "chunk bigint, docs binary, words binary, tokens binary")
+    chunks = StepTables(docs.sparkSession).write_buckets(chunks, "chunk", min(2 * parts, MOST_TASKS))
     asked = chunks.select("chunk", "words").mapInArrow(_ask_words(parts), "chunk bigint, part bigint, words binary")
     uses = asked.groupBy("part").applyInPandas(_count_words, "chunk bigint, part bigint, uses binary, tokens bigint, distinct bigint").checkpoint()
     tokens, distinct = (x or 0 for x in uses.agg(F.sum("tokens"), F.sum("distinct")).first())
@@ -301,7 +332,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", split: int = SPLIT, order
         asked = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_evaluate(model, True), "chunk bigint, part bigint, data binary")
         told = asked.groupBy("part").applyInPandas(_count_grams, schema).checkpoint()
         model = replace(model, orders=(*model.orders, _learned_order(told)))
-        answers = answers.unionByName(told.select("chunk", "part", F.lit(size).alias("size"), "data"))
+        answers = answers.unionByName(told.where("data is not null").select("chunk", "part", F.lit(size).alias("size"), "data"))
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     found = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_evaluate(model, False), schema)
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
