@@ -181,6 +181,21 @@ def test_language_model_is_normalised_backoff(docs, cut):
         assert (r.n_tokens, r.n_known) == (len(own), sum(uses[w] > 0 for w in own))
 
 
+def test_contexts_and_words_are_numbered_in_ascending_order():
+    distinct, places = katz._numbered([np.array([7, 3], np.uint64), np.array([], np.uint64), np.array([3, 9, 3], np.uint64)])
+    assert distinct.tolist() == [3, 7, 9]
+    assert [x.tolist() for x in places] == [[1, 0], [], [0, 2, 0]]
+
+
+@pytest.mark.parametrize("cut", [{}, {"split": 2, "part_bytes": 5}])
+def test_language_model_of_repeated_and_missing_rows(spark, cut):
+    rows = [(1, "a b a b c", True), (1, "a b a b c", True), (None, "a b a b c", True), (2, None, True), (None, "", False), (3, " b\tc a ", False)]
+    found = katz.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean"), **cut).collect()
+    kept = Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known) for r in found)
+    assert kept == {(1, False, 6, 6): 2, (None, False, 6, 6): 1, (2, False, 1, 1): 1, (None, True, 1, 1): 1, (3, True, 4, 4): 1}
+    assert len({round(r.score, 9) for r in found if r.n_tokens == 6}) == len({round(r.score, 9) for r in found if r.n_tokens == 1}) == 1
+
+
 def test_language_model_leaves_texts_where_they_are(docs):
     plan = katz.score_texts(docs.selectExpr("*", "true learn"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1  # only the answers move

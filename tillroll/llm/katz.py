@@ -154,23 +154,46 @@ class Model:
     orders: tuple[tuple[np.ndarray, Spread], ...] = ()
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each item stands in ``order``."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``key``, and where each distinct value begins in it."""
+    order = np.argsort(key)
+    key = key[order]
+    return order, np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+
+
 class _Grams:
-    """The distinct n-grams of one order in a chunk, sorted by part of the table, context and word."""
-
-    def __init__(self, model: Model, words: np.ndarray, place: np.ndarray, context: np.ndarray, uses: np.ndarray, alone: np.ndarray, learn: np.ndarray):
-        contexts, number = np.unique(context, return_inverse=True)
-        _, first, self.of_token = np.unique(number * len(words) + place, return_index=True, return_inverse=True)
-        learned = np.bincount(self.of_token, learn, len(first)).astype(np.uint32)
-        self.spread = (uses[first] >= model.split) & ~alone[first]
-        slices = np.where(self.spread, uses[first] // np.uint64(model.split) + np.uint64(1), np.uint64(1))
-        part = (mixed(context[first] + words[place[first]] % slices) % np.uint64(model.parts)).astype(np.int64)
+    """The distinct n-grams of one order in a chunk, sorted by part of the table, context and word.
+
+    ``context`` has a number for the context of each token; ``names``, ``uses`` and ``alone`` describe the contexts by number.
+    """
+
+    def __init__(self, model: Model, words: np.ndarray, place: np.ndarray, context: np.ndarray, names: np.ndarray, uses: np.ndarray, alone: np.ndarray, learn: np.ndarray):
+        # Contexts repeat, so their names are sorted once each; the tokens are then sorted by whole numbers.
+        by_gram, starts = _grouped(_places(np.argsort(names))[context] * len(words) + place)
+        first = by_gram[starts]
+        learned = np.add.reduceat(learn[by_gram], starts, dtype=np.uint32)
+        name, uses, alone = (x[context[first]] for x in (names, uses, alone))
+        spread = (uses >= model.split) & ~alone
+        slices = np.where(spread, uses // np.uint64(model.split) + np.uint64(1), np.uint64(1))
+        # Short integers are sorted in linear time.
+        part = (mixed(name + words[place[first]] % slices) % np.uint64(model.parts)).astype(np.min_scalar_type(model.parts))
         # What follows a context that only this chunk has is counted here, behind all parts.
-        part[alone[first]] = model.parts
+        part[alone] = model.parts
         order = np.argsort(part, kind="stable")
-        self.of_token = np.argsort(order)[self.of_token]
-        self.first, self.part, self.spread, self.learned = first[order], part[order], self.spread[order], learned[order]
+        self.of_token = np.empty_like(by_gram)
+        self.of_token[by_gram] = np.repeat(_places(order), np.diff(starts, append=len(by_gram)))
+        del by_gram, starts, slices
+        self.first, self.part, self.spread, self.learned = first[order], part[order], spread[order], learned[order]
         self.own = int(np.searchsorted(self.part, model.parts))
-        self.context, self.uses = context[self.first] >> CONTEXT, uses[self.first].astype(float)
+        self.name, self.uses = name[order], uses[order].astype(float)
+        self.context = self.name >> CONTEXT
         new = np.concatenate([[True], (self.part[1:] != self.part[:-1]) | (self.context[1:] != self.context[:-1])])
         self.starts = np.flatnonzero(new)
         self.of_context = np.cumsum(new) - 1
@@ -242,59 +265,65 @@ def _evaluate(model: Model, ask: bool):
         lengths = docs["lengths"].astype(np.int64)
         first = np.cumsum(lengths) - lengths
         begun = uses[np.flatnonzero(words == START)[0]]
-        count, gram = uses[place], words[place]
-        chance = base = (count + 1) / model.total
-        single, learn = np.zeros(len(place), bool), np.repeat(docs["learn"], lengths)
+        learn = np.repeat(docs["learn"], lengths)
+        # The n-grams of the order below: one number per token, and by number their names, counts, probabilities and whether only this chunk has them.
+        gram, names, count, chance, single = place, words, uses, (uses + 1) / model.total, np.zeros(len(words), bool)
+        base = chance
         for size in range(2, len(model.orders) + 2 + ask):
-            context, context_uses = np.roll(gram, 1), np.roll(count, 1).astype(np.uint64)
-            alone = np.roll(single, 1)
-            context[first], context_uses[first], alone[first] = START, begun, False
-            grams = _Grams(model, words, place, context, context_uses, alone, learn)
+            # They are the contexts now; the start of a text comes behind them.
+            context = np.roll(gram, 1)
+            context[first] = len(names)
+            grams = _Grams(model, words, place, context, np.append(names, START), np.append(count, begun).astype(np.uint64), np.append(single, False), learn)
+            word, lower = words[place[grams.first]], chance[gram[grams.first]]
             if size == len(model.orders) + 2:
-                out = [(row.chunk, part, data) for part, data in _asked(grams, words[place[grams.first]], chance[grams.first], model.parts)]
+                out = [(row.chunk, part, data) for part, data in _asked(grams, word, lower, model.parts)]
                 # The discounts need the n-grams counted here too; such rows have parts of their own.
                 out.append((row.chunk, model.parts + row.chunk % model.parts, _pack(by_count=_by_count(grams.learned[grams.own :]))))
                 return pd.DataFrame(out, columns=["chunk", "part", "data"])
-            found, shares, singles = _probabilities(grams, told.get(size, []), chance[grams.first], *model.orders[size - 2])
-            count, chance, single = found[grams.of_token], shares[grams.of_token], singles[grams.of_token]
-            gram = mixed(context * np.uint64(3) + words[place])
+            count, chance, single = _probabilities(grams, told.get(size, []), lower, *model.orders[size - 2])
+            gram, names = grams.of_token, mixed(grams.name * np.uint64(3) + word)
+            del grams, context, word, lower  # The next order needs the memory.
         ids = pd.Series(docs["ids"], dtype="Int64").mask(docs["empty"].astype(bool))
         sums = lambda values: np.add.reduceat(values, first)
-        return pd.DataFrame({"doc_id": ids, "held_out": ~docs["learn"].astype(bool), "n_tokens": lengths, "n_known": sums((uses[place] > 0).astype(np.int64)), "base_score": sums(np.log10(base)), "score": sums(np.log10(chance))})
+        return pd.DataFrame({"doc_id": ids, "held_out": ~docs["learn"].astype(bool), "n_tokens": lengths, "n_known": sums((uses[place] > 0).astype(np.int64)), "base_score": sums(np.log10(base)[place]), "score": sums(np.log10(chance)[gram])})
 
     return run
 
 
+def _numbered(values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of several arrays in ascending order, and each array as places among them."""
+    distinct, places = np.unique(np.concatenate(values), return_inverse=True)
+    return distinct, np.split(places, np.cumsum([len(x) for x in values])[:-1])
+
+
 def _count_grams(group: pd.DataFrame) -> pd.DataFrame:
     """Answer each chunk; the first row also has the part's numbers of n-grams by count and its pieces of spread contexts."""
     sent = [_unpack(x) for x in group.data]
     if "by_count" in sent[0]:
         return pd.DataFrame({"chunk": group.chunk[:1], "part": group.part[:1], "data": None, "by_count": [sum(x["by_count"] for x in sent).tolist()], "spread": None})
-    names = [np.cumsum(x["contexts"], dtype=np.uint64) for x in sent]
-    context = np.concatenate([np.repeat(n, x["sizes"]) for n, x in zip(names, sent, strict=True)])
-    word = np.concatenate([np.cumsum(x["lexicon"], dtype=np.uint64)[x["words"]] for x in sent])
-    order = np.lexsort((word, context))
-    new_context = np.concatenate([[True], context[order][1:] != context[order][:-1]])
-    new_gram = new_context | np.concatenate([[True], word[order][1:] != word[order][:-1]])
-    at = np.flatnonzero(new_gram)
+    # Contexts and words get numbers in ascending order, so that all n-grams are sorted by one number each.
+    names, contexts = _numbered([np.cumsum(x["contexts"], dtype=np.uint64) for x in sent])
+    lexicon, words = _numbered([np.cumsum(x["lexicon"], dtype=np.uint64) for x in sent])
+    key = np.concatenate([np.repeat(c, x["sizes"]) * len(lexicon) + w[x["words"]] for c, w, x in zip(contexts, words, sent, strict=True)])
+    order, at = _grouped(key)
+    asking = np.diff(at, append=len(order))
     count = np.add.reduceat(np.concatenate([x["learned"] for x in sent])[order].astype(np.int64), at)
     lower = np.concatenate([x["lower"][x["lower_of"]] for x in sent])[order][at]
-    starts = np.flatnonzero(new_context[at])
+    starts = np.searchsorted(key[order[at]], np.arange(len(names)) * len(lexicon))
     having, below = _after(count, lower, starts)
-    single = np.diff(at, append=len(order)) == 1
+    single = asking == 1
     of_row = np.empty(len(order), np.int64)
-    of_row[order] = np.cumsum(new_gram) - 1
-    known, cuts = context[order][at][starts], np.cumsum([0, *[len(x["words"]) for x in sent]])
+    of_row[order] = np.repeat(np.arange(len(at)), asking)
+    cuts = np.cumsum([0, *[len(x["words"]) for x in sent]])
     out = []
-    for k, (own, x) in enumerate(zip(names, sent, strict=True)):
+    for k, (own, x) in enumerate(zip(contexts, sent, strict=True)):
         rows = of_row[cuts[k] : cuts[k + 1]]
         counts = count[rows].astype(np.uint32)
         backed = np.minimum.reduceat(counts, np.cumsum(x["sizes"], dtype=np.int64) - x["sizes"]) == 0
-        places = np.searchsorted(known, own[backed])
+        places = own[backed]
         out.append(_pack(counts=counts, single=np.packbits(single[rows]), having=having[:, places].astype(np.uint32).ravel(), below=below[places]))
-    spread = np.unique(np.concatenate([n[x["spread"]] for n, x in zip(names, sent, strict=True)]))
-    places = np.searchsorted(known, spread)
-    pieces = [{"context": int(c), "having": having[:, p].tolist(), "below": float(below[p])} for c, p in zip(spread, places, strict=True)]
+    spread = np.unique(np.concatenate([c[x["spread"]] for c, x in zip(contexts, sent, strict=True)]))
+    pieces = [{"context": int(names[p]), "having": having[:, p].tolist(), "below": float(below[p])} for p in spread]
     found = pd.DataFrame({"chunk": group.chunk, "part": group.part, "data": out, "by_count": None, "spread": None}).astype({"by_count": object, "spread": object}).reset_index(drop=True)
     found.at[0, "by_count"] = _by_count(count).tolist()
     found.at[0, "spread"] = pieces
