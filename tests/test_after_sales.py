@@ -68,6 +68,16 @@ def test_returns_take_the_oldest_units(spark):
     assert len(found) == len(queued(rows))
 
 
+def test_returns_without_a_product_or_customer(spark):
+    items = spark.createDataFrame([(1, 7, 2), (2, 7, -1), (2, 7, -1), (2, 8, -1), (2, None, -1), (3, None, -3), (3, 7, 5), (3, 7, -2), (4, 7, -1), (None, 7, -1), (9, 7, -1)], "sale_id bigint, product_id bigint, quantity int")
+    sales = spark.createDataFrame([(1, 1, DAY), (2, 1, None), (3, None, DAY), (4, 1, DAY + dt.timedelta(days=1))], "sale_id bigint, customer_id bigint, sale_time timestamp_ntz")
+    found = match_returns(items, sales)
+    # Lines and sales move once to meet, once to their queue, and once more where something was returned.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    # A sale without a time comes first.
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 7, None, 2), (2, 8, None, 1), (3, 7, None, 2), (3, None, None, 3), (4, 7, 1, 1)]
+
+
 def test_sequences_equal_a_full_search(spark):
     draw = np.random.default_rng(5)
     rows = [(int(c), int(draw.integers(0, 4)), int(draw.integers(0, 5))) for c in range(12) for _ in range(9)]

match_returns_to_purchases: follow sales to their returns in one pass

Symptom: the query moved over ten times as much data between tasks as it read.
Evidence: over 0.07 GB it wrote 763 MB and read 1002 MB of shuffle; the plan had 27 exchanges and summed and joined all lines again for each of its parts.
Fix: lines are dealt by sale once, summed and joined there, and then dealt once to the customer's queue for the product. One window over the queue tells whether anything was returned, and purchases, returns and unexplained units come from the same rows instead of separate copies of the plan.
Effect: at 1 GB of input CPU 1374 -> 624 s, shuffle 8.11 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.59 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 1074 MB; at 6 GB of input CPU 6068 -> 2322 s, shuffle 49.15 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 3.54 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 654 MB.

@@ -23,37 +23,42 @@ def match_returns(items: DataFrame, sales: DataFrame) -> DataFrame:
     Units that no earlier purchase explains, and returns of unknown customers, have a null purchase.
     """
     q = F.col("quantity").cast("bigint")
-    sold = items.groupBy("sale_id", "product_id").agg(F.sum(F.greatest(q, F.lit(0))).alias("bought"), F.sum(F.greatest(-q, F.lit(0))).alias("returned"))
-    moved = sold.where("bought > 0 or returned > 0").join(sales, "sale_id")
-    returns = moved.where("returned > 0")
-    unknown = returns.where("customer_id is null").select(F.col("sale_id").alias("return_sale_id"), "product_id", F.lit(None).cast("bigint").alias("purchase_sale_id"), F.col("returned").alias("units"))
+    # Dealt by sale, lines can be summed and joined with their sale where they are.
+    lines = items.select("sale_id", "product_id", "quantity").where("quantity != 0").repartition("sale_id")
+    sold = lines.groupBy("sale_id", "product_id").agg(F.sum(F.greatest(q, F.lit(0))).alias("bought"), F.sum(F.greatest(-q, F.lit(0))).alias("returned"))
+    moved = sold.join(sales, "sale_id").where("if(customer_id is null, returned > 0, product_id is not null)")
 
-    # Only what a customer ever returned needs a queue.
-    asked = returns.where("customer_id is not null").select("customer_id", "product_id").distinct()
-    queue = Window.partitionBy("customer_id", "product_id").orderBy("sale_time", "sale_id")
+    # Returns of unknown customers have no queue: each stands alone.
+    keys = ["customer_id", "product_id", "alone"]
+    moved = moved.withColumn("alone", F.when(F.col("customer_id").isNull(), F.col("sale_id")))
+    queue = Window.partitionBy(*keys).orderBy("sale_time", "sale_id")
     before, until = queue.rowsBetween(Window.unboundedPreceding, -1), queue.rowsBetween(Window.unboundedPreceding, 0)
-    run = moved.join(asked, ["customer_id", "product_id"], "left_semi").withColumns(
-        {"bought_before": F.coalesce(F.sum("bought").over(before), F.lit(0)), "returned_until": F.sum("returned").over(until)}
-    )
+    whole = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only what a customer ever returned needs a queue.
+    run = moved.withColumns(
+        {"bought_before": F.coalesce(F.sum("bought").over(before), F.lit(0)), "returned_until": F.sum("returned").over(until), "returned_ever": F.sum("returned").over(whole)}
+    ).where("returned_ever > 0")
     # Short by so many units; purchases alone never make a return short.
     short = F.least(F.lit(0), F.min(F.when(F.col("returned") > 0, F.col("bought_before") - F.col("returned_until"))).over(until))
     run = run.withColumn("taken_until", F.col("returned_until") + F.coalesce(short, F.lit(0)))
     run = run.withColumn("taken", F.col("taken_until") - F.coalesce(F.lag("taken_until").over(queue), F.lit(0)))
 
     # Every running total ends a stretch of units that were bought in one sale and taken by one return.
-    keys = ["customer_id", "product_id"]
-    bought = run.where("bought > 0").select(*keys, (F.col("bought_before") + F.col("bought")).alias("unit"), F.col("sale_id").alias("purchase"), F.lit(None).cast("bigint").alias("return"))
-    taken = run.where("taken > 0").select(*keys, F.col("taken_until").alias("unit"), F.lit(None).cast("bigint").alias("purchase"), F.col("sale_id").alias("return"))
-    ends = bought.unionByName(taken).groupBy(*keys, "unit").agg(F.max("purchase").alias("purchase"), F.max("return").alias("return"))
-    order = Window.partitionBy(*keys).orderBy("unit")
+    # Units that a return did not find are a stretch of their own.
+    ends = run.select(
+        *keys, "sale_id", F.when(F.col("bought") > 0, F.col("bought_before") + F.col("bought")).alias("purchase"),
+        F.when(F.col("taken") > 0, F.col("taken_until")).alias("return"), F.when(F.col("returned") > F.col("taken"), F.col("returned") - F.col("taken")).alias("left"),
+    ).unpivot([*keys, "sale_id"], ["purchase", "return", "left"], "end", "unit").where("unit is not null")
+    left, sale = F.col("end") == "left", F.col("sale_id")
+    order = Window.partitionBy(*keys, left).orderBy("unit")
     onwards = order.rowsBetween(0, Window.unboundedFollowing)
     stretches = ends.select(
-        "product_id", F.first("purchase", ignorenulls=True).over(onwards).alias("purchase_sale_id"), F.first("return", ignorenulls=True).over(onwards).alias("return_sale_id"),
-        (F.col("unit") - F.coalesce(F.lag("unit").over(order), F.lit(0))).alias("units"),
+        F.first(F.when(F.col("end") != "purchase", sale), ignorenulls=True).over(onwards).alias("return_sale_id"), "product_id",
+        F.first(F.when(F.col("end") == "purchase", sale), ignorenulls=True).over(onwards).alias("purchase_sale_id"),
+        F.when(left, F.col("unit")).otherwise(F.col("unit") - F.coalesce(F.lag("unit").over(order), F.lit(0))).alias("units"),
     )
-    matched = stretches.where("return_sale_id is not null").select("return_sale_id", "product_id", "purchase_sale_id", "units")
-    left = run.where("returned > taken").select(F.col("sale_id").alias("return_sale_id"), "product_id", F.lit(None).cast("bigint").alias("purchase_sale_id"), (F.col("returned") - F.col("taken")).alias("units"))
-    return matched.unionByName(left).unionByName(unknown)
+    # Where a purchase and a return end at the same unit, the second of them ends nothing.
+    return stretches.where("return_sale_id is not null and units > 0")
 
 
 def match_returns_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
