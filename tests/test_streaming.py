@@ -100,6 +100,15 @@ def test_store_revenue_and_leaderboard_from_streaming_lines(spark, scratch_dir):
     assert board["17-2"] == [("Zenith", Decimal("71.00")), ("Acme", Decimal("71.00"))]
 
 
+def test_stored_sales_stay_where_they_are(spark):
+    rows = [(1, "17-2"), (1, "17-2"), (2, None), (None, "17-3")]
+    kept = jobs.stored_by_key(spark.createDataFrame(rows, "sale_id bigint, year_month string"), "sale_id", len(rows))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+    joined = spark.range(4).withColumnRenamed("id", "sale_id").join(kept.hint("merge"), "sale_id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1  # only the other side moves
+    assert sorted(map(tuple, joined.collect()), key=str) == [(1, "17-2"), (1, "17-2"), (2, None)]
+
+
 def test_export_loading_routes_lines(spark, scratch_dir):
     src, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
     # Made-up export lines: one good and one broken catalogue line, one line of an unknown file.

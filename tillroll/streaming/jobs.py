@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import ntz_literal, parse_mdy, sale_timestamp, text_month_key, time_of_day_seconds
 from tillroll.functions.text import trim_pad
-from tillroll.operators.keys import earliest_receipts, latest_products, latest_receipts, latest_stores
+from tillroll.operators.keys import ROWS_PER_TASK, earliest_receipts, latest_products, latest_receipts, latest_stores
 from tillroll.operators.joins import counted_amount
 from tillroll.operators.rankings import ranked_list, top_n_per_group
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import StepTables, ensure_checkpoint_dir
 from tillroll.sources.exports import LAYOUTS, accepted_rows, layout_of, lines_of_layout, parse_layout, quarantined_rows
 from tillroll.sources.stored import BatchLog, StoredTable
 from tillroll.sources.tables import SCHEMAS
@@ -304,6 +304,12 @@ def store_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return UpsertSink(spark, f"{state_dir}/table", ["store_id", "state"], STORE_REVENUE).current()
 
 
+def stored_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` written in buckets by ``key``, more of them the more ``rows`` it has; joins by ``key`` read them where they are."""
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+    return StepTables(df.sparkSession).write_buckets(df.repartition(buckets, key), key, buckets)
+
+
 MONTHLY = T.StructType(
     [
         T.StructField("year_month", T.StringType()),
@@ -323,9 +329,13 @@ def _leaderboard(monthly: DataFrame) -> dict[str, DataFrame]:
 def start_monthly_leaderboard(
     spark: SparkSession, items: DataFrame, receipts: DataFrame, products: DataFrame, stores: DataFrame, state_dir: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Monthly revenue per store name and state from streaming lines; the top-ten lists are rewritten per batch."""
+    """Monthly revenue per store name and state from streaming lines; the top-ten lists are rewritten per batch.
+
+    The sales are dealt by ``sale_id`` once, at start, and stored that way, so a micro-batch
+    moves only its own lines to them, however many sales there are.
+    """
     ensure_checkpoint_dir(spark)
-    sales = receipts.select("sale_id", "store_id", text_month_key("date_text").alias("year_month")).checkpoint()
+    sales = stored_by_key(receipts.select("sale_id", "store_id", text_month_key("date_text").alias("year_month")), "sale_id", receipts.count())
     dim = stores.select("store_id", trim_pad("store_name").alias("store_name"), trim_pad("state").alias("state")).checkpoint()
     lines = items.join(products.select("product_id", "price"), "product_id").join(sales, "sale_id").join(dim, "store_id")
     monthly = lines.groupBy("year_month", "store_name", "state").agg(
